@@ -297,16 +297,18 @@ def _rolling(x: DataFrame, keys: list[str], cfg: IndicatorConfig) -> DataFrame:
             100.0 * F.abs(F.col("plus_di") - F.col("minus_di")) / total))
         x = x.withColumn("adx", F.avg("_dx").over(S.trailing(keys, p)))
         x = x.drop("_up", "_down", "_pdm", "_mdm", "_atr_adx", "_dx")
+    sums = {}
     if cfg.obv:
         step = F.coalesce(F.signum(F.col("close") - F.col("_prev_close")) * F.col("volume"), F.lit(0.0))
-        x = S.running_sum(x.withColumn("_obv_step", step), keys, "_obv_step", "obv").drop("_obv_step")
+        x = x.withColumn("_obv_step", step)
+        sums["obv"] = "_obv_step"
     if cfg.vwap:
         x = x.withColumn("_pv", (F.col("high") + F.col("low") + F.col("close")) / 3.0 * F.col("volume"))
-        x = S.running_sum(x, keys, "_pv", "_cum_pv")
-        x = S.running_sum(x, keys, "volume", "_cum_v")
+        sums.update(_cum_pv="_pv", _cum_v="volume")
+    x = S.carry(x, keys, sums=sums)
+    if cfg.vwap:
         x = x.withColumn("vwap", F.when(F.col("_cum_v") != 0, F.col("_cum_pv") / F.col("_cum_v")))
-        x = x.drop("_pv", "_cum_pv", "_cum_v")
-    return x.drop("_prev_close")
+    return x.drop("_prev_close", "_obv_step", "_pv", "_cum_pv", "_cum_v")
 
 
 def compute_indicators(df: DataFrame, cfg: IndicatorConfig = FULL, keys=("ticker",), order=("ts",),

@@ -87,51 +87,80 @@ def owned(df: DataFrame) -> DataFrame:
     return df.filter(F.col(OWN)).drop(*LAYOUT_COLUMNS)
 
 
-def _block_carry(df: DataFrame, keys: Sequence[str], summary: Column, combine, name: str) -> DataFrame:
-    """Per block: ``combine`` of ``summary`` over all earlier blocks of the series."""
-    per_block = df.filter(F.col(OWN)).groupBy(*keys, BLOCK).agg(summary.alias("_s"))
+def carry(df: DataFrame, keys: Sequence[str], sums: dict | None = None, maxes: dict | None = None,
+          last_before: dict | None = None, first_after: dict | None = None) -> DataFrame:
+    """Whole-series quantities for every row, all in one block summary and one join.
+
+    * ``sums``        {out: column}: running sum up to and including the row
+    * ``maxes``       {out: column}: running maximum up to and including the row
+    * ``last_before`` {out: column}: struct(pos, value) of the nearest non-null
+      value at or before the row
+    * ``first_after`` {out: column}: the same at or after the row
+
+    Each is the block-local window value combined with a carry from the
+    earlier (or later) blocks of the series.
+    """
+    keys = list(keys)
+    sums, maxes = sums or {}, maxes or {}
+    last_before, first_after = last_before or {}, first_after or {}
+    own = F.col(OWN)
+    upto = ordered(keys).rowsBetween(Window.unboundedPreceding, 0)
+    back = Window.partitionBy(*keys, BLOCK).orderBy(F.col(POS).desc()).rowsBetween(Window.unboundedPreceding, 0)
+
+    def tagged(c):
+        return F.when(own & F.col(c).isNotNull(), F.struct(F.col(POS).alias("pos"), F.col(c).alias("value")))
+
+    local, summary, combine = {}, [], {}
+    for out, c in sums.items():
+        local[out] = F.sum(F.when(own, F.col(c))).over(upto)
+        summary.append(F.sum(c).alias(f"_s_{out}"))
+    for out, c in maxes.items():
+        local[out] = F.max(F.when(own, F.col(c))).over(upto)
+        summary.append(F.max(c).alias(f"_s_{out}"))
+    for out, c in last_before.items():
+        local[out] = F.last(tagged(c), ignorenulls=True).over(upto)
+        summary.append(F.max_by(F.struct(F.col(POS).alias("pos"), F.col(c).alias("value")),
+                                F.when(F.col(c).isNotNull(), F.col(POS))).alias(f"_s_{out}"))
+    for out, c in first_after.items():
+        local[out] = F.last(tagged(c), ignorenulls=True).over(back)
+        summary.append(F.min_by(F.struct(F.col(POS).alias("pos"), F.col(c).alias("value")),
+                                F.when(F.col(c).isNotNull(), F.col(POS))).alias(f"_s_{out}"))
+    if not local:
+        return df
+    per_block = df.filter(own).groupBy(*keys, BLOCK).agg(*summary)
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    return per_block.select(*keys, BLOCK, combine(F.col("_s")).over(earlier).alias(name))
+    later = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carries = [F.sum(f"_s_{o}").over(earlier).alias(f"_c_{o}") for o in sums]
+    carries += [F.max(f"_s_{o}").over(earlier).alias(f"_c_{o}") for o in maxes]
+    carries += [F.last(f"_s_{o}", ignorenulls=True).over(earlier).alias(f"_c_{o}") for o in last_before]
+    carries += [F.last(f"_s_{o}", ignorenulls=True).over(later).alias(f"_c_{o}") for o in first_after]
+    per_block = per_block.select(*keys, BLOCK, *carries)
+    x = df.select("*", *[v.alias(k) for k, v in local.items()]).join(per_block, [*keys, BLOCK], "left")
+    for out in sums:
+        x = x.withColumn(out, F.col(out) + F.coalesce(F.col(f"_c_{out}"), F.lit(0)))
+    for out in maxes:
+        x = x.withColumn(out, F.greatest(F.col(out), F.col(f"_c_{out}")))
+    for out in [*last_before, *first_after]:
+        x = x.withColumn(out, F.coalesce(F.col(out), F.col(f"_c_{out}")))
+    return x.drop(*[f"_c_{o}" for o in local])
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """``out`` = sum of ``value`` over the series up to and including this row."""
-    keys = list(keys)
-    local = F.sum(F.when(F.col(OWN), F.col(value))).over(ordered(keys).rowsBetween(Window.unboundedPreceding, 0))
-    carry = _block_carry(df, keys, F.sum(value), F.sum, "_carry")
-    return (df.withColumn(out, local).join(carry, [*keys, BLOCK], "left")
-            .withColumn(out, F.col(out) + F.coalesce(F.col("_carry"), F.lit(0.0))).drop("_carry"))
+    return carry(df, keys, sums={out: value})
 
 
 def running_max(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """``out`` = maximum of ``value`` over the series up to and including this row."""
-    keys = list(keys)
-    local = F.max(F.when(F.col(OWN), F.col(value))).over(ordered(keys).rowsBetween(Window.unboundedPreceding, 0))
-    carry = _block_carry(df, keys, F.max(value), F.max, "_carry")
-    return (df.withColumn(out, local).join(carry, [*keys, BLOCK], "left")
-            .withColumn(out, F.greatest(F.col(out), F.col("_carry"))).drop("_carry"))
+    return carry(df, keys, maxes={out: value})
 
 
 def nearest_non_null(df: DataFrame, keys: Sequence[str], value: str, out: str, forward: bool = True) -> DataFrame:
     """``out`` = struct(pos, value) of the nearest row with a non-null ``value``
     at or before this row (``forward``) or at or after it (not ``forward``)."""
-    keys = list(keys)
-    tagged = F.when(F.col(OWN) & F.col(value).isNotNull(), F.struct(F.col(POS).alias("pos"), F.col(value).alias("value")))
     if forward:
-        w = ordered(keys).rowsBetween(Window.unboundedPreceding, 0)
-        earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        pick = F.max_by
-    else:
-        w = Window.partitionBy(*keys, BLOCK).orderBy(F.col(POS).desc()).rowsBetween(Window.unboundedPreceding, 0)
-        earlier = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
-        pick = F.min_by
-    local = F.last(tagged, ignorenulls=True).over(w)
-    per_block = (df.filter(F.col(OWN)).groupBy(*keys, BLOCK)
-                 .agg(pick(F.struct(F.col(POS).alias("pos"), F.col(value).alias("value")),
-                           F.when(F.col(value).isNotNull(), F.col(POS))).alias("_s")))
-    carry = per_block.select(*keys, BLOCK, F.last("_s", ignorenulls=True).over(earlier).alias("_carry"))
-    return (df.withColumn(out, local).join(carry, [*keys, BLOCK], "left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry"))
+        return carry(df, keys, last_before={out: value})
+    return carry(df, keys, first_after={out: value})
 
 
 def series_sizes(df: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:

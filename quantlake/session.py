@@ -41,3 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/quantlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the checkpoint folder and continue from the stored
+    copy: long plans stay small and a lost executor recomputes only from here."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

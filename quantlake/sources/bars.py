@@ -113,7 +113,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     body = F.from_json(F.col("body"), TICK_BODY, {"mode": "PERMISSIVE"})
     x = messages.select("tick_id", "arrival_ts", body.alias("j"))
     f = F.when(F.col("j.data").isNotNull(), F.col("j.data")).otherwise(
-        F.struct(*[F.col(f"j.{n}").alias(n) for n in ["e", "E", "s", "o", "h", "l", "c", "v"]]))
+        F.struct(*[F.col(f"j.{n}").alias(n) for n in ["E", "s", "o", "h", "l", "c", "v"]]))
     x = x.select("tick_id", "arrival_ts", f.alias("t"))
     good = F.col("t").isNotNull() & F.col("t.s").isNotNull() & (F.col("t.s") != "")
     for n in ["o", "h", "l", "c", "v"]:

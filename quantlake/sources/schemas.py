@@ -43,8 +43,10 @@ PORTFOLIOS = _struct(("portfolio_id", _L), ("user_id", _S), ("name", _S), ("desc
 POSITIONS = _struct(("position_id", _L), ("portfolio_id", _L), ("ticker", _S), ("quantity", _D),
                     ("average_price", _D))
 
-# A tick message body; the same fields may sit under "data" in an envelope.
-TICK_FIELDS = _struct(("e", _S), ("E", _L), ("s", _S), ("o", _S), ("h", _S), ("l", _S), ("c", _S), ("v", _S))
+# A tick message body; the same fields may sit under "data" in an envelope.  The
+# event-type field "e" is not read: names resolve case-insensitively, so it
+# would clash with the event time "E".
+TICK_FIELDS = _struct(("E", _L), ("s", _S), ("o", _S), ("h", _S), ("l", _S), ("c", _S), ("v", _S))
 TICK_BODY = T.StructType(TICK_FIELDS.fields + [T.StructField("stream", _S, True),
                                                T.StructField("data", TICK_FIELDS, True)])
 
