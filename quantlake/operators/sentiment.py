@@ -51,11 +51,12 @@ def running_daily_sentiment(facts: DataFrame, block_rows: int = S.BLOCK_ROWS) ->
                      "sentiment_score", "sentiment_label", "text_snippet")
     keys = ["symbol", "day"]
     x = S.layout(x, keys, ["ts", "sentiment_id"], block_rows=block_rows, chunk="hour")
-    x = x.withColumn("_one", F.lit(1.0))
-    x = S.running_sum(x, keys, "sentiment_score", "_sum")
-    x = S.running_sum(x, keys, "_one", "_count")
+    # Exact decimal sums, so a mean that lies exactly half-way rounds the same everywhere.
+    x = x.withColumn("_one", F.lit(1)).withColumn("_score", F.col("sentiment_score").cast("decimal(24,10)"))
+    x = S.carry(x, keys, sums={"_sum": "_score", "_count": "_one"})
+    mean = F.round(F.col("_sum") / F.col("_count"), 4).cast("double")
     return S.owned(x).select(
-        "sentiment_id", "symbol", "day", "ts", F.round(F.col("_sum") / F.col("_count"), 4).alias("daily_mean"),
+        "sentiment_id", "symbol", "day", "ts", mean.alias("daily_mean"),
         F.col("_count").cast("long").alias("daily_count"), F.col("sentiment_score").alias("latest_score"),
         "sentiment_label", F.coalesce(F.substring("text_snippet", 1, 200), F.lit("")).alias("title"))
 

@@ -437,3 +437,7 @@ def portfolio_risk_job(spark, data_dir):
     returns = portfolio.member_returns(aligned)
     weights = portfolio.optimize_portfolios(mu, portfolio.return_covariance(returns))
     return portfolio.portfolio_risk(returns, weights)
+
+
+def running_daily_sentiment_job(spark, data_dir):
+    return running_daily_sentiment_batch(spark, data_dir)
