@@ -29,11 +29,14 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _daily(spark, data_dir) -> DataFrame:
+def daily_series_of(spark, data_dir) -> DataFrame:
     """The daily series: one clean row per (ticker, ts) without NULL values."""
     return bar_sources.daily_series(_t(spark, data_dir, "ohlcv_daily"))
 
 
+_daily = daily_series_of
+
+
 def _persist(spark: SparkSession, df: DataFrame, name: str, **kw) -> DataFrame:
     path = work_path(spark, name)
     write_table(df, path, **kw)
@@ -441,3 +444,125 @@ def portfolio_risk_job(spark, data_dir):
 
 def running_daily_sentiment_job(spark, data_dir):
     return running_daily_sentiment_batch(spark, data_dir)
+
+
+# ---- models --------------------------------------------------------------------------
+
+def score_sentiment_job(spark, data_dir):
+    from quantlake.operators.models import score_sentiment
+    texts = news_sources.prepare_text(normalize_news_messages_job(spark, data_dir))
+    return score_sentiment(texts, "batch_text").select("id", "symbol", "batch_text", "sentiment_score",
+                                                        "sentiment_label", "confidence")
+
+
+def batch_sentiment_scoring_job(spark, data_dir):
+    from quantlake.operators.models import score_sentiment
+    batch = news_sources.news_batch(_t(spark, data_dir, "api_articles"), _t(spark, data_dir, "feed_entries"))
+    texts = news_sources.prepare_text(batch).withColumnRenamed("batch_text", "text")
+    scored = score_sentiment(texts, "text").select("id", "origin", "title", "text", "source", "ts",
+                                                   "sentiment_score", "sentiment_label")
+    root = work_path(spark, "batch_scoring")
+    write_table(scored, f"{root}/scored", "parquet")
+    stored = spark.read.parquet(f"{root}/scored")
+    write_table(sentiment.label_counts(stored, by=["origin"]), f"{root}/label_counts")
+    return stored
+
+
+GBT_PARAMS = {"max_depth": 6, "rounds": 100, "rate": 0.1}
+
+
+def _gbt_inputs(spark, data_dir):
+    data = build_training_set_job(spark, data_dir)
+    cols = features.feature_columns(data)
+    labelled = forecast.next_step_label(data.select("ticker", "ts", "split", *cols))
+    return data, cols, labelled
+
+
+def _fit_gbt(spark, data_dir):
+    from quantlake.operators.models import fit_gbt
+    data, cols, labelled = _gbt_inputs(spark, data_dir)
+    labelled = _persist(spark, labelled, "gbt_rows")
+    model = fit_gbt(labelled.filter(F.col("split") == "train"), cols, **GBT_PARAMS)
+    return data, cols, labelled, model
+
+
+def train_gbt_forecaster_job(spark, data_dir):
+    from quantlake.operators.models import predict
+    from quantlake.sources.sinks import record_runs
+    data, cols, labelled, model = _fit_gbt(spark, data_dir)
+    root = work_path(spark, "gbt")
+    model.write().overwrite().save(f"{root}/model")
+    test = predict(model, labelled.filter(F.col("split") == "test")).select(
+        "ticker", "ts", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+    test = _persist(spark, test, "gbt_test")
+    metrics = forecast.forecast_metrics(test).withColumn("model", F.lit("gbt"))
+    write_table(metrics, f"{root}/metrics")
+    record_runs(metrics.select("ticker", "model", "rmse", "mae", "directional_accuracy", "mape"), f"{root}/runs",
+                {"gbt": {k: str(v) for k, v in GBT_PARAMS.items()}})
+    return test
+
+
+def compare_to_baselines_job(spark, data_dir):
+    test = train_gbt_forecaster_job(spark, data_dir)
+    candidates = forecast.forecast_metrics(test).withColumn("model", F.lit("gbt"))
+    return forecast.compare_to_baselines(candidates, evaluate_baselines_job(spark, data_dir))
+
+
+def forecast_recursive_job(spark, data_dir, horizon: int = 7):
+    from quantlake.operators.models import forecast_recursive
+    data, cols, _, model = _fit_gbt(spark, data_dir)
+    latest = data.groupBy("ticker").agg(F.max_by(F.struct(*cols), "ts").alias("r")).select("ticker", "r.*")
+    return forecast_recursive(model, latest, cols, horizon).select(
+        "ticker", F.col("step").cast("int").alias("step"), "prediction")
+
+
+def forecast_arima_job(spark, data_dir):
+    from quantlake.operators.models import forecast_arima
+    daily = daily_series_of(spark, data_dir)
+    split = prep.time_split(daily.select("ticker", "ts", "close")).select("ticker", "ts", "split", "close")
+    return forecast_arima(split)
+
+
+def forecast_sequence_job(spark, data_dir, seq_len: int = 21, horizon: int = 7):
+    from quantlake.operators.models import fit_sequence_model, forecast_sequence
+    feats = build_features_job(spark, data_dir)
+    split = prep.time_split(feats.select("ticker", "ts")).select("ticker", "ts", "split")
+    vectors = forecast.assemble_features(feats, indicators.FULL.columns()).join(split, ["ticker", "ts"])
+    windows = _persist(spark, forecast.sequence_windows(vectors, seq_len), "sequence_windows")
+    n_features = 1 + len(indicators.FULL.columns())
+    model = fit_sequence_model(windows.filter(F.col("split") == "train"), seq_len, n_features)
+    latest = windows.groupBy("ticker").agg(F.max_by("window", "ts").alias("window"))
+    return forecast_sequence(latest, model, horizon)
+
+
+def read_news_files_job(spark, data_dir):
+    """Writes the normalised news messages as CSV, TSV, JSON-array and
+    enveloped JSON files (one array per partition) and reads them back."""
+    import json
+
+    import pandas as pd
+
+    news = normalize_news_messages_job(spark, data_dir).withColumn("ts", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ssXXX")).drop(
+        "arrival_ts").withColumnRenamed("ts", "timestamp")
+    root = work_path(spark, "news_files")
+    news.write.option("header", True).csv(f"{root}/news.csv")
+    news.write.option("header", True).option("sep", "\t").csv(f"{root}/news.tsv")
+
+    def as_array(envelope: bool):
+        def pack(batches):
+            rows = [r for b in batches for r in b.to_dict("records")]
+            if rows:
+                text = json.dumps({"data": rows} if envelope else rows, ensure_ascii=False)
+                yield pd.DataFrame({"value": [text]})
+        return pack
+
+    news.mapInPandas(as_array(False), "value string").write.text(f"{root}/news_array.json")
+    news.mapInPandas(as_array(True), "value string").write.text(f"{root}/news_envelope.json")
+    cols = news.columns
+    parts = [news_sources.read_news_files(spark, f"{root}/{name}").select(*cols).withColumn("file_kind", F.lit(kind))
+             for name, kind in (("news.csv", "csv"), ("news.tsv", "tsv"), ("news_array.json", "json_array"),
+                                ("news_envelope.json", "json_envelope"))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

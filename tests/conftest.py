@@ -25,6 +25,7 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("quantlake-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "4")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
