@@ -181,11 +181,14 @@ def _split_block(pdf: pd.DataFrame):
     return pdf[own], prev_close
 
 
-def _recurrences(x: DataFrame, keys: list[str], cfg: IndicatorConfig, sizes: DataFrame, block_rows: int) -> DataFrame:
-    """The three-pass exact scan; returns keys, _block, _pos and the outputs."""
+def _recurrences(x: DataFrame, keys: list[str], cfg: IndicatorConfig, source: DataFrame) -> DataFrame:
+    """The three-pass exact scan.  Block maps come from ``source`` (the bare
+    layout frame); returns ``x`` with the recurrence columns added (NULL on
+    halo copies), computed on its existing (series, block) partitioning."""
     names = _state_names(cfg)
     k = len(names)
     key_fields = [f for f in x.schema.fields if f.name in keys]
+    arr = T.ArrayType(T.DoubleType())
 
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
         own, prev_close = _split_block(pdf)
@@ -204,22 +207,19 @@ def _recurrences(x: DataFrame, keys: list[str], cfg: IndicatorConfig, sizes: Dat
         return pd.DataFrame({**{c: [own[c].iloc[0]] for c in keys}, S.BLOCK: [int(own[S.BLOCK].iloc[0])],
                              "_v": [v.tolist()], "_m": [m.ravel().tolist()]})
 
-    arr = T.ArrayType(T.DoubleType())
     summary_schema = T.StructType(key_fields + [T.StructField(S.BLOCK, T.LongType()),
                                                 T.StructField("_v", arr), T.StructField("_m", arr)])
-    nblocks = sizes.select(*keys, F.ceil(F.col("_n") / F.lit(block_rows)).alias("_nb"))
-    inner = (x.join(nblocks, keys).filter(F.col(S.BLOCK) < F.col("_nb") - 1).drop("_nb")
-             .select(*keys, S.BLOCK, S.POS, S.OWN, "close"))
+    inner = S.before_last_block(source).select(*keys, S.BLOCK, S.POS, S.OWN, "close")
     summaries = inner.groupBy(*keys, S.BLOCK).applyInPandas(summarise, summary_schema)
 
     def compose(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(S.BLOCK)
         state, rows = None, []
-        for _, r in pdf.iterrows():
-            v = np.asarray(r["_v"], dtype=float)
-            m = np.asarray(r["_m"], dtype=float).reshape(k, k)
+        for b, v, m in zip(pdf[S.BLOCK], pdf["_v"], pdf["_m"]):
+            v = np.asarray(v, dtype=float)
+            m = np.asarray(m, dtype=float).reshape(k, k)
             state = v if state is None else m @ state + v
-            rows.append((int(r[S.BLOCK]) + 1, state.tolist()))
+            rows.append((int(b) + 1, state.tolist()))
         return pd.DataFrame({**{c: [pdf[c].iloc[0]] * len(rows) for c in keys},
                              S.BLOCK: [b for b, _ in rows], "_carry": [s for _, s in rows]})
 
@@ -227,29 +227,29 @@ def _recurrences(x: DataFrame, keys: list[str], cfg: IndicatorConfig, sizes: Dat
     carries = summaries.groupBy(*keys).applyInPandas(compose, carry_schema)
 
     out_cols = [c for c in cfg.columns() if c.startswith("ema_") or c in ("rsi", "macd", "macd_signal", "macd_hist")]
+    out_schema = T.StructType(list(x.schema.fields) + [T.StructField(c, T.DoubleType()) for c in out_cols])
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        own, prev_close = _split_block(pdf)
-        if own.empty:
-            return empty_frame(out_schema)
-        close = own["close"].to_numpy(dtype=float)
-        first_pos = int(own[S.POS].iloc[0])
-        carry = own["_carry"].iloc[0]
-        state = None if carry is None or (not isinstance(carry, (list, np.ndarray))) else np.asarray(carry, dtype=float)
-        out, _ = _run_block(close, prev_close, first_pos, state, cfg)
-        res = own[[*keys, S.BLOCK, S.POS]].reset_index(drop=True)
-        for c in out_cols:
-            res[c] = out[c]
-        return res
-
-    out_schema = T.StructType(key_fields + [T.StructField(S.BLOCK, T.LongType()), T.StructField(S.POS, T.LongType())]
-                              + [T.StructField(c, T.DoubleType()) for c in out_cols])
-    with_carry = (x.select(*keys, S.BLOCK, S.POS, S.OWN, "close")
-                  .join(carries, [*keys, S.BLOCK], "left"))
+        pdf = pdf.sort_values(S.POS).reset_index(drop=True)
+        own = pdf[S.OWN].to_numpy(dtype=bool)
+        carry = pdf["_carry"].iloc[0] if len(pdf) else None
+        pdf = pdf.drop(columns=["_carry"])
+        columns = {c: np.full(len(pdf), np.nan) for c in out_cols}
+        if own.any():
+            closes = pdf["close"].to_numpy(dtype=float)
+            first = int(np.argmax(own))
+            prev_close = closes[first - 1] if first > 0 else float("nan")
+            state = np.asarray(carry, dtype=float) if isinstance(carry, (list, np.ndarray)) else None
+            out, _ = _run_block(closes[own], prev_close, int(pdf[S.POS].iloc[first]), state, cfg)
+            for c in out_cols:
+                columns[c][own] = out[c]
+        return pdf.assign(**columns)
+
+    with_carry = x.join(carries, [*keys, S.BLOCK], "left")
     return with_carry.groupBy(*keys, S.BLOCK).applyInPandas(finish, out_schema)
 
 
-def _rolling(x: DataFrame, keys: list[str], cfg: IndicatorConfig) -> DataFrame:
+def _rolling(x: DataFrame, keys: list[str], cfg: IndicatorConfig, source: DataFrame) -> DataFrame:
     w = S.ordered(keys)
     for n in cfg.sma_windows:
         x = x.withColumn(f"sma_{n}", F.avg("close").over(S.trailing(keys, n)))
@@ -271,12 +271,10 @@ def _rolling(x: DataFrame, keys: list[str], cfg: IndicatorConfig) -> DataFrame:
             .otherwise(100.0 * (F.col("close") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))))
         x = x.withColumn("stoch_d", F.avg("stoch_k").over(S.trailing(keys, dp))).drop("_lo", "_hi")
     need_tr = cfg.atr_period or cfg.adx_period
-    if need_tr or cfg.obv:
-        x = x.withColumn("_prev_close", F.lag("close").over(w))
     if need_tr:
-        x = x.withColumn("tr", F.greatest(F.col("high") - F.col("low"),
-                                          F.abs(F.col("high") - F.col("_prev_close")),
-                                          F.abs(F.col("low") - F.col("_prev_close"))))
+        prev_close = F.lag("close").over(w)
+        x = x.withColumn("tr", F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - prev_close),
+                                          F.abs(F.col("low") - prev_close)))
     if cfg.atr_period:
         x = x.withColumn("atr", F.avg("tr").over(S.trailing(keys, cfg.atr_period)))
     if cfg.adx_period:
@@ -297,35 +295,38 @@ def _rolling(x: DataFrame, keys: list[str], cfg: IndicatorConfig) -> DataFrame:
             100.0 * F.abs(F.col("plus_di") - F.col("minus_di")) / total))
         x = x.withColumn("adx", F.avg("_dx").over(S.trailing(keys, p)))
         x = x.drop("_up", "_down", "_pdm", "_mdm", "_atr_adx", "_dx")
-    sums = {}
+    steps = {}
     if cfg.obv:
-        step = F.coalesce(F.signum(F.col("close") - F.col("_prev_close")) * F.col("volume"), F.lit(0.0))
-        x = x.withColumn("_obv_step", step)
-        sums["obv"] = "_obv_step"
+        steps["_obv_step"] = F.coalesce(F.signum(F.col("close") - F.lag("close").over(w)) * F.col("volume"),
+                                        F.lit(0.0))
     if cfg.vwap:
-        x = x.withColumn("_pv", (F.col("high") + F.col("low") + F.col("close")) / 3.0 * F.col("volume"))
-        sums.update(_cum_pv="_pv", _cum_v="volume")
-    x = S.carry(x, keys, sums=sums)
+        steps["_pv"] = (F.col("high") + F.col("low") + F.col("close")) / 3.0 * F.col("volume")
+    if steps:
+        sums = {"obv": "_obv_step"} if cfg.obv else {}
+        if cfg.vwap:
+            sums.update(_cum_pv="_pv", _cum_v="volume")
+        x = S.carry(x.withColumns(steps), keys, sums=sums, source=source, derive=lambda b: b.withColumns(steps))
     if cfg.vwap:
         x = x.withColumn("vwap", F.when(F.col("_cum_v") != 0, F.col("_cum_pv") / F.col("_cum_v")))
-    return x.drop("_prev_close", "_obv_step", "_pv", "_cum_pv", "_cum_v")
+    return x.drop("_obv_step", "_pv", "_cum_pv", "_cum_v")
 
 
 def compute_indicators(df: DataFrame, cfg: IndicatorConfig = FULL, keys=("ticker",), order=("ts",),
                        block_rows: int = S.BLOCK_ROWS, keep_tr: bool = False) -> DataFrame:
     """Indicator columns of ``cfg`` for every series of ``df`` (keys, order and
     OHLCV, no NULLs), one output row per input row: the input columns, then the
-    indicators in ``cfg.columns()`` order."""
+    indicators in ``cfg.columns()`` order.  The data is shuffled once, by
+    (series, block); every later step keeps that partitioning."""
     keys = list(keys)
     base_cols = list(df.columns)
     block_rows = max(block_rows, cfg.lookback())
     halo = cfg.lookback()
-    x = S.layout(df, keys, order, halo=halo, block_rows=block_rows)
-    x = _rolling(x, keys, cfg)
+    laid = S.layout(df, keys, order, halo=halo, block_rows=block_rows)
+    # JVM windows first: the pandas pass gives its output new column identities,
+    # so anything placed after it would need a second shuffle.
+    x = _rolling(laid, keys, cfg, laid)
     if cfg.has_recurrences():
-        sizes = S.series_sizes(df, keys)
-        rec = _recurrences(x, keys, cfg, sizes, block_rows)
-        x = x.join(rec, [*keys, S.BLOCK, S.POS], "left")
+        x = _recurrences(x, keys, cfg, source=laid)
     extra = ["tr"] if keep_tr and (cfg.atr_period or cfg.adx_period) else []
     return S.owned(x).select(*base_cols, *cfg.columns(), *extra)
 

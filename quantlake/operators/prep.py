@@ -199,9 +199,9 @@ def time_split(df: DataFrame, train: float = 0.7, val: float = 0.15, keys=("tick
     floor(n*train) is train, below floor(n*(train+val)) val, the rest test.
     Products are taken in DOUBLE, as in Python."""
     keys = list(keys)
-    sizes = S.series_sizes(df, keys)
-    x = S.owned(S.layout(df, keys, order, block_rows=block_rows).withColumn("pos", F.col(S.POS)))
-    x = x.join(sizes, keys)
+    x = S.layout(df, keys, order, block_rows=block_rows)
+    x = x.withColumn("pos", F.col(S.POS)).withColumn("_n", F.col(S.N_SERIES))
+    x = S.owned(x)
     n = F.col("_n").cast("double")
     split = (F.when(F.col("pos") < F.floor(n * F.lit(float(train))), F.lit("train"))
              .when(F.col("pos") < F.floor(n * F.lit(float(train + val))), F.lit("val"))

@@ -11,12 +11,13 @@ series into blocks of ``block_rows`` positions:
    of each series gives every chunk its first position.  The counts table has
    one row per series and chunk, so its size depends on the time span, not on
    how many rows a chunk holds.
-2. Each row gets its global 0-based position ``_pos`` = chunk offset + rank
-   inside the chunk, computed on the (series, chunk) partitioning.
-3. Rows are hash-partitioned by (series, block) with ``_block = _pos div
-   block_rows``.  The last ``halo`` rows of every block are copied into the next
-   block, flagged ``_own = false``, so bounded look-back frames of up to
-   ``halo + 1`` rows are exact inside each block.
+2. Knowing its first position, every chunk goes, in one shuffle hash-partitioned
+   by (series, block), to the blocks ``_block = _pos div block_rows`` its rows
+   own, and to the next block when its rows fall in the last ``halo``
+   positions of a block.  There each row gets its global 0-based position
+   ``_pos`` = chunk offset + rank inside the chunk; rows a block does not need
+   are dropped.  Halo copies are flagged ``_own = false``, so bounded
+   look-back frames of up to ``halo + 1`` rows are exact inside each block.
 
 Windows then use ``Window.partitionBy(*keys, "_block").orderBy("_pos")``; all
 such windows share one exchange and one sort.  Quantities that run over the
@@ -34,17 +35,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 1 << 16
-POS, BLOCK, OWN = "_pos", "_block", "_own"
-LAYOUT_COLUMNS = (POS, BLOCK, OWN)
+POS, BLOCK, OWN, N_SERIES, LAST_BLOCK = "_pos", "_block", "_own", "_n_series", "_last_block"
+LAYOUT_COLUMNS = (POS, BLOCK, OWN, N_SERIES, LAST_BLOCK)
 
 
 def layout(df: DataFrame, keys: Sequence[str] = ("ticker",), order: Sequence[str] = ("ts",),
            halo: int = 0, block_rows: int = BLOCK_ROWS, chunk: str = "day") -> DataFrame:
-    """Add ``_pos``, ``_block`` and ``_own`` to ``df``; see the module docstring.
-
-    ``keys`` and ``order`` together must be unique.  ``order[0]`` must be a
-    timestamp (it defines the time chunks).  ``halo`` must not exceed
-    ``block_rows``.
+    """Add ``_pos``, ``_block``, ``_own`` and ``_n_series`` (rows in the series)
+    to ``df``; see the module docstring.
+
+    The chunk offsets come from a small aggregate; each chunk's rows are then
+    sent, in one shuffle on (series, block), to every block they can belong to
+    (as owner or halo copy) and numbered there.  ``keys`` and ``order``
+    together must be unique.  ``order[0]`` must be a timestamp; ``chunk`` (a
+    ``date_trunc`` unit) should hold far fewer rows than a block.  ``halo``
+    must not exceed ``block_rows``.
     """
     keys, order = list(keys), list(order)
     if halo > block_rows:
@@ -52,19 +57,23 @@ def layout(df: DataFrame, keys: Sequence[str] = ("ticker",), order: Sequence[str
     base = df.withColumn("_chunk", F.date_trunc(chunk, F.col(order[0])))
     counts = base.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    x = base.join(offsets, [*keys, "_chunk"])
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    b = F.lit(block_rows)
+    offsets = (counts
+               .withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+               .withColumn(N_SERIES, F.sum("_n").over(Window.partitionBy(*keys)))
+               .withColumn(LAST_BLOCK, F.floor((F.col(N_SERIES) - 1) / b))
+               .withColumn("_blocks", F.sequence(F.floor(F.col("_off") / b),
+                                                 F.floor((F.col("_off") + F.col("_n") - 1 + halo) / b)))
+               .drop("_n"))
+    x = base.join(offsets, [*keys, "_chunk"]).withColumn(BLOCK, F.explode("_blocks")).drop("_blocks")
+    x = x.repartition(*keys, BLOCK)
+    # _last_block depends only on the series; naming it here lets filters on it
+    # (see before_last_block) run before the shuffle.
+    in_chunk = Window.partitionBy(*keys, BLOCK, "_chunk", LAST_BLOCK).orderBy(*order)
     x = x.withColumn(POS, F.col("_off") + F.row_number().over(in_chunk) - F.lit(1)).drop("_chunk", "_off")
-    home = F.floor(F.col(POS) / F.lit(block_rows))
-    if halo > 0:
-        x = x.withColumn(BLOCK, F.explode(
-            F.when(F.pmod(F.col(POS), F.lit(block_rows)) >= block_rows - halo, F.array(home, home + 1))
-            .otherwise(F.array(home))))
-        x = x.withColumn(OWN, F.col(BLOCK) == home)
-    else:
-        x = x.withColumn(BLOCK, home).withColumn(OWN, F.lit(True))
-    return x.repartition(*keys, BLOCK)
+    start = F.col(BLOCK) * b
+    x = x.filter((F.col(POS) >= start - halo) & (F.col(POS) < start + b))
+    return x.withColumn(OWN, F.col(POS) >= start)
 
 
 def ordered(keys: Sequence[str]) -> Window:
@@ -87,9 +96,24 @@ def owned(df: DataFrame) -> DataFrame:
     return df.filter(F.col(OWN)).drop(*LAYOUT_COLUMNS)
 
 
+def before_last_block(x: DataFrame) -> DataFrame:
+    """Rows of every block except each series' last: the only blocks whose
+    summaries later blocks need.  The condition uses columns fixed before the
+    layout's shuffle, so Spark filters before shuffling; series that fit in
+    one block contribute nothing."""
+    return x.filter(F.col(BLOCK) < F.col(LAST_BLOCK))
+
+
+def after_first_block(x: DataFrame) -> DataFrame:
+    """Rows of every block except the first: the blocks whose summaries earlier
+    blocks need for carries that look forward in time."""
+    return x.filter(F.col(BLOCK) > 0)
+
+
 def carry(df: DataFrame, keys: Sequence[str], sums: dict | None = None, maxes: dict | None = None,
-          last_before: dict | None = None, first_after: dict | None = None) -> DataFrame:
-    """Whole-series quantities for every row, all in one block summary and one join.
+          last_before: dict | None = None, first_after: dict | None = None,
+          source: DataFrame | None = None, derive=None) -> DataFrame:
+    """Whole-series quantities for every row of ``df`` (a layout frame).
 
     * ``sums``        {out: column}: running sum up to and including the row
     * ``maxes``       {out: column}: running maximum up to and including the row
@@ -97,12 +121,18 @@ def carry(df: DataFrame, keys: Sequence[str], sums: dict | None = None, maxes: d
       value at or before the row
     * ``first_after`` {out: column}: the same at or after the row
 
-    Each is the block-local window value combined with a carry from the
-    earlier (or later) blocks of the series.
+    Each is the block-local window value combined with a carry from earlier
+    (or later) blocks.  The block summaries are computed from ``source``
+    (default ``df``), the bare layout frame, on which the function ``derive``
+    recreates any input column that ``df`` computed with window functions.
+    Only blocks that other blocks need are summarised, and they are selected
+    before ``derive`` runs.
     """
     keys = list(keys)
     sums, maxes = sums or {}, maxes or {}
     last_before, first_after = last_before or {}, first_after or {}
+    if not (sums or maxes or last_before or first_after):
+        return df
     own = F.col(OWN)
     upto = ordered(keys).rowsBetween(Window.unboundedPreceding, 0)
     back = Window.partitionBy(*keys, BLOCK).orderBy(F.col(POS).desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -110,32 +140,44 @@ def carry(df: DataFrame, keys: Sequence[str], sums: dict | None = None, maxes: d
     def tagged(c):
         return F.when(own & F.col(c).isNotNull(), F.struct(F.col(POS).alias("pos"), F.col(c).alias("value")))
 
-    local, summary, combine = {}, [], {}
+    def pair(c):
+        return F.struct(F.col(POS).alias("pos"), F.col(c).alias("value"))
+
+    local = {}
     for out, c in sums.items():
         local[out] = F.sum(F.when(own, F.col(c))).over(upto)
-        summary.append(F.sum(c).alias(f"_s_{out}"))
     for out, c in maxes.items():
         local[out] = F.max(F.when(own, F.col(c))).over(upto)
-        summary.append(F.max(c).alias(f"_s_{out}"))
     for out, c in last_before.items():
         local[out] = F.last(tagged(c), ignorenulls=True).over(upto)
-        summary.append(F.max_by(F.struct(F.col(POS).alias("pos"), F.col(c).alias("value")),
-                                F.when(F.col(c).isNotNull(), F.col(POS))).alias(f"_s_{out}"))
     for out, c in first_after.items():
         local[out] = F.last(tagged(c), ignorenulls=True).over(back)
-        summary.append(F.min_by(F.struct(F.col(POS).alias("pos"), F.col(c).alias("value")),
-                                F.when(F.col(c).isNotNull(), F.col(POS))).alias(f"_s_{out}"))
-    if not local:
-        return df
-    per_block = df.filter(own).groupBy(*keys, BLOCK).agg(*summary)
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carries = [F.sum(f"_s_{o}").over(earlier).alias(f"_c_{o}") for o in sums]
-    carries += [F.max(f"_s_{o}").over(earlier).alias(f"_c_{o}") for o in maxes]
-    carries += [F.last(f"_s_{o}", ignorenulls=True).over(earlier).alias(f"_c_{o}") for o in last_before]
-    carries += [F.last(f"_s_{o}", ignorenulls=True).over(later).alias(f"_c_{o}") for o in first_after]
-    per_block = per_block.select(*keys, BLOCK, *carries)
-    x = df.select("*", *[v.alias(k) for k, v in local.items()]).join(per_block, [*keys, BLOCK], "left")
+    x = df.select("*", *[v.alias(k) for k, v in local.items()])
+
+    src = source if source is not None else df
+
+    def prepared(blocks: DataFrame) -> DataFrame:
+        # Whole blocks are removed before ``derive`` runs, so its windows are unaffected.
+        return derive(blocks) if derive else blocks
+
+    forward = [F.sum(c).alias(o) for o, c in sums.items()] + [F.max(c).alias(o) for o, c in maxes.items()] + [
+        F.max_by(pair(c), F.when(F.col(c).isNotNull(), F.col(POS))).alias(o) for o, c in last_before.items()]
+    if forward:
+        blocks = prepared(before_last_block(src)).filter(own).groupBy(*keys, BLOCK).agg(*forward)
+        upto_b = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, 0)
+        cum = ([F.sum(o).over(upto_b).alias(f"_c_{o}") for o in sums] +
+               [F.max(o).over(upto_b).alias(f"_c_{o}") for o in maxes] +
+               [F.last(o, ignorenulls=True).over(upto_b).alias(f"_c_{o}") for o in last_before])
+        # The totals up to block b are the carry of block b + 1.
+        carries = blocks.select(*keys, (F.col(BLOCK) + 1).alias(BLOCK), *cum)
+        x = x.join(carries, [*keys, BLOCK], "left")
+    if first_after:
+        later_src = prepared(after_first_block(src)).filter(own).groupBy(*keys, BLOCK).agg(*[
+            F.min_by(pair(c), F.when(F.col(c).isNotNull(), F.col(POS))).alias(o) for o, c in first_after.items()])
+        from_b = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, 0)
+        later = later_src.select(*keys, (F.col(BLOCK) - 1).alias(BLOCK), *[
+            F.last(o, ignorenulls=True).over(from_b).alias(f"_c_{o}") for o in first_after])
+        x = x.join(later, [*keys, BLOCK], "left")
     for out in sums:
         x = x.withColumn(out, F.col(out) + F.coalesce(F.col(f"_c_{out}"), F.lit(0)))
     for out in maxes:

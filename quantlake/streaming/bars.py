@@ -17,8 +17,8 @@ def ingest_bar_stream(spark: SparkSession, feed: DataFrame, symbols: DataFrame,
     reason; unseen tickers are registered in ``root/symbols_added`` (sources
     outside the providers included); good bars of known providers are
     inserted once per (ticker, ts, source), first arrival winning, into
-    ``root/bars`` partitioned by bar date.  The insert reads only the stored
-    dates the batch touches.  Every write is keyed by batch id, so a replayed
+    ``root/bars`` partitioned by bar month.  The insert reads only the stored
+    months the batch touches.  Every write is keyed by batch id, so a replayed
     batch rewrites its own output and changes nothing else.
     """
     paths = {k: f"{root}/{k}" for k in ("bars", "quarantine", "symbols_added", "checkpoint")}
@@ -34,13 +34,13 @@ def ingest_bar_stream(spark: SparkSession, feed: DataFrame, symbols: DataFrame,
             known = known.unionByName(added.filter(F.col("batch") < batch_id).drop("batch", "is_new"))
         new = market.register_symbols(known, good).filter(F.col("is_new"))
         write_batch(new, paths["symbols_added"], batch_id)
-        fresh = market.append_new_bars(None, good).withColumn("bar_date", F.to_date("ts"))
+        fresh = market.append_new_bars(None, good).withColumn("bar_month", F.date_trunc("month", "ts").cast("date"))
         stored = read_batches(spark, paths["bars"])
         if stored is not None:
-            touched = fresh.select("bar_date").distinct()
-            earlier = stored.filter(F.col("batch") < batch_id).join(touched, "bar_date", "left_semi")
+            touched = fresh.select("bar_month").distinct()
+            earlier = stored.filter(F.col("batch") < batch_id).join(touched, "bar_month", "left_semi")
             fresh = fresh.join(earlier.select("ticker", "ts", "source"), ["ticker", "ts", "source"], "left_anti")
-        write_batch(fresh, paths["bars"], batch_id, ["bar_date"])
+        write_batch(fresh.repartition("bar_month"), paths["bars"], batch_id, ["bar_month"])
         cleaned.unpersist()
 
     run_available(feed, handle, paths["checkpoint"], name=None)
