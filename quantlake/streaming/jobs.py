@@ -6,6 +6,7 @@ read back as a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quantlake.operators.models import lexicon_model, score_sentiment
 from quantlake.session import use_utc, work_path
@@ -77,7 +78,8 @@ def running_daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame
 def article_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "article_rates")
     kept = _run_to_folder(news_streams.dedup_news_stream(_fresh_news(spark, data_dir)), f"{root}/dedup")
-    articles = spark.readStream.schema(news_streams.NEWS_SCHEMA.add("batch", "long")).parquet(kept)
+    with_batch = T.StructType([*news_streams.NEWS_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    articles = spark.readStream.schema(with_batch).parquet(kept)
     return news_streams.article_rates_stream(spark, articles, root)
 
 
