@@ -121,3 +121,22 @@ def test_results_do_not_depend_on_block_size(spark, small_dir):
             assert (x is None and y is None) or x == y or abs(x - y) <= 1e-9 * max(1.0, abs(x)), k
     filled = prep.fill_missing(daily, block_rows=40).orderBy("ticker", "ts").collect()
     assert filled == prep.fill_missing(daily).orderBy("ticker", "ts").collect()
+
+
+def test_curves_fills_and_splits_do_not_depend_on_block_size(spark, small_dir):
+    from quantlake.operators import backtest
+    from quantlake.plans.jobs import daily_series_of, load_daily_bars_job
+    daily = daily_series_of(spark, small_dir)
+    order = ["ticker", "short", "long", "ts"]
+    a = backtest.equity_curves(daily).orderBy(*order).collect()
+    b = backtest.equity_curves(daily, block_rows=60).orderBy(*order).collect()
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for k in x.asDict():
+            u, v = x[k], y[k]
+            assert (u is None and v is None) or u == v or abs(u - v) <= 1e-9 * max(1.0, abs(u)), k
+    raw = load_daily_bars_job(spark, small_dir).drop("source")
+    assert (prep.interpolate_missing(raw, block_rows=25).orderBy("ticker", "ts").collect()
+            == prep.interpolate_missing(raw).orderBy("ticker", "ts").collect())
+    assert (prep.time_split(daily, block_rows=33).orderBy("ticker", "ts").collect()
+            == prep.time_split(daily).orderBy("ticker", "ts").collect())
