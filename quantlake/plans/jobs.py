@@ -244,6 +244,7 @@ def preprocess_job(spark, data_dir):
     done = features.preprocess(load_daily_bars_job(spark, data_dir).drop("source"))
     _persist(spark, done.profile, "profile")
     _persist(spark, done.scaler, "scaler")
+    _persist(spark, done.sizes, "split_sizes")
     return done.data.select("ticker", "ts", "split", *OHLCV)
 
 
