@@ -140,3 +140,24 @@ def test_curves_fills_and_splits_do_not_depend_on_block_size(spark, small_dir):
             == prep.interpolate_missing(raw).orderBy("ticker", "ts").collect())
     assert (prep.time_split(daily, block_rows=33).orderBy("ticker", "ts").collect()
             == prep.time_split(daily).orderBy("ticker", "ts").collect())
+
+
+def test_required_columns_and_file_kinds(spark):
+    from quantlake.sources.bars import load_daily_bars
+    partial = spark.createDataFrame([("T", T0, 1.0)], "ticker string, ts timestamp, close double")
+    with pytest.raises(ValueError, match="open, high, low, volume"):
+        load_daily_bars(partial)
+    with pytest.raises(ValueError, match="unsupported"):
+        news_sources.read_news_files(spark, "/nowhere/articles.xml")
+
+
+def test_daily_bars_prefer_providers_and_drop_repeats(spark):
+    from quantlake.sources.bars import load_daily_bars
+    rows = [("T", T0, 1.0, 1.0, 1.0, 1.0, 1.0, "COINBASE"), ("T", T0, 2.0, 2.0, 2.0, 2.0, 2.0, "YAHOO"),
+            ("T", T0, 2.0, 2.0, 2.0, 2.0, 2.0, "YAHOO"), ("U", T0, 1.0, 1.0, 1.0, float("nan"), 1.0, "ZETA"),
+            ("U", T0, 1.0, 1.0, 1.0, 3.0, 1.0, "ALPHA")]
+    df = spark.createDataFrame(rows, "ticker string, ts timestamp, open double, high double, low double, "
+                                     "close double, volume double, source string")
+    got = {r["ticker"]: r for r in load_daily_bars(df).collect()}
+    assert got["T"]["source"] == "YAHOO" and got["T"]["close"] == 2.0
+    assert got["U"]["source"] == "ALPHA" and got["U"]["close"] == 3.0
