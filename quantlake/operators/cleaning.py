@@ -89,3 +89,11 @@ def good_bars(cleaned: DataFrame) -> DataFrame:
 def rejected_bars(cleaned: DataFrame) -> DataFrame:
     """The quarantine: rejected messages with their reason."""
     return cleaned.filter(F.col("reject_reason").isNotNull())
+
+
+def union_bar_feeds(*feeds: DataFrame) -> DataFrame:
+    """Stock and crypto bar feeds as one feed for one cleaner; batch or stream."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

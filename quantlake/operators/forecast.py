@@ -110,3 +110,13 @@ def sequence_windows(df: DataFrame, seq_len: int = 21, features: str = "features
     x = x.withColumn("window", F.collect_list(features).over(S.strictly_before(k2, seq_len)))
     x = x.filter(F.col(S.OWN) & (F.col(S.POS) >= seq_len))
     return x.select(*keys, *order, "split", "window", F.col(features)[target_index].alias("label"))
+
+
+def simple_returns(df: DataFrame, value: str = "close", out: str = "ret", keys=("ticker",), order=("ts",),
+                   block_rows: int = S.BLOCK_ROWS) -> DataFrame:
+    """``value / previous value - 1`` per series; NULL on the first row and when
+    the previous value is 0."""
+    keys = list(keys)
+    x = S.layout(df, keys, order, halo=1, block_rows=block_rows)
+    prev = F.nullif(F.lag(value).over(S.ordered(keys)), F.lit(0.0))
+    return S.owned(x.withColumn(out, F.try_divide(F.col(value), prev) - F.lit(1.0)))

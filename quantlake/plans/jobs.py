@@ -170,11 +170,7 @@ def strict_moving_average_job(spark, data_dir):
 
 
 def simple_returns_job(spark, data_dir):
-    from quantlake.operators import series as S
-    x = S.layout(_daily(spark, data_dir).select("ticker", "ts", "close"), ["ticker"], ["ts"], halo=1)
-    x = x.withColumn("ret", F.try_divide(F.col("close"), F.nullif(F.lag("close").over(S.ordered(["ticker"])),
-                                                                   F.lit(0.0))) - F.lit(1.0))
-    return S.owned(x)
+    return forecast.simple_returns(_daily(spark, data_dir).select("ticker", "ts", "close"))
 
 
 def build_features_job(spark, data_dir):

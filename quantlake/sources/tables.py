@@ -34,3 +34,28 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def decode_messages(raw: DataFrame, schema, body: str = "body") -> DataFrame:
+    """JSON message bodies to typed rows; bodies that are not valid JSON objects
+    are dropped.  Works on a batch or a stream."""
+    from pyspark.sql import functions as F
+    parsed = F.from_json(F.col(body), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    x = raw.withColumn("_m", parsed)
+    valid = F.col(body).isNotNull() & F.expr(f"try_parse_json({body}) IS NOT NULL")
+    return x.filter(valid).select(*[c for c in raw.columns if c != body], "_m.*")
+
+
+def read_splits(spark: SparkSession, path: str, tickers=None) -> DataFrame:
+    """Train, val and test rows written per split (``split=...`` folders), as
+    Parquet, else CSV; every split must be present."""
+    from pyspark.sql import functions as F
+    try:
+        df = spark.read.parquet(path)
+    except Exception:
+        df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    present = {r["split"] for r in df.select("split").distinct().collect()}
+    missing = {"train", "val", "test"} - present
+    if missing:
+        raise ValueError(f"missing splits: {', '.join(sorted(missing))}")
+    return df if tickers is None else df.filter(F.col("ticker").isin(list(tickers)))
