@@ -3,7 +3,7 @@ article rates."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
@@ -28,52 +28,67 @@ def _micros(s: pd.Series) -> pd.Series:
     return pd.to_datetime(s, utc=True).astype("int64") // 1000
 
 
-def first_within(keys, frames: Iterator[pd.DataFrame], last_kept, window_us: int):
-    """Keep rows (in (arrival_ts, id) order) unless a kept row of the same key
-    arrived less than ``window_us`` before; returns kept rows and the new
-    last-kept arrival."""
-    pdf = pd.concat(list(frames), ignore_index=True)
+def keep_first_within(pdf: pd.DataFrame, kept: dict, window_us: int):
+    """Walk rows in (arrival_ts, id) order; keep a row unless its (symbol,
+    title) was kept less than ``window_us`` before its own arrival.  ``kept``
+    maps "symbol\x00title" to the last kept arrival and is updated in place.
+    Returns the kept rows."""
     pdf = pdf.assign(_a=_micros(pdf["arrival_ts"]), _id=pdf["id"].fillna("")).sort_values(["_a", "_id"])
     keep = []
-    for a in pdf["_a"].tolist():
-        if last_kept is None or a - last_kept >= window_us:
+    for sym, title, a in zip(pdf["symbol"].tolist(), pdf["title"].tolist(), pdf["_a"].tolist()):
+        key = f"{sym}\x00{title}"
+        last = kept.get(key)
+        if last is None or a - last >= window_us:
             keep.append(True)
-            last_kept = a
+            kept[key] = a
         else:
             keep.append(False)
-    return pdf[keep].drop(columns=["_a", "_id"]), last_kept
+    return pdf[keep].drop(columns=["_a", "_id"])
 
 
-def dedup_news_stream(news: DataFrame, ttl_hours: int = 24) -> DataFrame:
+def dedup_news_stream(news: DataFrame, ttl_hours: int = 24, buckets: int = 16) -> DataFrame:
     """First article per (symbol, exact title) within ``ttl_hours`` of arrival.
-    State per key is the arrival of the last kept article; a kept title
-    expires ``ttl_hours`` after its own arrival and later duplicates do not
-    renew it.  State is dropped once the arrival watermark passes the expiry."""
+
+    Keyed state is grouped by symbol and a hash bucket of the title, so one
+    state call covers many titles and a busy symbol is spread over
+    ``buckets`` keys.  Each bucket's state maps its titles to the arrival of
+    their last kept article; a kept title expires ``ttl_hours`` after its own
+    arrival and later duplicates do not renew it.  Expired titles are pruned
+    as newer rows arrive, and the whole state is dropped once the arrival
+    watermark passes the newest expiry."""
     window_us = ttl_hours * 3_600_000_000
 
     def step(key, frames, state: GroupState):
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
-        kept, last = first_within(key, frames, last, window_us)
-        if last is not None:
-            state.update((int(last),))
-            state.setTimeoutTimestamp(int(last // 1000) + ttl_hours * 3_600_000)
-        if len(kept):
-            yield kept[NEWS_FIELDS]
+        kept = json.loads(state.get[0]) if state.exists else {}
+        pdf = pd.concat(list(frames), ignore_index=True)
+        out = keep_first_within(pdf, kept, window_us)
+        # Later rows arrive no earlier than this batch's newest row, so titles
+        # kept a full window before it can no longer suppress anything.
+        latest_arrival = int(_micros(pdf["arrival_ts"]).max())
+        kept = {k: v for k, v in kept.items() if v + window_us > latest_arrival}
+        if not kept:
+            state.remove()
+        else:
+            state.update((json.dumps(kept),))
+            state.setTimeoutTimestamp(int(max(kept.values()) // 1000) + ttl_hours * 3_600_000)
+        if len(out):
+            yield out[NEWS_FIELDS]
 
-    return (news.withWatermark("arrival_ts", "1 hour").groupBy("symbol", "title")
-            .applyInPandasWithState(step, NEWS_SCHEMA, "last long", "append", GroupStateTimeout.EventTimeTimeout))
+    bucket = F.pmod(F.xxhash64(F.col("title")), F.lit(buckets))
+    return (news.withWatermark("arrival_ts", "1 hour").withColumn("_bucket", bucket).groupBy("symbol", "_bucket")
+            .applyInPandasWithState(step, NEWS_SCHEMA, "titles string", "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def dedup_news_batch(news: DataFrame, ttl_hours: int = 24) -> DataFrame:
-    """The batch twin of ``dedup_news_stream``."""
+    """The batch twin of ``dedup_news_stream``: each (symbol, title) group is
+    walked in arrival order."""
     window_us = ttl_hours * 3_600_000_000
 
     def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        kept, _ = first_within(None, iter([pdf]), None, window_us)
-        return kept[NEWS_FIELDS]
+        return keep_first_within(pdf, {}, window_us)[NEWS_FIELDS]
 
     return news.select(*NEWS_FIELDS).groupBy("symbol", "title").applyInPandas(step, NEWS_SCHEMA)
 
