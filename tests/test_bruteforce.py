@@ -78,3 +78,46 @@ def test_latest_bars_match_a_scan(spark, small_dir):
             assert latest[ticker]["source"] == "CACHE"
         else:
             assert (latest[ticker]["ts"], latest[ticker]["close"]) == (best.ts.to_pydatetime(), best.close)
+
+
+def test_training_set_split_sizes(spark):
+    """200 complete made-up daily bars of one ticker give 199 rows split 139 / 30 / 30."""
+    import random
+    from datetime import datetime, timedelta
+
+    from quantlake.plans import features
+    rng = random.Random(42)
+    price, rows = 100.0, []
+    for i in range(200):
+        nxt = price + rng.gauss(0, 2)
+        rows.append(("T", datetime(2023, 1, 1) + timedelta(days=i), price, max(price, nxt) + 1, min(price, nxt) - 1,
+                     nxt, float(rng.randint(1_000_000, 9_999_999))))
+        price = nxt
+    bars = spark.createDataFrame(rows, "ticker string, ts timestamp, open double, high double, low double, "
+                                       "close double, volume double")
+    facts = spark.createDataFrame([], "ticker string, ts timestamp, sentiment_score double")
+    out = features.build_training_set(bars, facts).data
+    sizes = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
+    assert sizes == {"train": 139, "val": 30, "test": 30}
+    train = out.filter(F.col("split") == "train")
+    assert train.agg(F.min("close"), F.max("close")).first() == (0.0, 1.0)
+
+
+def test_portfolio_risk_matches_pandas(spark, small_dir):
+    import numpy as np
+
+    from quantlake.operators import portfolio
+    aligned = jobs.aligned_prices(spark, small_dir)[0]
+    returns = portfolio.member_returns(aligned)
+    weights = returns.select("portfolio_id", "ticker").distinct().withColumn("weight", F.lit(0.5))
+    got = {r["portfolio_id"]: r for r in portfolio.portfolio_risk(returns, weights).collect()}
+    pdf = aligned.toPandas()
+    for pid, g in pdf.groupby("portfolio_id"):
+        wide = g.pivot(index="ts", columns="ticker", values="close").sort_index()
+        pr = (wide.pct_change().iloc[1:] * 0.5).sum(axis=1)
+        if len(pr) < 2:
+            assert pid not in got
+            continue
+        assert got[pid]["n_returns"] == len(pr)
+        assert got[pid]["annual_volatility"] == pytest.approx(pr.std(ddof=1) * np.sqrt(252), rel=1e-9)
+        assert got[pid]["var_95"] == pytest.approx(np.percentile(pr, 5), rel=1e-9, abs=1e-12)
