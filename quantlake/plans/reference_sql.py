@@ -552,6 +552,56 @@ SELECT id, arrival_ts, title, {_tag('title', API_KEYWORDS)} AS symbol_api,
 FROM norm
 """
 
+_TICKS = f"""
+tv AS (SELECT tick_id, arrival_ts, body FROM tick_messages WHERE coalesce(json_valid(body), false)),
+tj AS (SELECT tick_id, arrival_ts,
+              CASE WHEN json_extract(body, '$.data') IS NOT NULL AND json_type(json_extract(body, '$.data')) <> 'NULL'
+                   THEN json_extract(body, '$.data') ELSE body::JSON END AS m
+       FROM tv WHERE json_type(body::JSON) = 'OBJECT'),
+tf AS (SELECT tick_id, arrival_ts, m ->> 's' AS s, TRY_CAST(m ->> 'E' AS BIGINT) AS e,
+              m ->> 'o' AS o, m ->> 'h' AS h, m ->> 'l' AS l, m ->> 'c' AS c, m ->> 'v' AS vol FROM tj),
+ticks AS (
+  SELECT tick_id, arrival_ts, s AS ticker,
+         CASE WHEN e IS NOT NULL AND e <> 0 THEN make_timestamptz(e * 1000) ELSE arrival_ts END AS ts,
+         CAST(o AS DOUBLE) AS open, CAST(h AS DOUBLE) AS high, CAST(l AS DOUBLE) AS low, CAST(c AS DOUBLE) AS close,
+         CAST(vol AS DOUBLE) AS volume, 'BINANCE_WS' AS source
+  FROM tf
+  WHERE s IS NOT NULL AND s <> ''
+    AND coalesce(regexp_full_match(o, {_DEC}), false) AND coalesce(regexp_full_match(h, {_DEC}), false)
+    AND coalesce(regexp_full_match(l, {_DEC}), false) AND coalesce(regexp_full_match(c, {_DEC}), false)
+    AND coalesce(regexp_full_match(vol, {_DEC}), false))
+"""
+
+DECODE_TICKS = "WITH " + _TICKS + "SELECT * FROM ticks"
+
+LATEST_BARS = "WITH " + _STORED + ", " + _TICKS + """,
+lb AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts DESC,
+         CASE source WHEN 'YAHOO' THEN 0 WHEN 'BINANCE' THEN 1 WHEN 'KRAKEN' THEN 2 WHEN 'COINBASE' THEN 3 ELSE 4 END)
+         AS k FROM stored),
+lt AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY arrival_ts DESC, tick_id DESC) AS k FROM ticks),
+live AS (SELECT * FROM lt WHERE k = 1 AND arrival_ts > (SELECT max(arrival_ts) FROM ticks) - INTERVAL 60 SECOND
+                      AND arrival_ts <= (SELECT max(arrival_ts) FROM ticks)),
+b AS (SELECT * FROM lb WHERE k = 1)
+SELECT coalesce(live.ticker, b.ticker) AS ticker,
+       CASE WHEN live.ticker IS NOT NULL THEN live.ts ELSE b.ts END AS ts,
+       CASE WHEN live.ticker IS NOT NULL THEN coalesce(live.open, live.close) ELSE b.open END AS open,
+       CASE WHEN live.ticker IS NOT NULL THEN coalesce(live.high, live.close) ELSE b.high END AS high,
+       CASE WHEN live.ticker IS NOT NULL THEN coalesce(live.low, live.close) ELSE b.low END AS low,
+       CASE WHEN live.ticker IS NOT NULL THEN live.close ELSE b.close END AS close,
+       CASE WHEN live.ticker IS NOT NULL THEN coalesce(live.volume, 0.0) ELSE b.volume END AS volume,
+       CASE WHEN live.ticker IS NOT NULL THEN 'CACHE' ELSE b.source END AS source
+FROM b FULL OUTER JOIN live ON b.ticker = live.ticker
+"""
+
+EXPORT_PRICE_SNAPSHOT = WITH_BARS + f"""
+, dim AS (SELECT DISTINCT ticker FROM symbols),
+p AS (SELECT b.ticker, b.ts, b.close FROM bars b JOIN dim USING (ticker) WHERE b.close IS NOT NULL)
+SELECT ticker AS symbol, ts AS "timestamp", close AS price,
+       CASE WHEN count(*) {_W.format(4)} = 5 THEN avg(close) {_W.format(4)} END AS ma5,
+       DATE '2025-01-01' AS run_date
+FROM p
+"""
+
 REFERENCE_SQL = {
     "load_daily_bars": LOAD_DAILY_BARS,
     "symbol_stats": SYMBOL_STATS,
@@ -601,4 +651,7 @@ REFERENCE_SQL = {
     "filter_fresh_news": FILTER_FRESH_NEWS,
     "prepare_text": PREPARE_TEXT,
     "tag_symbols": TAG_SYMBOLS,
+    "decode_ticks": DECODE_TICKS,
+    "export_price_snapshot": EXPORT_PRICE_SNAPSHOT,
+    "latest_bars": LATEST_BARS,
 }
