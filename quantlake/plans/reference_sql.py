@@ -602,6 +602,24 @@ SELECT ticker AS symbol, ts AS "timestamp", close AS price,
 FROM p
 """
 
+NEWS_FEED_VIEW = "WITH hist AS (" + SENTIMENT_HISTORY + """),
+latest AS (SELECT max(ts) AS t FROM hist),
+recent AS (SELECT * FROM hist WHERE ts >= (SELECT t FROM latest) - INTERVAL 48 HOUR),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY title ORDER BY symbol, rank) AS k FROM recent),
+top AS (SELECT * FROM firsts WHERE k = 1 ORDER BY ts DESC, symbol, rank LIMIT 100)
+SELECT (row_number() OVER (ORDER BY ts DESC, symbol, rank))::INTEGER AS rank, symbol, sentiment_id, ts, title,
+       daily_mean
+FROM top
+"""
+
+MARKET_OVERVIEW = "WITH lbq AS (" + LATEST_BARS + "), cs AS (" + CURRENT_SENTIMENT + """)
+SELECT l.ticker, l.ts, l.close, regexp_replace(l.ticker, '^(.*?)USDT', '\\1') AS news_symbol,
+       coalesce(cs.sentiment_score, 0.0) AS sentiment_score,
+       CASE WHEN coalesce(cs.sentiment_score, 0.0) > 0.5 THEN 'Bullish'
+            WHEN coalesce(cs.sentiment_score, 0.0) < -0.5 THEN 'Bearish' ELSE 'Neutral' END AS sentiment_label
+FROM lbq l LEFT JOIN cs ON cs.symbol = regexp_replace(l.ticker, '^(.*?)USDT', '\\1')
+"""
+
 REFERENCE_SQL = {
     "load_daily_bars": LOAD_DAILY_BARS,
     "symbol_stats": SYMBOL_STATS,
@@ -654,4 +672,6 @@ REFERENCE_SQL = {
     "decode_ticks": DECODE_TICKS,
     "export_price_snapshot": EXPORT_PRICE_SNAPSHOT,
     "latest_bars": LATEST_BARS,
+    "news_feed_view": NEWS_FEED_VIEW,
+    "market_overview": MARKET_OVERVIEW,
 }
