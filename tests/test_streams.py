@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 import time
+from datetime import timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -116,3 +117,21 @@ def test_tick_bars_and_live_prices_equal_batch(spark, small_dir):
     last = (decode_ticks(raw).groupBy("ticker")
             .agg(F.max_by("close", F.struct("arrival_ts", "tick_id")).alias("close")))
     assert rows(cache.select("ticker", "close"), ["ticker"]) == rows(last, ["ticker"])
+
+
+def test_article_rates_match_counting(spark, small_dir):
+    raw = read_table(spark, small_dir, "news_messages")
+    fresh = news_sources.filter_fresh(news_sources.normalize_news_messages(raw, keep_raw_time=True)).drop("_raw_ts")
+    kept = news_streams.dedup_news_batch(fresh)
+    src = chunked(spark, kept, "arrival_ts", 2)
+    stream = spark.readStream.schema(news_streams.NEWS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    got = {(r["window_start"], r["symbol"]): (r["n"], r["rate"])
+           for r in news_streams.article_rates_stream(spark, stream, tempfile.mkdtemp(prefix="rates-")).collect()}
+    want = {}
+    for r in kept.select("arrival_ts", "symbol").collect():
+        minute = r["arrival_ts"].replace(second=0, microsecond=0)
+        for k in range(5):
+            key = (minute - timedelta(minutes=k), r["symbol"])
+            want[key] = want.get(key, 0) + 1
+    assert {k: v[0] for k, v in got.items()} == want
+    assert all(abs(rate - n / 300.0) < 1e-12 for n, rate in got.values())
