@@ -43,7 +43,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantlake.operators import series as S
-from quantlake.sources.bars import OHLCV
 
 
 @dataclass(frozen=True)

@@ -11,16 +11,22 @@ of long plans.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.operators import backtest, cleaning, forecast, indicators, market, portfolio, prep, sentiment
+from quantlake.operators import series as S
+from quantlake.operators.models import (fit_gbt, fit_sequence_model, forecast_arima, forecast_recursive,
+                                        forecast_sequence, predict, score_sentiment)
 from quantlake.plans import features
 from quantlake.session import use_utc, work_path
 from quantlake.sources import bars as bar_sources
 from quantlake.sources import news as news_sources
 from quantlake.sources.bars import OHLCV
-from quantlake.sources.sinks import write_dated, write_splits, write_table
+from quantlake.sources.sinks import record_runs, write_dated, write_splits, write_table
 from quantlake.sources.tables import read_table
 
 
@@ -345,7 +351,6 @@ def run_backtests_job(spark, data_dir):
 
 
 def forecast_metrics_job(spark, data_dir):
-    from quantlake.operators import series as S
     daily = _daily(spark, data_dir).select("ticker", "ts", "close")
     x = S.layout(daily, ["ticker"], ["ts"], halo=1)
     x = S.owned(x.withColumn("predicted", F.lag("close").over(S.ordered(["ticker"]))))
@@ -372,7 +377,6 @@ def evaluate_baselines_job(spark, data_dir):
 
 
 def record_runs_job(spark, data_dir):
-    from quantlake.sources.sinks import record_runs
     path = work_path(spark, "runs")
     record_runs(evaluate_baselines_job(spark, data_dir), path)
     return spark.read.parquet(path)
@@ -446,14 +450,12 @@ def running_daily_sentiment_job(spark, data_dir):
 # ---- models --------------------------------------------------------------------------
 
 def score_sentiment_job(spark, data_dir):
-    from quantlake.operators.models import score_sentiment
     texts = news_sources.prepare_text(normalize_news_messages_job(spark, data_dir))
     return score_sentiment(texts, "batch_text").select("id", "symbol", "batch_text", "sentiment_score",
                                                         "sentiment_label", "confidence")
 
 
 def batch_sentiment_scoring_job(spark, data_dir):
-    from quantlake.operators.models import score_sentiment
     batch = news_sources.news_batch(_t(spark, data_dir, "api_articles"), _t(spark, data_dir, "feed_entries"))
     texts = news_sources.prepare_text(batch).withColumnRenamed("batch_text", "text")
     scored = score_sentiment(texts, "text").select("id", "origin", "title", "text", "source", "ts",
@@ -476,7 +478,6 @@ def _gbt_inputs(spark, data_dir):
 
 
 def _fit_gbt(spark, data_dir):
-    from quantlake.operators.models import fit_gbt
     data, cols, labelled = _gbt_inputs(spark, data_dir)
     labelled = _persist(spark, labelled, "gbt_rows")
     model = fit_gbt(labelled.filter(F.col("split") == "train"), cols, **GBT_PARAMS)
@@ -484,8 +485,6 @@ def _fit_gbt(spark, data_dir):
 
 
 def train_gbt_forecaster_job(spark, data_dir):
-    from quantlake.operators.models import predict
-    from quantlake.sources.sinks import record_runs
     data, cols, labelled, model = _fit_gbt(spark, data_dir)
     root = work_path(spark, "gbt")
     model.write().overwrite().save(f"{root}/model")
@@ -506,7 +505,6 @@ def compare_to_baselines_job(spark, data_dir):
 
 
 def forecast_recursive_job(spark, data_dir, horizon: int = 7):
-    from quantlake.operators.models import forecast_recursive
     data, cols, _, model = _fit_gbt(spark, data_dir)
     latest = data.groupBy("ticker").agg(F.max_by(F.struct(*cols), "ts").alias("r")).select("ticker", "r.*")
     return forecast_recursive(model, latest, cols, horizon).select(
@@ -514,14 +512,12 @@ def forecast_recursive_job(spark, data_dir, horizon: int = 7):
 
 
 def forecast_arima_job(spark, data_dir):
-    from quantlake.operators.models import forecast_arima
     daily = daily_series_of(spark, data_dir)
     split = prep.time_split(daily.select("ticker", "ts", "close")).select("ticker", "ts", "split", "close")
     return forecast_arima(split)
 
 
 def forecast_sequence_job(spark, data_dir, seq_len: int = 21, horizon: int = 7):
-    from quantlake.operators.models import fit_sequence_model, forecast_sequence
     feats = build_features_job(spark, data_dir)
     split = prep.time_split(feats.select("ticker", "ts")).select("ticker", "ts", "split")
     vectors = forecast.assemble_features(feats, indicators.FULL.columns()).join(split, ["ticker", "ts"])
@@ -535,10 +531,6 @@ def forecast_sequence_job(spark, data_dir, seq_len: int = 21, horizon: int = 7):
 def read_news_files_job(spark, data_dir):
     """Writes the normalised news messages as CSV, TSV, JSON-array and
     enveloped JSON files (one array per partition) and reads them back."""
-    import json
-
-    import pandas as pd
-
     news = normalize_news_messages_job(spark, data_dir).withColumn("ts", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ssXXX")).drop(
         "arrival_ts").withColumnRenamed("ts", "timestamp")
     root = work_path(spark, "news_files")

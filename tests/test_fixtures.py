@@ -161,3 +161,11 @@ def test_daily_bars_prefer_providers_and_drop_repeats(spark):
     got = {r["ticker"]: r for r in load_daily_bars(df).collect()}
     assert got["T"]["source"] == "YAHOO" and got["T"]["close"] == 2.0
     assert got["U"]["source"] == "ALPHA" and got["U"]["close"] == 3.0
+
+
+def test_whole_word_tagging_option(spark):
+    from quantlake.functions.text import RSS_KEYWORDS, tag_symbol
+    df = spark.createDataFrame([("Whether Apple can grow",), ("ETH rallies",)], "t string")
+    got = df.select(tag_symbol("t", RSS_KEYWORDS).alias("sub"),
+                    tag_symbol("t", RSS_KEYWORDS, whole_words=True).alias("word")).collect()
+    assert [(r["sub"], r["word"]) for r in got] == [("ETH", "AAPL"), ("ETH", "ETH")]
