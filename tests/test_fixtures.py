@@ -169,3 +169,17 @@ def test_whole_word_tagging_option(spark):
     got = df.select(tag_symbol("t", RSS_KEYWORDS).alias("sub"),
                     tag_symbol("t", RSS_KEYWORDS, whole_words=True).alias("word")).collect()
     assert [(r["sub"], r["word"]) for r in got] == [("ETH", "AAPL"), ("ETH", "ETH")]
+
+
+def test_merge_bars_first_or_last(spark):
+    from quantlake.operators import market
+    cols = "ticker string, ts timestamp, source string, asset_class string, open double, high double, low double, " \
+           "close double, volume double, msg_id long, arrival_ts timestamp"
+    stored = spark.createDataFrame([("A", T0, "YAHOO", "STOCK", 1.0, 1.0, 1.0, 1.0, 1.0, 1, T0)], cols)
+    later = T0 + timedelta(hours=1)
+    incoming = spark.createDataFrame([("A", T0, "YAHOO", "STOCK", 2.0, 2.0, 2.0, 2.0, 2.0, 2, later),
+                                      ("B", T0, "POLYGON", "STOCK", 2.0, 2.0, 2.0, 2.0, 2.0, 3, later),
+                                      ("C", T0, "KRAKEN", "STOCK", 3.0, 3.0, 3.0, 3.0, 3.0, 4, later)], cols)
+    first = {r["ticker"]: r["close"] for r in market.merge_bars(stored, incoming, "first").collect()}
+    last = {r["ticker"]: r["close"] for r in market.merge_bars(stored, incoming, "last").collect()}
+    assert first == {"A": 1.0, "C": 3.0} and last == {"A": 2.0, "C": 3.0}
