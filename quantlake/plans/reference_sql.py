@@ -620,6 +620,32 @@ SELECT l.ticker, l.ts, l.close, regexp_replace(l.ticker, '^(.*?)USDT', '\\1') AS
 FROM lbq l LEFT JOIN cs ON cs.symbol = regexp_replace(l.ticker, '^(.*?)USDT', '\\1')
 """
 
+PREPROCESS = WITH_BARS + """
+, sparse AS (
+  SELECT ticker, ts, open, high, low, close, volume FROM bars
+  WHERE (ts IS NOT NULL)::INT + (open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT
+        + (close IS NOT NULL)::INT + (volume IS NOT NULL)::INT >= 4),
+filled AS (SELECT ticker, ts, """ + ", ".join(_fill(c) for c in _COLS) + """ FROM sparse),
+fences AS (SELECT ticker, """ + ", ".join(
+    f"quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.75) AS q3_{c}" for c in _COLS) + """
+           FROM filled GROUP BY ticker),
+clipped AS (SELECT ticker, ts, """ + _clip_select("(q1_{c} - 1.5 * (q3_{c} - q1_{c}))",
+                                                 "(q3_{c} + 1.5 * (q3_{c} - q1_{c}))") + """
+            FROM filled JOIN fences USING (ticker)),
+pos AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts) - 1 AS i,
+               count(*) OVER (PARTITION BY ticker) AS n FROM clipped),
+split AS (SELECT *, CASE WHEN i < floor(n * 0.7::DOUBLE) THEN 'train'
+                         WHEN i < floor(n * (0.7::DOUBLE + 0.15::DOUBLE)) THEN 'val' ELSE 'test' END AS split
+          FROM pos),
+scale AS (SELECT ticker, """ + ", ".join(
+    f"min({c}) FILTER (WHERE split = 'train') AS c_{c}, "
+    f"CASE WHEN max({c}) FILTER (WHERE split = 'train') - min({c}) FILTER (WHERE split = 'train') = 0 THEN 1.0 "
+    f"ELSE max({c}) FILTER (WHERE split = 'train') - min({c}) FILTER (WHERE split = 'train') END AS s_{c}"
+    for c in _COLS) + """ FROM split GROUP BY ticker)
+SELECT ticker, ts, split, """ + ", ".join(f"({c} - c_{c}) / s_{c} AS {c}" for c in _COLS) + """
+FROM split JOIN scale USING (ticker)
+"""
+
 REFERENCE_SQL = {
     "load_daily_bars": LOAD_DAILY_BARS,
     "symbol_stats": SYMBOL_STATS,
@@ -674,4 +700,5 @@ REFERENCE_SQL = {
     "latest_bars": LATEST_BARS,
     "news_feed_view": NEWS_FEED_VIEW,
     "market_overview": MARKET_OVERVIEW,
+    "preprocess": PREPROCESS,
 }
