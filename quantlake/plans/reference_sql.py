@@ -646,6 +646,53 @@ SELECT ticker, ts, split, """ + ", ".join(f"({c} - c_{c}) / s_{c} AS {c}" for c
 FROM split JOIN scale USING (ticker)
 """
 
+# The exponential recurrences, stated row by row with a recursive query.
+_SPANS = (7, 14, 21, 50, 200)
+_A = {n: 2.0 / (n + 1) for n in (*_SPANS, 12, 26, 9)}
+_W14 = 1 - 1 / 14
+
+def _recurrences() -> str:
+    spans = (*_SPANS, 12, 26)
+    seed = ", ".join(f"close AS e{n}" for n in spans)
+    step = ", ".join(f"{_A[n]!r} * b.close + (1 - {_A[n]!r}) * r.e{n}" for n in spans)
+    fast = f"({_A[12]!r} * b.close + (1 - {_A[12]!r}) * r.e12)"
+    slow = f"({_A[26]!r} * b.close + (1 - {_A[26]!r}) * r.e26)"
+    signal = f"{_A[9]!r} * ({fast} - {slow}) + (1 - {_A[9]!r}) * r.sig"
+    return WITH_BARS.replace("WITH ", "WITH RECURSIVE ", 1) + f"""
+, base AS (SELECT ticker, ts, close, row_number() OVER (PARTITION BY ticker ORDER BY ts) - 1 AS i FROM daily),
+rec AS (
+  SELECT ticker, ts, i, close, {seed}, 0.0::DOUBLE AS sig, 0.0::DOUBLE AS g, 0.0::DOUBLE AS l
+  FROM base WHERE i = 0
+  UNION ALL
+  SELECT b.ticker, b.ts, b.i, b.close, {step}, {signal},
+         {_W14!r} * r.g + greatest(b.close - r.close, 0), {_W14!r} * r.l + greatest(r.close - b.close, 0)
+  FROM rec r JOIN base b ON b.ticker = r.ticker AND b.i = r.i + 1)
+"""
+
+
+RECURRENCES = _recurrences()
+
+EMA = RECURRENCES + "SELECT ticker, ts, " + ", ".join(f"e{n} AS ema_{n}" for n in _SPANS) + " FROM rec"
+
+RSI = RECURRENCES + """SELECT ticker, ts, CASE WHEN i < 13 OR l = 0 THEN 50.0 ELSE 100 - 100 / (1 + g / l) END AS rsi
+FROM rec"""
+
+MACD = RECURRENCES + """SELECT ticker, ts, e12 - e26 AS macd, sig AS macd_signal, (e12 - e26) - sig AS macd_hist FROM rec"""
+
+_PARTS = {"sma": SMA, "ema": EMA, "rsi": RSI, "macd": MACD, "bb": BOLLINGER, "st": STOCHASTIC, "atr": ATR,
+          "obv": OBV, "vw": VWAP, "adx": ADX}
+
+TECHNICAL_INDICATORS = "WITH " + ", ".join(f"{k} AS ({v})" for k, v in _PARTS.items()) + ", d AS (" + WITH_BARS + \
+    """SELECT * FROM daily)
+SELECT d.ticker, d.ts, d.open, d.high, d.low, d.close, d.volume,
+       sma.sma_7, sma.sma_14, sma.sma_21, sma.sma_50, sma.sma_200,
+       ema.ema_7, ema.ema_14, ema.ema_21, ema.ema_50, ema.ema_200, rsi.rsi,
+       macd.macd, macd.macd_signal, macd.macd_hist, bb.bb_mid, bb.bb_upper, bb.bb_lower, bb.bb_width,
+       st.stoch_k, st.stoch_d, atr.atr, obv.obv, vw.vwap, adx.plus_di, adx.minus_di, adx.adx
+FROM d """ + " ".join(f"JOIN {k} USING (ticker, ts)" for k in _PARTS) + "\n"
+
+BUILD_FEATURES = "WITH t AS (" + TECHNICAL_INDICATORS + ") SELECT * FROM t WHERE COLUMNS(*) IS NOT NULL"
+
 REFERENCE_SQL = {
     "load_daily_bars": LOAD_DAILY_BARS,
     "symbol_stats": SYMBOL_STATS,
@@ -701,4 +748,9 @@ REFERENCE_SQL = {
     "news_feed_view": NEWS_FEED_VIEW,
     "market_overview": MARKET_OVERVIEW,
     "preprocess": PREPROCESS,
+    "ema": EMA,
+    "rsi": RSI,
+    "macd": MACD,
+    "technical_indicators": TECHNICAL_INDICATORS,
+    "build_features": BUILD_FEATURES,
 }
