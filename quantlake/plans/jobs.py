@@ -128,7 +128,7 @@ def approx_profile_columns_job(spark, data_dir):
 # ---- indicators ------------------------------------------------------------------
 
 def technical_indicators_job(spark, data_dir):
-    return indicators.indicators(_daily(spark, data_dir), "full")
+    return indicators.indicators(_daily(spark, data_dir).drop("source"), "full")
 
 
 def sma_job(spark, data_dir):
@@ -180,7 +180,7 @@ def simple_returns_job(spark, data_dir):
 
 
 def build_features_job(spark, data_dir):
-    return _persist(spark, features.build_features(_daily(spark, data_dir)), "features")
+    return _persist(spark, features.build_features(_daily(spark, data_dir).drop("source")), "features")
 
 
 # ---- preparation -------------------------------------------------------------------
