@@ -208,3 +208,25 @@ def nearest_non_null(df: DataFrame, keys: Sequence[str], value: str, out: str, f
 def series_sizes(df: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Rows per series, as ``_n``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def number_rows(df: DataFrame, order: Sequence[str], out: str = "rank") -> DataFrame:
+    """``df`` with ``out``, the 1-based position of each row in ``order``,
+    computed without a one-partition window.
+
+    A range-partitioned sort leaves every partition holding one contiguous,
+    sorted slice of the data.  Each row records its partition and its place in
+    it; the slices are counted, and a running sum over the counts (one row per
+    partition, so bounded by the partition count, never by the data) gives
+    every slice its first position, broadcast back to the rows.  Both branches
+    read the same sort exchange.  ``order`` should make rows unique (or tie only
+    rows that are equal in every column) so a recomputed task numbers alike.
+    """
+    part, local, size, start = "_part", "_local", "_size", "_start"
+    pid = F.spark_partition_id().cast("long")
+    placed = df.orderBy(*order).select(
+        "*", pid.alias(part), (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias(local))
+    starts = placed.groupBy(part).agg(F.count(F.lit(1)).alias(size)).select(
+        part, (F.sum(size).over(Window.orderBy(part)) - F.col(size)).alias(start))
+    return placed.join(F.broadcast(starts), part).select(
+        (F.col(start) + F.col(local) + 1).cast("long").alias(out), *df.columns)

@@ -121,3 +121,31 @@ def test_portfolio_risk_matches_pandas(spark, small_dir):
         assert got[pid]["n_returns"] == len(pr)
         assert got[pid]["annual_volatility"] == pytest.approx(pr.std(ddof=1) * np.sqrt(252), rel=1e-9)
         assert got[pid]["var_95"] == pytest.approx(np.percentile(pr, 5), rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("aqe", ["true", "false"])
+def test_number_rows_matches_a_single_window(spark, aqe):
+    from pyspark.sql import Window
+
+    from quantlake.operators.series import number_rows
+
+    # Keys with NULLs, ties on the first column and fully equal rows.
+    rows = [(None if i % 17 == 0 else f"t{(i * 7919) % 53:02d}", (i * 31) % 11, "x" if i % 5 else None)
+            for i in range(600)] + [("t00", 0, "x")] * 5
+    spark.conf.set("spark.sql.adaptive.enabled", aqe)
+    try:
+        df = spark.createDataFrame(rows, "ticker string, k int, v string").repartition(9)
+        order = ["ticker", "k", "v"]
+        got = [tuple(r) for r in number_rows(df, order).orderBy("rank").collect()]
+        want = [tuple(r) for r in df.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *order)
+                .orderBy("rank").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == want and [r[0] for r in got] == list(range(1, len(rows) + 1))
+
+
+def test_number_rows_of_an_empty_frame(spark):
+    from quantlake.operators.series import number_rows
+
+    df = spark.createDataFrame([], "ticker string")
+    assert number_rows(df, ["ticker"]).count() == 0
