@@ -76,8 +76,8 @@ def profile_columns(df: DataFrame, cols: Sequence[str] = OHLCV, keys=("ticker",)
     v = F.col("value")
     agg = long.groupBy(*keys, "column").agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-        F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"), F.max(v).alias("max"),
-        F.skewness(v).alias("_g1"), F.count_if(v.isNull()).alias("null_count"))
+        F.max(v).alias("max"), F.skewness(v).alias("_g1"), F.count_if(v.isNull()).alias("null_count"))
+    agg = agg.join(S.exact_quantiles(long, [*keys, "column"], "value", QUARTILES), [*keys, "column"], "left")
     n = F.col("n").cast("double")
     skew = (F.when(F.col("n") < 3, F.lit(None).cast("double"))
             .when(F.col("min") == F.col("max"), F.lit(0.0))
@@ -149,8 +149,10 @@ def _clamp(c: str, lo: str, hi: str) -> F.Column:
 
 def iqr_bounds(df: DataFrame, cols: Sequence[str] = OHLCV, k: float = 1.5, keys=("ticker",)) -> DataFrame:
     """Fences q1 - k*IQR and q3 + k*IQR per series and column, one row per series."""
-    aggs = [F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(f"_q_{c}") for c in cols]
-    q = df.groupBy(*keys).agg(*aggs)
+    keys = list(keys)
+    quartiles = S.exact_quantiles(_long(df, keys, cols), [*keys, "column"], "value", [0.25, 0.75])
+    q = quartiles.groupBy(*keys).agg(*[
+        F.max_by("_q", F.when(F.col("column") == c, F.lit(1))).alias(f"_q_{c}") for c in cols])
     out = []
     for c in cols:
         q1, q3 = F.col(f"_q_{c}")[0], F.col(f"_q_{c}")[1]
@@ -230,13 +232,14 @@ def fit_scaler(split_df: DataFrame, cols: Sequence[str] = OHLCV, kind: str = "mi
     long = _long(rows, keys, cols)
     v = F.col("value")
     if kind == "minmax":
-        center, scale = F.min(v), F.max(v) - F.min(v)
+        fitted = long.groupBy(*keys, "column").agg(F.min(v).alias("center"), (F.max(v) - F.min(v)).alias("scale"))
     elif kind == "standard":
-        center, scale = F.avg(v), F.stddev_pop(v)
+        fitted = long.groupBy(*keys, "column").agg(F.avg(v).alias("center"), F.stddev_pop(v).alias("scale"))
     else:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        center, scale = q[1], q[2] - q[0]
-    fitted = long.groupBy(*keys, "column").agg(center.alias("center"), scale.alias("scale"))
+        q, groups = F.col("_q"), [*keys, "column"]
+        quartiles = S.exact_quantiles(long, groups, "value", [0.25, 0.5, 0.75])
+        fitted = (long.select(*groups).distinct().join(quartiles, groups, "left")
+                  .select(*groups, q[1].alias("center"), (q[2] - q[0]).alias("scale")))
     return fitted.select(*keys, "column", F.lit(kind).alias("kind"), "center",
                          F.when(F.col("scale") == 0, F.lit(1.0)).otherwise(F.col("scale")).alias("scale"))
 

@@ -34,6 +34,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantlake.session import cut_lineage
+
 BLOCK_ROWS = 1 << 16
 POS, BLOCK, OWN, N_SERIES, LAST_BLOCK = "_pos", "_block", "_own", "_n_series", "_last_block"
 LAYOUT_COLUMNS = (POS, BLOCK, OWN, N_SERIES, LAST_BLOCK)
@@ -218,9 +220,12 @@ def number_rows(df: DataFrame, order: Sequence[str], out: str = "rank") -> DataF
     sorted slice of the data.  Each row records its partition and its place in
     it; the slices are counted, and a running sum over the counts (one row per
     partition, so bounded by the partition count, never by the data) gives
-    every slice its first position, broadcast back to the rows.  Both branches
-    read the same sort exchange.  ``order`` should make rows unique (or tie only
-    rows that are equal in every column) so a recomputed task numbers alike.
+    every slice its first position, broadcast back to the rows.
+
+    Both branches must see the same slices, so ``df`` must be deterministic: a
+    table scan or a checkpoint, whose range sample and sorted partitions are
+    the same on every evaluation.  ``order`` should make rows unique (or tie
+    only rows that are equal in every column) so a recomputed task numbers alike.
     """
     part, local, size, start = "_part", "_local", "_size", "_start"
     pid = F.spark_partition_id().cast("long")
@@ -230,3 +235,37 @@ def number_rows(df: DataFrame, order: Sequence[str], out: str = "rank") -> DataF
         part, (F.sum(size).over(Window.orderBy(part)) - F.col(size)).alias(start))
     return placed.join(F.broadcast(starts), part).select(
         (F.col(start) + F.col(local) + 1).cast("long").alias(out), *df.columns)
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
+                    out: str = "_q") -> DataFrame:
+    """Interpolated quantiles ``qs`` of the non-NULL ``value`` per group of
+    ``keys``, as one array column ``out`` (the same numbers as Spark's exact
+    ``percentile``), without holding a group's values in one task.
+
+    The values are numbered in (keys, value) order across partitions, so a hot
+    group spreads over as many tasks as its size needs.  A combinable
+    aggregate gives each group its first number and count; quantile ``q`` needs
+    only the values at positions floor and ceil of ``q * (n - 1)``, and those
+    few rows are found by an equi-join on the unique global number (no skew).
+    The values are checkpointed first, so every branch numbers the same rows.
+    Groups without a value are absent.
+    """
+    keys = list(keys)
+    g = "_g"
+    values = cut_lineage(df.filter(F.col(value).isNotNull()).select(*keys, value))
+    ranked = number_rows(values, [*keys, value], g)
+    stats = ranked.groupBy(*keys).agg(F.min(g).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    last = F.col("_n") - 1
+    wanted = F.array_distinct(F.array(*[F.col("_first") + f(F.lit(float(q)) * last).cast("long")
+                                        for q in qs for f in (F.floor, F.ceil)]))
+    needed = stats.select(*keys, "_first", "_n", F.explode(wanted).alias(g))
+    picked = needed.join(ranked.select(g, value), g).groupBy(*keys, "_first", "_n").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(g) - F.col("_first"), F.col(value)))).alias("_at"))
+    at = F.col("_at")
+    values = []
+    for q in qs:
+        pos = F.lit(float(q)) * last
+        lo, hi = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
+        values.append(F.when(lo == hi, at[lo]).otherwise((hi - pos) * at[lo] + (pos - lo) * at[hi]))
+    return picked.select(*keys, F.array(*values).alias(out))

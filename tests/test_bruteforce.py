@@ -149,3 +149,19 @@ def test_number_rows_of_an_empty_frame(spark):
 
     df = spark.createDataFrame([], "ticker string")
     assert number_rows(df, ["ticker"]).count() == 0
+
+
+def test_exact_quantiles_match_percentile(spark):
+    from quantlake.operators.series import exact_quantiles
+
+    # One hot group, repeated values, NULLs, a one-value group and an all-NULL group.
+    rows = [("hot", float((i * 37) % 101) if i % 13 else None) for i in range(3000)]
+    rows += [("tie", 2.0)] * 7 + [("tie", 1.0)] * 3 + [("one", -4.5), ("none", None), ("none", None)]
+    df = spark.createDataFrame(rows, "ticker string, value double").repartition(7)
+    qs = [0.05, 0.25, 0.5, 0.75, 1.0 / 3]
+    got = {r["ticker"]: r["_q"] for r in exact_quantiles(df, ["ticker"], "value", qs).collect()}
+    want = {r["ticker"]: r["q"] for r in df.groupBy("ticker").agg(
+        F.percentile("value", F.array(*[F.lit(q) for q in qs])).alias("q")).collect() if r["q"] is not None}
+    assert got.keys() == want.keys() == {"hot", "tie", "one"}
+    for k in want:
+        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got[k], want[k])), k
