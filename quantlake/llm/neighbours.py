@@ -6,6 +6,8 @@ is filed under its leaf in every tree.  A query walks all trees through one
 shared priority queue: it always follows the branch, of whichever tree, whose
 split planes lie closest, until it has visited enough leaves.  Every vector in
 these leaves is compared exactly, in double precision, and the best are kept.
+The first leaf of each tree on average already gives good ones; the other leaves
+then only report vectors that are no worse.
 
 How many leaves are enough depends on the data: tight clusters need few, vectors
 without structure need many.  So the true neighbours of a few queries are found
@@ -174,36 +176,52 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, trees: in
             if batch.num_rows:
                 found = [list(islice(nearest_leaves(forest.value, q), probes)) for q in _matrix(batch.column("v"))]
                 row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+                visit = np.concatenate([np.arange(len(f)) for f in found])
                 places = np.array([x for f in found for x in f], np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(places[:, 0].astype(np.int32)), pa.array(places[:, 1]),
-                     batch.column("vec_id").take(row), batch.column("v").take(row)], ["tree", "leaf", "query_id", "q"])
+                     pa.array(visit), batch.column("vec_id").take(row), batch.column("v").take(row)],
+                    ["tree", "leaf", "visit", "query_id", "q"])
 
     filed = distinct.mapInArrow(file, "tree int, leaf long, v array<double>, ids array<long>")
     asked = (sound.where("is_query").select("vec_id", "v")
-             .mapInArrow(probe, "tree int, leaf long, query_id long, q array<double>"))
+             .mapInArrow(probe, "tree int, leaf long, visit long, query_id long, q array<double>"))
 
     def compare(asking: pd.DataFrame, filed_here: pd.DataFrame) -> pd.DataFrame:
-        """The best k of one leaf for each query that visits it."""
+        """The best k of one leaf, if at least as good as ``bound``, for each query that visits it."""
         if not len(asking) or not len(filed_here):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         points, queries = np.stack(filed_here["v"].to_numpy()), np.stack(asking["q"].to_numpy())
         ids, query_ids, out = filed_here["ids"].to_numpy(), asking["query_id"].to_numpy(), []
+        bound = asking["bound"].fillna(-np.inf).to_numpy() - 1e-9
         for a in range(0, len(queries), 256):
             scores = queries[a:a + 256] @ points.T
-            query, point = np.nonzero(top(scores, k + 1))
+            query, point = np.nonzero(top(scores, k + 1) & (scores >= bound[a:a + 256, None]))
+            if not len(query):
+                continue
             copies = np.array([len(x) for x in ids[point]])
             out.append((np.repeat(query_ids[a + query], copies), np.concatenate(ids[point]),
                         np.repeat((queries[a + query] * points[point]).sum(axis=1), copies)))
+        if not out:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         query, found, score = map(np.concatenate, zip(*out, strict=True))
         return pd.DataFrame({"query_id": query, "vec_id": found, "score": score})[query != found]
 
-    met = asked.groupBy("tree", "leaf").cogroup(filed.groupBy("tree", "leaf")).applyInPandas(
-        compare, "query_id long, vec_id long, score double")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def best(found: DataFrame) -> DataFrame:
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    def visit(asking: DataFrame) -> DataFrame:
+        return asking.groupBy("tree", "leaf").cogroup(filed.groupBy("tree", "leaf")).applyInPandas(
+            compare, "query_id long, vec_id long, score double")
+
+    first = cut_lineage(best(visit(asked.where(F.col("visit") < trees).withColumn("bound", F.lit(None).cast("double")))))
+    bounds = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+    rest = visit(asked.where(F.col("visit") >= trees).join(bounds, "query_id", "left"))
+    return best(first.drop("rank").union(rest))
 
 
 def neighbours_job(spark: SparkSession, sf_dir: str) -> DataFrame:
