@@ -38,6 +38,8 @@ from quantlake.session import work_path
 
 WINDOW = 50
 PAIR_ROUNDS = 7
+# Symbols are counted by this many bits of their names; equal bits by chance only add candidates.
+_NAME_BITS = np.uint64(48)
 _PAIR, _OWNER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xA24BAED4963EE407)
 
 
@@ -88,11 +90,13 @@ def name_pairs(s: Symbols, turn: int) -> Symbols:
 
 
 def compress(keys: np.ndarray, owner: np.ndarray, window: int = WINDOW, rounds: int = PAIR_ROUNDS) -> Symbols:
-    """The symbols of the last round that fit into a window with their reach."""
+    """The symbols of the last round that fit into a window with their reach,
+    their names shortened for counting."""
     symbols = name_runs(keys, owner)
     for turn in range(rounds):
         symbols = name_pairs(symbols, turn)
     fit = symbols.hi - symbols.lo <= window
+    symbols = symbols._replace(name=symbols.name >> (np.uint64(64) - _NAME_BITS))
     return Symbols(*[x[fit] for x in symbols])
 
 
@@ -170,11 +174,12 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
             text = owner[starts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)),
-                 *[pa.array(run_keys(keys, window, seed)[starts].view(np.int64)) for seed in (1, 2)],
+                 pa.array(run_keys(keys, window, 1)[starts].view(np.int64)),
+                 pa.array((run_keys(keys, window, 2)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                  pa.array(starts - w.first[text], pa.int32())], ["doc_id", "window1", "window2", "start"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {id_type}, window1 long, window2 long, start int")
+    return docs.mapInArrow(run, f"doc_id {id_type}, window1 long, window2 int, start int")
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
