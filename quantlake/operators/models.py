@@ -94,7 +94,7 @@ def score_sentiment(df: DataFrame, text_col: str, model=None) -> DataFrame:
 def fit_gbt(train: DataFrame, feature_cols: Sequence[str], label: str = "label", max_depth: int = 6,
             rounds: int = 100, rate: float = 0.1, seed: int = 42) -> PipelineModel:
     """Squared-error boosted trees over the pooled rows of every series."""
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="_features", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="_features", handleInvalid="error")
     gbt = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction", maxDepth=max_depth,
                        maxIter=rounds, stepSize=rate, seed=seed, lossType="squared")
     return Pipeline(stages=[assembler, gbt]).fit(train)

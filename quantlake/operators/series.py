@@ -222,15 +222,14 @@ def number_rows(df: DataFrame, order: Sequence[str], out: str = "rank") -> DataF
     partition, so bounded by the partition count, never by the data) gives
     every slice its first position, broadcast back to the rows.
 
-    Both branches must see the same slices, so ``df`` must be deterministic: a
-    table scan or a checkpoint, whose range sample and sorted partitions are
-    the same on every evaluation.  ``order`` should make rows unique (or tie
-    only rows that are equal in every column) so a recomputed task numbers alike.
+    The rows are stored with their partition and place before they are counted:
+    sorted again, they could be cut into other slices, and rows would then be
+    lost or share a number.
     """
     part, local, size, start = "_part", "_local", "_size", "_start"
     pid = F.spark_partition_id().cast("long")
-    placed = df.orderBy(*order).select(
-        "*", pid.alias(part), (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias(local))
+    placed = cut_lineage(df.orderBy(*order).select(
+        "*", pid.alias(part), (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias(local)))
     starts = placed.groupBy(part).agg(F.count(F.lit(1)).alias(size)).select(
         part, (F.sum(size).over(Window.orderBy(part)) - F.col(size)).alias(start))
     return placed.join(F.broadcast(starts), part).select(
@@ -248,12 +247,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     aggregate gives each group its first number and count; quantile ``q`` needs
     only the values at positions floor and ceil of ``q * (n - 1)``, and those
     few rows are found by an equi-join on the unique global number (no skew).
-    The values are checkpointed first, so every branch numbers the same rows.
     Groups without a value are absent.
     """
     keys = list(keys)
     g = "_g"
-    values = cut_lineage(df.filter(F.col(value).isNotNull()).select(*keys, value))
+    values = df.filter(F.col(value).isNotNull()).select(*keys, value)
     ranked = number_rows(values, [*keys, value], g)
     stats = ranked.groupBy(*keys).agg(F.min(g).alias("_first"), F.count(F.lit(1)).alias("_n"))
     last = F.col("_n") - 1

@@ -27,7 +27,7 @@ from quantlake.sources import bars as bar_sources
 from quantlake.sources import news as news_sources
 from quantlake.sources.bars import OHLCV
 from quantlake.sources.sinks import record_runs, write_dated, write_splits, write_table
-from quantlake.sources.tables import read_table
+from quantlake.sources.tables import read_present, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +52,7 @@ def _persist(spark: SparkSession, df: DataFrame, name: str, **kw) -> DataFrame:
 # ---- bars: sources, cleaning, store ------------------------------------------------
 
 def load_daily_bars_job(spark, data_dir):
-    return bar_sources.load_daily_bars(_t(spark, data_dir, "ohlcv_daily"))
+    return bar_sources.load_daily_bars(read_present(spark, data_dir, "ohlcv_daily"))
 
 
 def quotes_to_bars_job(spark, data_dir):
@@ -233,8 +233,9 @@ def _split_bars(spark, data_dir) -> DataFrame:
 
 
 def fit_scaler_job(spark, data_dir):
-    params = prep.fit_scaler(_split_bars(spark, data_dir), kind="minmax", fit_on="train")
-    return _persist(spark, params, "scaler")
+    bars = _split_bars(spark, data_dir)
+    minmax, standard, robust = (prep.fit_scaler(bars, kind=kind, fit_on="train") for kind in prep.SCALER_KINDS)
+    return _persist(spark, minmax.union(standard).union(robust), "scaler")
 
 
 def apply_scaler_job(spark, data_dir):

@@ -262,8 +262,12 @@ sc AS (SELECT ticker, """ + ", ".join(
     f"ELSE max({c}) FILTER (WHERE split = 'train') - min({c}) FILTER (WHERE split = 'train') END AS s_{c}"
     for c in _COLS) + " FROM sb GROUP BY ticker)\n"
 
+_SCALERS = (("minmax", "min({0})", "max({0}) - min({0})"), ("standard", "avg({0})", "stddev_pop({0})"),
+            ("robust", "quantile_cont({0}, 0.5)", "quantile_cont({0}, 0.75) - quantile_cont({0}, 0.25)"))
 FIT_SCALER = WITH_BARS + _SPLIT_BARS + "\nUNION ALL\n".join(
-    f"SELECT ticker, '{c}' AS \"column\", 'minmax' AS kind, c_{c} AS center, s_{c} AS scale FROM sc" for c in _COLS)
+    f"SELECT ticker, '{c}' AS \"column\", '{kind}' AS kind, {center.format(c)} AS center, "
+    f"CASE WHEN {scale.format(c)} = 0 THEN 1.0 ELSE {scale.format(c)} END AS scale "
+    f"FROM sb WHERE split = 'train' GROUP BY ticker" for c in _COLS for kind, center, scale in _SCALERS)
 
 APPLY_SCALER = WITH_BARS + _SPLIT_BARS + "SELECT ticker, ts, split, " + ", ".join(
     f"({c} - c_{c}) / s_{c} AS {c}" for c in _COLS) + " FROM sb JOIN sc USING (ticker)"

@@ -16,6 +16,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, without the declared columns that the files lack and
+    that would otherwise read as NULL."""
+    present = set(spark.read.parquet(table_path(data_dir, name)).columns)
+    table = read_table(spark, data_dir, name)
+    return table.select(*[c for c in table.columns if c in present])
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the Hadoop file system behind it."""
     jvm = spark.sparkContext._jvm

@@ -69,7 +69,8 @@ def ingest_news_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = _stream(spark, data_dir, "sentiment_scores").withWatermark("ts", "1 day").dropDuplicates()
+    # Repeated rows are equal in their id.  Without a watermark no late fact is dropped.
+    scores = _stream(spark, data_dir, "sentiment_scores").dropDuplicates(["sentiment_id"])
     facts = scores.join(read_table(spark, data_dir, "symbols").select("symbol_id", "ticker"), "symbol_id")
     out = _run_to_folder(news_streams.running_daily_sentiment_stream(facts), work_path(spark, "running_sentiment"))
     return spark.read.schema(news_streams.UPDATE_SCHEMA).parquet(out).drop("batch")

@@ -30,56 +30,47 @@ def _micros(s: pd.Series) -> pd.Series:
 
 def keep_first_within(pdf: pd.DataFrame, kept: dict, window_us: int):
     """Walk rows in (arrival_ts, id) order; keep a row unless its (symbol,
-    title) was kept less than ``window_us`` before its own arrival.  ``kept``
-    maps "symbol\x00title" to the last kept arrival and is updated in place.
+    title) was kept with an arrival less than ``window_us`` from its own, before
+    it or, if the row comes late, after it.  ``kept`` maps "symbol\x00title" to
+    the arrivals kept and is updated in place.
     Returns the kept rows."""
     pdf = pdf.assign(_a=_micros(pdf["arrival_ts"]), _id=pdf["id"].fillna("")).sort_values(["_a", "_id"])
     keep = []
     for sym, title, a in zip(pdf["symbol"].tolist(), pdf["title"].tolist(), pdf["_a"].tolist()):
         key = f"{sym}\x00{title}"
-        last = kept.get(key)
-        if last is None or a - last >= window_us:
-            keep.append(True)
-            kept[key] = a
-        else:
-            keep.append(False)
+        new = all(abs(a - t) >= window_us for t in kept.get(key, ()))
+        keep.append(new)
+        if new:
+            kept.setdefault(key, []).append(a)
     return pdf[keep].drop(columns=["_a", "_id"])
 
 
-def dedup_news_stream(news: DataFrame, ttl_hours: int = 24, buckets: int = 16) -> DataFrame:
+def dedup_news_stream(news: DataFrame, ttl_hours: int = 24, buckets: int = 16, memory_days: int = 60) -> DataFrame:
     """First article per (symbol, exact title) within ``ttl_hours`` of arrival.
 
     Keyed state is grouped by symbol and a hash bucket of the title, so one
     state call covers many titles and a busy symbol is spread over
-    ``buckets`` keys.  Each bucket's state maps its titles to the arrival of
-    their last kept article; a kept title expires ``ttl_hours`` after its own
-    arrival and later duplicates do not renew it.  Expired titles are pruned
-    as newer rows arrive, and the whole state is dropped once the arrival
-    watermark passes the newest expiry."""
+    ``buckets`` keys.  Each bucket's state maps its titles to the arrivals of
+    their kept articles; later duplicates do not renew them.
+
+    No article is dropped for coming late, so there is no watermark.  Arrivals
+    more than ``memory_days`` older than a bucket's newest are forgotten; an
+    article later than that is kept, even if it repeats a forgotten one."""
     window_us = ttl_hours * 3_600_000_000
 
     def step(key, frames, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
         kept = json.loads(state.get[0]) if state.exists else {}
         pdf = pd.concat(list(frames), ignore_index=True)
         out = keep_first_within(pdf, kept, window_us)
-        # Later rows arrive no earlier than this batch's newest row, so titles
-        # kept a full window before it can no longer suppress anything.
-        latest_arrival = int(_micros(pdf["arrival_ts"]).max())
-        kept = {k: v for k, v in kept.items() if v + window_us > latest_arrival}
-        if not kept:
-            state.remove()
-        else:
-            state.update((json.dumps(kept),))
-            state.setTimeoutTimestamp(int(max(kept.values()) // 1000) + ttl_hours * 3_600_000)
+        oldest = max(a for times in kept.values() for a in times) - memory_days * DAY_MS * 1000
+        remembered = {title: [a for a in times if a >= oldest] for title, times in kept.items()}
+        state.update((json.dumps({title: times for title, times in remembered.items() if times}),))
         if len(out):
             yield out[NEWS_FIELDS]
 
     bucket = F.pmod(F.xxhash64(F.col("title")), F.lit(buckets))
-    return (news.withWatermark("arrival_ts", "1 hour").withColumn("_bucket", bucket).groupBy("symbol", "_bucket")
-            .applyInPandasWithState(step, NEWS_SCHEMA, "titles string", "append", GroupStateTimeout.EventTimeTimeout))
+    return (news.withColumn("_bucket", bucket).groupBy("symbol", "_bucket")
+            .applyInPandasWithState(step, NEWS_SCHEMA, "titles string", "append", GroupStateTimeout.NoTimeout))
 
 
 def dedup_news_batch(news: DataFrame, ttl_hours: int = 24) -> DataFrame:
@@ -103,16 +94,12 @@ UPDATE_SCHEMA = T.StructType([
 
 def running_daily_sentiment_stream(facts: DataFrame) -> DataFrame:
     """One update per fact with the running mean (exact decimal sum, rounded
-    half up to 4 places) and count of its symbol and UTC day.  State per
-    (symbol, day) is (sum, count); it is dropped a day after the day ends by
-    the event-time watermark, which the caller defines on ``ts``."""
+    half up to 4 places) and count of its symbol and UTC day.  State is a sum and
+    a count for each symbol and day; it is kept, so that a fact of any age counts."""
     x = facts.select(F.col("ticker").alias("symbol"), F.to_date("ts").alias("day"), "ts", "sentiment_id",
                      "sentiment_score", "sentiment_label", "text_snippet")
 
     def step(key, frames, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
         pdf = pd.concat(list(frames), ignore_index=True).sort_values(["ts", "sentiment_id"])
         total, count = (Decimal(state.get[0]), int(state.get[1])) if state.exists else (Decimal(0), 0)
         means, counts = [], []
@@ -122,8 +109,6 @@ def running_daily_sentiment_stream(facts: DataFrame) -> DataFrame:
             means.append(float((total / count).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)))
             counts.append(count)
         state.update((str(total), count))
-        day_end_ms = int(pd.Timestamp(key[1]).tz_localize("UTC").value // 1_000_000) + 2 * DAY_MS
-        state.setTimeoutTimestamp(day_end_ms)
         yield pd.DataFrame({
             "sentiment_id": pdf["sentiment_id"].to_numpy(), "symbol": pdf["symbol"].to_numpy(),
             "day": pdf["day"].to_numpy(), "ts": pdf["ts"].to_numpy(), "daily_mean": means, "daily_count": counts,
@@ -132,7 +117,7 @@ def running_daily_sentiment_stream(facts: DataFrame) -> DataFrame:
 
     return (x.groupBy("symbol", "day")
             .applyInPandasWithState(step, UPDATE_SCHEMA, "total string, count long", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+                                    GroupStateTimeout.NoTimeout))
 
 
 def rate_partials(articles: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
