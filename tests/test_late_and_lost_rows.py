@@ -16,12 +16,17 @@ from quantlake.streaming.runner import run_available, write_batch
 
 
 def test_numbering_keeps_every_row(spark):
+    # Several slices, and a column that the counting of rows alone would not read.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
     n = 400_000
     rows = (spark.range(n, numPartitions=9).select(F.sha2(F.col("id").cast("string"), 256).alias("name"),
                                                    F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("other")))
     got = number_rows(rows, ["name"]).agg(
-        F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank"), F.count_distinct("name")).first()
-    assert tuple(got) == (n, n, 1, n, n)
+        F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank"), F.count_distinct("name"),
+        F.max(F.length("other"))).first()
+    spark.conf.unset(setting)
+    assert tuple(got) == (n, n, 1, n, n, 89)
 
 
 def _stream_files(spark, folder, frames):
