@@ -6,7 +6,7 @@ every row of a ticker to one task, so one very long or hot series becomes one
 huge task.  ``layout`` instead numbers the rows of each series and cuts the
 series into blocks of ``block_rows`` positions:
 
-1. Rows are counted per series and time chunk (a day by default).  This is a
+1. Rows are counted per series and time chunk (a month by default).  This is a
    small aggregate with map-side combining; a running sum over the chunk counts
    of each series gives every chunk its first position.  The counts table has
    one row per series and chunk, so its size depends on the time span, not on
@@ -30,6 +30,8 @@ block size; tests check this with tiny blocks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ LAYOUT_COLUMNS = (POS, BLOCK, OWN, N_SERIES, LAST_BLOCK)
 
 
 def layout(df: DataFrame, keys: Sequence[str] = ("ticker",), order: Sequence[str] = ("ts",),
-           halo: int = 0, block_rows: int = BLOCK_ROWS, chunk: str = "day") -> DataFrame:
+           halo: int = 0, block_rows: int = BLOCK_ROWS, chunk: str = "month") -> DataFrame:
     """Add ``_pos``, ``_block``, ``_own`` and ``_n_series`` (rows in the series)
     to ``df``; see the module docstring.
 
@@ -50,8 +52,9 @@ def layout(df: DataFrame, keys: Sequence[str] = ("ticker",), order: Sequence[str
     sent, in one shuffle on (series, block), to every block they can belong to
     (as owner or halo copy) and numbered there.  ``keys`` and ``order``
     together must be unique.  ``order[0]`` must be a timestamp; ``chunk`` (a
-    ``date_trunc`` unit) should hold far fewer rows than a block.  ``halo``
-    must not exceed ``block_rows``.
+    ``date_trunc`` unit) should hold many rows, so that the offsets stay small,
+    but fewer than a block: a month suits series with up to one row a minute.
+    ``halo`` must not exceed ``block_rows``.
     """
     keys, order = list(keys), list(order)
     if halo > block_rows:
@@ -189,29 +192,6 @@ def carry(df: DataFrame, keys: Sequence[str], sums: dict | None = None, maxes: d
     return x.drop(*[f"_c_{o}" for o in local])
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """``out`` = sum of ``value`` over the series up to and including this row."""
-    return carry(df, keys, sums={out: value})
-
-
-def running_max(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """``out`` = maximum of ``value`` over the series up to and including this row."""
-    return carry(df, keys, maxes={out: value})
-
-
-def nearest_non_null(df: DataFrame, keys: Sequence[str], value: str, out: str, forward: bool = True) -> DataFrame:
-    """``out`` = struct(pos, value) of the nearest row with a non-null ``value``
-    at or before this row (``forward``) or at or after it (not ``forward``)."""
-    if forward:
-        return carry(df, keys, last_before={out: value})
-    return carry(df, keys, first_after={out: value})
-
-
-def series_sizes(df: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Rows per series, as ``_n``."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-
-
 def number_rows(df: DataFrame, order: Sequence[str], out: str = "rank") -> DataFrame:
     """``df`` with ``out``, the 1-based position of each row in ``order``,
     computed without a one-partition window.
@@ -237,33 +217,41 @@ def number_rows(df: DataFrame, order: Sequence[str], out: str = "rank") -> DataF
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
-                    out: str = "_q") -> DataFrame:
+                    out: str = "_q", accuracy: int = 10_000, salts: int = 8) -> DataFrame:
     """Interpolated quantiles ``qs`` of the non-NULL ``value`` per group of
     ``keys``, as one array column ``out`` (the same numbers as Spark's exact
     ``percentile``), without holding a group's values in one task.
 
-    The values are numbered in (keys, value) order across partitions, so a hot
-    group spreads over as many tasks as its size needs.  A combinable
-    aggregate gives each group its first number and count; quantile ``q`` needs
-    only the values at positions floor and ceil of ``q * (n - 1)``, and those
-    few rows are found by an equi-join on the unique global number (no skew).
+    Approximate quantiles, whose rank error is at most ``1 / accuracy`` of the
+    group, first enclose each wanted value in a narrow range.  Then every task
+    merges its rows: equal values inside a range become one row with a count, and
+    all rows between two ranges become another.  Only these few rows are shuffled
+    and counted up to the wanted ranks.  Groups of up to ``accuracy`` rows skip the
+    ranges.  Where the ranges can't be broadcast, ``salts`` tasks share a group.
     Groups without a value are absent.
     """
-    keys = list(keys)
-    g = "_g"
-    values = df.filter(F.col(value).isNotNull()).select(*keys, value)
-    ranked = number_rows(values, [*keys, value], g)
-    stats = ranked.groupBy(*keys).agg(F.min(g).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    last = F.col("_n") - 1
-    wanted = F.array_distinct(F.array(*[F.col("_first") + f(F.lit(float(q)) * last).cast("long")
-                                        for q in qs for f in (F.floor, F.ceil)]))
-    needed = stats.select(*keys, "_first", "_n", F.explode(wanted).alias(g))
-    picked = needed.join(ranked.select(g, value), g).groupBy(*keys, "_first", "_n").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(g) - F.col("_first"), F.col(value)))).alias("_at"))
-    at = F.col("_at")
-    values = []
+    keys, v, n = list(keys), F.col(value), F.col("_n")
+    margin = 5.0 / accuracy
+    edges = [max(q - margin, 0.0) for q in qs] + [min(q + margin, 1.0) for q in qs]
+    values = df.filter(v.isNotNull()).select(*keys, value)
+    bounds = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.percentile_approx(v, edges, accuracy).alias("_edges"))
+    bounds = bounds.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    low, high = ([F.col("_edges")[i] for i in side] for side in (range(len(qs)), range(len(qs), 2 * len(qs))))
+    near = reduce(or_, [(v >= a) & (v <= b) for a, b in zip(low, high)], n <= accuracy)
+    gap = reduce(add, [(v > b).cast("int") for b in high])
+    merged = (values.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts))).join(bounds, [*keys, "_salt"])
+              .groupBy(*keys, "_n", F.when(near, v).alias("_near"), F.when(~near, gap).alias("_gap"))
+              .agg(F.min(v).alias(value), F.count(F.lit(1)).alias("_c")))
+    upto = F.col("_upto")
+    ranked = merged.withColumn("_upto", F.sum("_c").over(Window.partitionBy(*keys).orderBy(value)))
+
+    def at(rank):
+        return F.max(F.when((upto > rank) & (upto - F.col("_c") <= rank), v))
+
+    found = []
     for q in qs:
-        pos = F.lit(float(q)) * last
-        lo, hi = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-        values.append(F.when(lo == hi, at[lo]).otherwise((hi - pos) * at[lo] + (pos - lo) * at[hi]))
-    return picked.select(*keys, F.array(*values).alias(out))
+        rank = F.lit(float(q)) * (n - 1)
+        lo, hi = F.floor(rank), F.ceil(rank)
+        found.append(F.when(lo == hi, at(lo)).otherwise((hi - rank) * at(lo) + (rank - lo) * at(hi)))
+    return ranked.groupBy(*keys, "_n").agg(F.array(*found).alias(out)).select(*keys, out)
