@@ -48,6 +48,16 @@ SELECT ticker, count(*)::BIGINT AS bar_count, min(close) AS min_close, max(close
 FROM daily GROUP BY ticker
 """
 
+MARKET_MOVERS = WITH_BARS + """
+, closes AS (SELECT ticker, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, arg_max(close, ts) AS close
+             FROM bars WHERE close IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS previous_close FROM closes),
+m AS (SELECT *, (close - previous_close) / previous_close * 100 AS change_pct FROM p WHERE previous_close <> 0),
+r AS (SELECT *, CASE WHEN change_pct > 0 THEN 'gainer' ELSE 'loser' END AS side FROM m WHERE change_pct <> 0)
+SELECT date, side, CAST(row_number() OVER w AS INTEGER) AS rank, ticker, close, previous_close, change_pct
+FROM r WINDOW w AS (PARTITION BY date, side ORDER BY abs(change_pct) DESC, ticker) QUALIFY rank <= 10
+"""
+
 _W = "OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN {} PRECEDING AND CURRENT ROW)"
 _RUN = "OVER (PARTITION BY ticker ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _ORD = "OVER (PARTITION BY ticker ORDER BY ts)"
@@ -699,6 +709,7 @@ BUILD_FEATURES = "WITH t AS (" + TECHNICAL_INDICATORS + ") SELECT * FROM t WHERE
 
 REFERENCE_SQL = {
     "load_daily_bars": LOAD_DAILY_BARS,
+    "market_movers": MARKET_MOVERS,
     "symbol_stats": SYMBOL_STATS,
     "sma": SMA,
     "strict_moving_average": STRICT_MOVING_AVERAGE,
