@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.operators import series as S
@@ -112,6 +112,17 @@ def sequence_windows(df: DataFrame, seq_len: int = 21, features: str = "features
     return x.select(*keys, *order, "split", "window", F.col(features)[target_index].alias("label"))
 
 
+def latest_windows(df: DataFrame, seq_len: int = 21, features: str = "features", keys=("ticker",),
+                   order=("ts",)) -> DataFrame:
+    """The features of each series' newest ``seq_len`` rows, oldest first: what a
+    forecast of the next, still unknown row starts from.  Shorter series are absent."""
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    rows = df.withColumn("_back", F.row_number().over(newest)).filter(F.col("_back") <= seq_len)
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("_back")).alias("_at"), F.col(features).alias("_f"))))
+    windows = rows.groupBy(*keys).agg(ordered.alias("_w")).filter(F.size("_w") == seq_len)
+    return windows.select(*keys, F.col("_w._f").alias("window"))
+
+
 def simple_returns(df: DataFrame, value: str = "close", out: str = "ret", keys=("ticker",), order=("ts",),
                    block_rows: int = S.BLOCK_ROWS) -> DataFrame:
     """``value / previous value - 1`` per series; NULL on the first row and when

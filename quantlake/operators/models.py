@@ -100,6 +100,15 @@ def fit_gbt(train: DataFrame, feature_cols: Sequence[str], label: str = "label",
     return Pipeline(stages=[assembler, gbt]).fit(train)
 
 
+def errors_by_round(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Mean squared error on the rows of ``df`` after each boosting round; none
+    without rows."""
+    assembler, trees = model.stages
+    rows = assembler.transform(df)
+    errors = [] if rows.isEmpty() else trees.evaluateEachIteration(rows, "squared")
+    return df.sparkSession.createDataFrame(list(enumerate(errors, 1)), "round int, mse double")
+
+
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).drop("_features")
 
@@ -158,6 +167,8 @@ def fit_arma_hr(d: np.ndarray, p: int, q: int):
     resid[rows] = d[rows] - Z @ coef
     if not np.all(np.isfinite(coef)):
         raise ValueError("fit did not converge")
+    if p and np.abs(np.roots([1.0, *-coef[1:1 + p]])).max(initial=0.0) >= 1.0:
+        raise ValueError("fit is not stationary")
     return coef, resid
 
 

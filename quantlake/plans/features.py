@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quantlake.operators import prep
 from quantlake.operators.indicators import FULL, IndicatorConfig, compute_indicators
@@ -67,14 +66,19 @@ class TrainingSet:
     sizes: DataFrame
 
 
+def sentiment_features(series: DataFrame, facts: DataFrame, lag_days: int = 0) -> DataFrame:
+    """OHLCV, the day's mean sentiment and full indicators per series, in raw
+    units, without rows that hold a NULL."""
+    with_sentiment = join_sentiment(series, daily_sentiment(facts), lag_days)
+    return compute_indicators(with_sentiment.select("ticker", "ts", *OHLCV, "sentiment_score"), FULL).dropna()
+
+
 def build_training_set(series: DataFrame, facts: DataFrame, min_rows: int = 10,
                        config: PreprocessConfig = PreprocessConfig(), lag_days: int = 0) -> TrainingSet:
     """Sentiment join, full indicators, NULL drop, length check, then the
     preprocessing chain on open, high, low, close and volume.  Indicators and
     the sentiment score keep raw units."""
-    with_sentiment = join_sentiment(series, daily_sentiment(facts), lag_days)
-    features = cut_lineage(
-        compute_indicators(with_sentiment.select("ticker", "ts", *OHLCV, "sentiment_score"), FULL).dropna())
+    features = cut_lineage(sentiment_features(series, facts, lag_days))
     kept, too_short = prep.long_enough(features, min_rows)
     done = preprocess(kept, config)
     cols = ["ticker", "ts", "split", *OHLCV, "sentiment_score", *FULL.columns()]
@@ -88,8 +92,3 @@ def feature_columns(df: DataFrame, target: str = "close", exclude=()) -> list[st
     numeric = [f.name for f in df.schema.fields
                if f.name not in skip and f.dataType.typeName() in ("double", "float", "long", "integer")]
     return [target, *numeric]
-
-
-def with_features(df: DataFrame, target: str = "close") -> DataFrame:
-    cols = feature_columns(df, target)
-    return df.withColumn("features", F.array(*[F.col(c).cast("double") for c in cols]))

@@ -11,15 +11,14 @@ of long plans.
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.operators import backtest, cleaning, forecast, indicators, market, portfolio, prep, sentiment
 from quantlake.operators import series as S
-from quantlake.operators.models import (fit_gbt, fit_sequence_model, forecast_arima, forecast_recursive,
+from quantlake.operators.models import (errors_by_round, fit_gbt, fit_sequence_model, forecast_arima, forecast_recursive,
                                         forecast_sequence, predict, score_sentiment)
 from quantlake.plans import features
 from quantlake.session import use_utc, work_path
@@ -27,7 +26,7 @@ from quantlake.sources import bars as bar_sources
 from quantlake.sources import news as news_sources
 from quantlake.sources.bars import OHLCV
 from quantlake.sources.sinks import record_runs, write_dated, write_splits, write_table
-from quantlake.sources.tables import read_present, read_table
+from quantlake.sources.tables import read_present, read_splits, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,7 +68,10 @@ def decode_ticks_job(spark, data_dir):
 
 
 def clean_bar_messages_job(spark, data_dir):
-    return cleaning.clean_bar_messages(_t(spark, data_dir, "bar_feed"))
+    """Every message cleaned; rejected ones are also stored in a quarantine table."""
+    cleaned = _persist(spark, cleaning.clean_bar_messages(_t(spark, data_dir, "bar_feed")), "clean_bars")
+    _persist(spark, cleaning.rejected_bars(cleaned), "rejected_bars")
+    return cleaned
 
 
 def stored_bars(spark, data_dir) -> DataFrame:
@@ -113,9 +115,15 @@ def check_constraints_job(spark, data_dir):
     return market.check_constraints(_t(spark, data_dir, "sentiment_scores"), _t(spark, data_dir, "symbols"))
 
 
-def export_price_snapshot_job(spark, data_dir, run_date: str = "2025-01-01"):
+def market_movers_job(spark, data_dir):
+    return market.market_movers(load_daily_bars_job(spark, data_dir))
+
+
+def export_price_snapshot_job(spark, data_dir, run_date: str = "2025-01-01", path: str | None = None):
+    """The extract of ``run_date``, stored under ``path`` (default: a new folder)
+    beside those of other dates; a rerun replaces only its own date."""
     snap = market.price_snapshot(load_daily_bars_job(spark, data_dir), _t(spark, data_dir, "symbols"), run_date)
-    path = work_path(spark, "price_snapshot")
+    path = path or work_path(spark, "price_snapshot")
     write_dated(snap, path)
     return spark.read.parquet(path).filter(F.col("run_date") == F.lit(run_date).cast("date")).select(
         "symbol", "timestamp", "price", "ma5", "run_date")
@@ -327,7 +335,7 @@ def articles_from_rss_job(spark, data_dir):
 def news_batch_job(spark, data_dir):
     batch = news_sources.news_batch(_t(spark, data_dir, "api_articles"), _t(spark, data_dir, "feed_entries"))
     path = work_path(spark, "news_batch")
-    batch.coalesce(1).write.mode("overwrite").json(path)
+    batch.repartition(1).write.json(path)  # one file, but many tasks prepare it
     return batch
 
 
@@ -365,20 +373,28 @@ def training_set(spark, data_dir) -> features.TrainingSet:
 def build_training_set_job(spark, data_dir):
     ts = training_set(spark, data_dir)
     root = work_path(spark, "training_set")
-    write_splits(ts.data, f"{root}/splits")
+    write_splits(ts.data, f"{root}/splits/parquet")
     write_table(ts.scaler, f"{root}/scaler")
     write_table(ts.too_short, f"{root}/too_short")
     write_table(ts.sizes, f"{root}/split_sizes")
-    out = spark.read.parquet(f"{root}/splits")
-    return out.select("ticker", "ts", "split", *[c for c in ts.data.columns if c not in ("ticker", "ts", "split")])
+    return read_splits(spark, f"{root}/splits")
+
+
+def read_splits_job(spark, data_dir, tickers=None, kind: str = "parquet"):
+    """Saves the training set's splits as Parquet or CSV and loads them."""
+    root = work_path(spark, "saved_splits")
+    write_splits(build_training_set_job(spark, data_dir), f"{root}/{kind}", kind)
+    return read_splits(spark, root, tickers)
 
 
 def evaluate_baselines_job(spark, data_dir):
     return forecast.evaluate_baselines(build_training_set_job(spark, data_dir))
 
 
-def record_runs_job(spark, data_dir):
-    path = work_path(spark, "runs")
+def record_runs_job(spark, data_dir, path: str | None = None):
+    """Appends this run's records to the runs table at ``path`` (default: a new
+    one) and returns the whole table."""
+    path = path or work_path(spark, "runs")
     record_runs(evaluate_baselines_job(spark, data_dir), path)
     return spark.read.parquet(path)
 
@@ -489,6 +505,7 @@ def train_gbt_forecaster_job(spark, data_dir):
     data, cols, labelled, model = _fit_gbt(spark, data_dir)
     root = work_path(spark, "gbt")
     model.write().overwrite().save(f"{root}/model")
+    write_table(errors_by_round(model, labelled.filter(F.col("split") == "val")), f"{root}/validation")
     test = predict(model, labelled.filter(F.col("split") == "test")).select(
         "ticker", "ts", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
     test = _persist(spark, test, "gbt_test")
@@ -519,40 +536,23 @@ def forecast_arima_job(spark, data_dir):
 
 
 def forecast_sequence_job(spark, data_dir, seq_len: int = 21, horizon: int = 7):
-    feats = build_features_job(spark, data_dir)
+    """Forecasts from each ticker's newest ``seq_len`` feature rows, sentiment
+    included: step 1 is the close after the newest known one."""
+    inputs = ["sentiment_score", *indicators.FULL.columns()]
+    feats = _persist(spark, features.sentiment_features(_daily(spark, data_dir), _facts(spark, data_dir)), "features")
     split = prep.time_split(feats.select("ticker", "ts")).select("ticker", "ts", "split")
-    vectors = forecast.assemble_features(feats, indicators.FULL.columns()).join(split, ["ticker", "ts"])
-    windows = _persist(spark, forecast.sequence_windows(vectors, seq_len), "sequence_windows")
-    n_features = 1 + len(indicators.FULL.columns())
+    vectors = forecast.assemble_features(feats, inputs)
+    windows = _persist(spark, forecast.sequence_windows(vectors.join(split, ["ticker", "ts"]), seq_len), "sequence_windows")
+    n_features = 1 + len(inputs)
     model = fit_sequence_model(windows.filter(F.col("split") == "train"), seq_len, n_features)
-    latest = windows.groupBy("ticker").agg(F.max_by("window", "ts").alias("window"))
-    return forecast_sequence(latest, model, horizon)
+    return forecast_sequence(forecast.latest_windows(vectors, seq_len), model, horizon)
 
 
 def read_news_files_job(spark, data_dir):
-    """Writes the normalised news messages as CSV, TSV, JSON-array and
-    enveloped JSON files (one array per partition) and reads them back."""
-    news = normalize_news_messages_job(spark, data_dir).withColumn("ts", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ssXXX")).drop(
-        "arrival_ts").withColumnRenamed("ts", "timestamp")
-    root = work_path(spark, "news_files")
-    news.write.option("header", True).csv(f"{root}/news.csv")
-    news.write.option("header", True).option("sep", "\t").csv(f"{root}/news.tsv")
-
-    def as_array(envelope: bool):
-        def pack(batches):
-            rows = [r for b in batches for r in b.to_dict("records")]
-            if rows:
-                text = json.dumps({"data": rows} if envelope else rows, ensure_ascii=False)
-                yield pd.DataFrame({"value": [text]})
-        return pack
-
-    news.mapInPandas(as_array(False), "value string").write.text(f"{root}/news_array.json")
-    news.mapInPandas(as_array(True), "value string").write.text(f"{root}/news_envelope.json")
-    cols = news.columns
-    parts = [news_sources.read_news_files(spark, f"{root}/{name}").select(*cols).withColumn("file_kind", F.lit(kind))
-             for name, kind in (("news.csv", "csv"), ("news.tsv", "tsv"), ("news_array.json", "json_array"),
-                                ("news_envelope.json", "json_envelope"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Writes the normalised news messages in every kind of news file and reads them back."""
+    news = normalize_news_messages_job(spark, data_dir)
+    news = news.withColumn("timestamp", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).drop("ts", "arrival_ts")
+    paths = news_sources.write_news_files(news, work_path(spark, "news_files"))
+    return reduce(DataFrame.unionByName, [
+        news_sources.read_news_files(spark, path).select(*news.columns, F.lit(kind).alias("file_kind"))
+        for kind, path in paths.items()])

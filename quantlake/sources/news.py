@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,6 +110,38 @@ def tag_symbols(news: DataFrame) -> DataFrame:
                        .alias("symbol_rss"))
 
 
+# Text tables keep quotes, line breaks and blanks.  NULL is written \N, so that it
+# differs from empty text; an unquoted empty field is NULL, too.
+DELIMITED = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+
+
+def _as_array(opening: str, closing: str):
+    """Encloses the JSON rows of a partition in one array, a batch at a time."""
+    def enclose(batches):
+        yield pd.DataFrame({"value": [opening]})
+        comma = ""
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"value": [comma + ",".join(batch["value"])]})
+                comma = ","
+        yield pd.DataFrame({"value": [closing]})
+    return enclose
+
+
+def write_news_files(news: DataFrame, root: str) -> dict[str, str]:
+    """Write articles as CSV, TSV, JSON arrays and enveloped JSON arrays under
+    ``root``; returns the folder of each kind.  Every JSON file holds one array."""
+    paths = {"csv": f"{root}/news.csv", "tsv": f"{root}/news.tsv", "json_array": f"{root}/news_array.json",
+             "json_envelope": f"{root}/news_envelope.json"}
+    for kind, sep in (("csv", ","), ("tsv", "\t")):
+        news.write.options(**DELIMITED, quoteAll=True, sep=sep).csv(paths[kind])
+    lines = news.select(F.to_json(F.struct(*news.columns), {"ignoreNullFields": "false"}).alias("value"))
+    for kind, opening, closing in (("json_array", "[", "]"), ("json_envelope", '{"data": [', "]}")):
+        lines.mapInPandas(_as_array(opening, closing), "value string").write.text(paths[kind])
+    return paths
+
+
 def read_news_files(spark: SparkSession, path: str) -> DataFrame:
     """Articles from ``.json`` (an array, a ``{"data": [...]}`` envelope or a
     single object), ``.csv`` or ``.tsv`` files; any other kind fails."""
@@ -118,8 +151,7 @@ def read_news_files(spark: SparkSession, path: str) -> DataFrame:
         if "data" in raw.columns and raw.schema["data"].dataType.typeName() == "array":
             return raw.select(F.explode("data").alias("a")).select("a.*")
         return raw
-    if lower.endswith(".csv"):
-        return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    if lower.endswith(".tsv"):
-        return spark.read.option("header", True).option("sep", "\t").csv(path)
+    for ending, sep in ((".csv", ","), (".tsv", "\t")):
+        if lower.endswith(ending):
+            return spark.read.options(**DELIMITED, multiLine=True, sep=sep).csv(path)
     raise ValueError(f"unsupported news file kind: {path}")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quantlake.sources.tables import SPLIT_CSV, SPLITS, path_exists
+
 FORMATS = ("parquet", "csv", "json")
 
 
@@ -21,14 +23,17 @@ def write_table(df: DataFrame, path: str, format: str = "parquet", mode: str = "
 
 
 def write_splits(df: DataFrame, path: str, format: str = "parquet") -> str:
-    """One output folder per split (``split=train`` ...), or a single output
-    when ``df`` has no ``split`` column."""
-    w = df.write.mode("overwrite")
-    if "split" in df.columns:
-        w = w.partitionBy("split")
-    if format == "csv":
-        w = w.option("header", True)
-    w.format(format).save(path)
+    """One data set per split (``split=train`` ...), those without rows included,
+    or a single one when ``df`` has no ``split`` column."""
+    options = SPLIT_CSV if format == "csv" else {}
+    if "split" not in df.columns:
+        df.write.mode("overwrite").options(**options).format(format).save(path)
+        return path
+    df.write.mode("overwrite").options(**options).partitionBy("split").format(format).save(path)
+    for name in SPLITS:
+        if not path_exists(df.sparkSession, f"{path}/split={name}"):
+            empty = df.sparkSession.createDataFrame([], df.drop("split").schema)
+            empty.write.options(**options).format(format).save(f"{path}/split={name}")
     return path
 
 

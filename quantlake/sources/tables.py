@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantlake.sources.schemas import TABLES
 
+SPLITS = ("train", "val", "test")
+SPLIT_CSV = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -32,6 +38,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, in whichever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream with its declared schema.  A table
     stored as one file is streamed from its folder with a file-name filter."""
@@ -47,23 +59,27 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
 def decode_messages(raw: DataFrame, schema, body: str = "body") -> DataFrame:
     """JSON message bodies to typed rows; bodies that are not valid JSON objects
     are dropped.  Works on a batch or a stream."""
-    from pyspark.sql import functions as F
     parsed = F.from_json(F.col(body), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     x = raw.withColumn("_m", parsed)
     valid = F.col(body).isNotNull() & F.expr(f"try_parse_json({body}) IS NOT NULL")
     return x.filter(valid).select(*[c for c in raw.columns if c != body], "_m.*")
 
 
-def read_splits(spark: SparkSession, path: str, tickers=None) -> DataFrame:
-    """Train, val and test rows written per split (``split=...`` folders), as
-    Parquet, else CSV; every split must be present."""
-    from pyspark.sql import functions as F
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        df = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    present = {r["split"] for r in df.select("split").distinct().collect()}
-    missing = {"train", "val", "test"} - present
-    if missing:
-        raise ValueError(f"missing splits: {', '.join(sorted(missing))}")
-    return df if tickers is None else df.filter(F.col("ticker").isin(list(tickers)))
+def read_splits(spark: SparkSession, path: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """The saved train, val and test rows (of ``tickers``, if given), as saved by
+    ``write_splits`` in the folder ``parquet`` or ``csv`` of ``path``.  Parquet is
+    preferred; a format that lacks a split isn't read."""
+    for kind in ("parquet", "csv"):
+        folder = f"{path}/{kind}"
+        if not all(path_exists(spark, f"{folder}/split={name}") for name in SPLITS):
+            continue
+        if kind == "parquet":
+            rows = spark.read.parquet(folder)
+        else:
+            names = spark.read.option("header", True).csv(folder).drop("split").columns
+            types = {"ticker": "string", "ts": "timestamp"}
+            schema = ", ".join(f"`{name}` {types.get(name, 'double')}" for name in names)
+            rows = spark.read.schema(f"{schema}, split string").options(**SPLIT_CSV).csv(folder)
+        rows = rows.select("ticker", "ts", "split", *[c for c in rows.columns if c not in ("ticker", "ts", "split")])
+        return rows if tickers is None else rows.filter(F.col("ticker").isin(list(tickers)))
+    raise FileNotFoundError(f"{path} does not hold the splits {', '.join(SPLITS)} in one format")

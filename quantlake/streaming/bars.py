@@ -40,7 +40,9 @@ def ingest_bar_stream(spark: SparkSession, feed: DataFrame, symbols: DataFrame,
             touched = fresh.select("bar_month").distinct()
             earlier = stored.filter(F.col("batch") < batch_id).join(touched, "bar_month", "left_semi")
             fresh = fresh.join(earlier.select("ticker", "ts", "source"), ["ticker", "ts", "source"], "left_anti")
-        write_batch(fresh.repartition("bar_month"), paths["bars"], batch_id, ["bar_month"])
+        # Ranges follow the rows, so several tasks share a busy month.
+        fresh = fresh.repartitionByRange("bar_month", "ticker", "ts")
+        write_batch(fresh, paths["bars"], batch_id, ["bar_month"])
         cleaned.unpersist()
 
     run_available(feed, handle, paths["checkpoint"], name=None)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quantlake.operators.models import lexicon_model, score_sentiment
+from quantlake.operators.topics import trending_topics
 from quantlake.session import use_utc, work_path
 from quantlake.sources import news as news_sources
 from quantlake.sources.tables import read_table, stream_table
@@ -58,6 +59,10 @@ def dedup_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(news_streams.NEWS_SCHEMA).parquet(out).drop("batch")
 
 
+def trending_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trending_topics(dedup_news_job(spark, data_dir))
+
+
 def ingest_news_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "news_ingest")
     kept = news_streams.dedup_news_stream(_fresh_news(spark, data_dir))

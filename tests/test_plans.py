@@ -30,9 +30,9 @@ def test_range_filter_reaches_the_scan(no_aqe, small_dir):
 
 
 def test_columns_are_pruned(no_aqe, small_dir):
-    df = jobs.list_symbols_job(no_aqe, small_dir)
-    scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line][0]
-    assert "symbol_id" in scan and "created_at" not in scan
+    df = jobs.bars_for_symbols_job(no_aqe, small_dir)
+    scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line and "symbol_id" in line]
+    assert scans and not any("created_at" in scan for scan in scans)
 
 
 @pytest.mark.parametrize("name", ["technical_indicators", "clean_bar_messages", "run_backtests", "preprocess",
