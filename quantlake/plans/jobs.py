@@ -442,7 +442,8 @@ def expected_returns_job(spark, data_dir):
 
 
 def return_covariance_job(spark, data_dir):
-    return portfolio.return_covariance(portfolio.member_returns(aligned_prices(spark, data_dir)[0]))
+    aligned = _persist(spark, aligned_prices(spark, data_dir)[0], "aligned_prices")
+    return portfolio.return_covariance(portfolio.member_returns(aligned))
 
 
 def optimize_portfolios_job(spark, data_dir, rf: float = 0.02):
