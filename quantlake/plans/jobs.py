@@ -26,7 +26,7 @@ from quantlake.sources import bars as bar_sources
 from quantlake.sources import news as news_sources
 from quantlake.sources.bars import OHLCV
 from quantlake.sources.sinks import record_runs, write_dated, write_splits, write_table
-from quantlake.sources.tables import read_present, read_splits, read_table
+from quantlake.sources.tables import path_exists, read_present, read_splits, read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,9 +81,18 @@ def stored_bars(spark, data_dir) -> DataFrame:
     return market.append_new_bars(None, good)
 
 
-def register_symbols_job(spark, data_dir):
+def register_symbols_job(spark, data_dir, path: str | None = None):
+    """Adds unseen tickers to the symbol table stored at ``path`` (default: a new
+    one), which starts as a copy of the input table."""
+    path = path or work_path(spark, "symbols")
+    if not path_exists(spark, path):
+        _t(spark, data_dir, "symbols").write.parquet(path)
+    stored = spark.read.parquet(path)
     good = cleaning.good_bars(cleaning.clean_bar_messages(_t(spark, data_dir, "bar_feed")))
-    return market.register_symbols(_t(spark, data_dir, "symbols"), good)
+    registered = _persist(spark, market.register_symbols(stored, good), "registered_symbols")
+    new = registered.filter("is_new").withColumn("created_at", F.current_timestamp())
+    new.select(*stored.columns).write.mode("append").parquet(path)
+    return registered
 
 
 def list_symbols_job(spark, data_dir):

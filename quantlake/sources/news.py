@@ -84,13 +84,17 @@ def news_batch(api_results: DataFrame, entries: DataFrame, per_feed: int = 5) ->
     return api.unionByName(rss).withColumn("symbol", F.lit("GENERAL"))
 
 
+def is_stale(max_age_seconds: int = 172_800, raw_time: str = "_raw_ts", processed_at: str = "arrival_ts"):
+    """Whether an article's parsed time is more than ``max_age_seconds`` before
+    ``processed_at``; unparseable, missing and future times are not stale."""
+    age = F.unix_micros(F.col(processed_at)) - F.unix_micros(iso_to_utc(raw_time))
+    return F.coalesce(age > F.lit(max_age_seconds * 1_000_000), F.lit(False))
+
+
 def filter_fresh(news: DataFrame, max_age_seconds: int = 172_800, raw_time: str = "_raw_ts",
                  processed_at: str = "arrival_ts") -> DataFrame:
-    """Drop articles whose parsed time is more than ``max_age_seconds`` before
-    ``processed_at``; unparseable, missing and future times pass."""
-    t = iso_to_utc(raw_time)
-    age = F.unix_micros(F.col(processed_at)) - F.unix_micros(t)
-    return news.filter(t.isNull() | (age <= F.lit(max_age_seconds * 1_000_000)))
+    """Drop stale articles."""
+    return news.filter(~is_stale(max_age_seconds, raw_time, processed_at))
 
 
 def prepare_text(news: DataFrame, max_len: int = 2000) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quantlake.sources.schemas import TABLES
 
+BATCH_BYTES = 16 << 30
 SPLITS = ("train", "val", "test")
 SPLIT_CSV = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -44,12 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read table ``name`` as a file stream with its declared schema.  A table
-    stored as one file is streamed from its folder with a file-name filter."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    stored as one file is streamed from its folder with a file-name filter.  A
+    backlog is worked off in batches of about ``batch_bytes`` of files."""
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(data_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)

@@ -18,13 +18,15 @@ from quantlake.streaming import news as news_streams
 from quantlake.streaming.runner import run_available, write_batch
 
 
-def _stream(spark, data_dir, name, max_files=None) -> DataFrame:
+def _stream(spark, data_dir, name) -> DataFrame:
     use_utc(spark)
-    return stream_table(spark, data_dir, name, max_files)
+    return stream_table(spark, data_dir, name)
 
 
-def ingest_bar_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_path(spark, "bar_ingest")
+def ingest_bar_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The bar table stored under ``root`` (default: a new folder) once all bar
+    messages are in.  A later run with the same ``root`` takes only new ones."""
+    root = root or work_path(spark, "bar_ingest")
     paths = bar_streams.ingest_bar_stream(spark, _stream(spark, data_dir, "bar_feed"),
                                           read_table(spark, data_dir, "symbols"), root)
     return bar_streams.stored_bar_table(spark, paths["bars"])
@@ -63,14 +65,18 @@ def trending_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_topics(dedup_news_job(spark, data_dir))
 
 
-def ingest_news_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_path(spark, "news_ingest")
-    kept = news_streams.dedup_news_stream(_fresh_news(spark, data_dir))
-    texts = news_sources.prepare_text(kept)
-    scored = score_sentiment(texts, "stream_text", lexicon_model())
-    facts = scored.select("id", "symbol", "source", "ts", "arrival_ts", "title", "sentiment_score", "sentiment_label")
-    out = _run_to_folder(facts, root)
-    return spark.read.parquet(out).drop("batch")
+def sentiment_facts_of(articles: DataFrame) -> DataFrame:
+    scored = score_sentiment(news_sources.prepare_text(articles), "stream_text", lexicon_model())
+    return scored.select("id", "symbol", "source", "ts", "arrival_ts", "title", "sentiment_score", "sentiment_label")
+
+
+def ingest_news_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The sentiment facts stored under ``root`` (default: a new folder) once all
+    news messages are in.  A later run with the same ``root`` takes only new ones."""
+    news = news_sources.normalize_news_messages(_stream(spark, data_dir, "news_messages"), keep_raw_time=True)
+    stale = news.withColumn("stale", news_sources.is_stale()).drop("_raw_ts")
+    paths = news_streams.ingest_news_stream(stale, sentiment_facts_of, root or work_path(spark, "news_ingest"))
+    return spark.read.schema(news_streams.FACT_SCHEMA).parquet(paths["facts"])
 
 
 def running_daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:

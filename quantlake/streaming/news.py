@@ -4,8 +4,10 @@ article rates."""
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,30 +25,34 @@ NEWS_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType()),
     T.StructField("url", T.StringType()), T.StructField("arrival_ts", T.TimestampType())])
 
+FACT_SCHEMA = ("id string, symbol string, source string, ts timestamp, arrival_ts timestamp, title string, "
+               "sentiment_score double, sentiment_label string")
+
 
 def _micros(s: pd.Series) -> pd.Series:
     return pd.to_datetime(s, utc=True).astype("int64") // 1000
 
 
-def keep_first_within(pdf: pd.DataFrame, kept: dict, window_us: int):
-    """Walk rows in (arrival_ts, id) order; keep a row unless its (symbol,
-    title) was kept with an arrival less than ``window_us`` from its own, before
-    it or, if the row comes late, after it.  ``kept`` maps "symbol\x00title" to
-    the arrivals kept and is updated in place.
-    Returns the kept rows."""
-    pdf = pdf.assign(_a=_micros(pdf["arrival_ts"]), _id=pdf["id"].fillna("")).sort_values(["_a", "_id"])
-    keep = []
-    for sym, title, a in zip(pdf["symbol"].tolist(), pdf["title"].tolist(), pdf["_a"].tolist()):
+def first_within(pdf: pd.DataFrame, kept: dict, window_us: int) -> pd.Series:
+    """Walk rows in (arrival_ts, id) order; a row is a first one unless its
+    (symbol, title) was kept with an arrival less than ``window_us`` from its own,
+    before it or, if the row comes late, after it.  ``kept`` maps
+    "symbol\x00title" to the arrivals kept and is updated in place."""
+    arrival = _micros(pdf["arrival_ts"])
+    order = pd.DataFrame({"a": arrival, "id": pdf["id"].fillna("")}).sort_values(["a", "id"]).index
+    first = pd.Series(False, index=pdf.index)
+    for i, sym, title, a in zip(order, pdf["symbol"][order], pdf["title"][order], arrival[order].tolist()):
         key = f"{sym}\x00{title}"
-        new = all(abs(a - t) >= window_us for t in kept.get(key, ()))
-        keep.append(new)
-        if new:
+        if all(abs(a - t) >= window_us for t in kept.get(key, ())):
+            first[i] = True
             kept.setdefault(key, []).append(a)
-    return pdf[keep].drop(columns=["_a", "_id"])
+    return first
 
 
-def dedup_news_stream(news: DataFrame, ttl_hours: int = 24, buckets: int = 16, memory_days: int = 60) -> DataFrame:
-    """First article per (symbol, exact title) within ``ttl_hours`` of arrival.
+def judge_news_stream(news: DataFrame, ttl_hours: int = 24, buckets: int = 16, memory_days: int = 60) -> DataFrame:
+    """Every article with its ``outcome``: ``stale`` where the column ``stale`` of
+    ``news`` says so, ``repeated`` if one with its symbol and exact title was kept
+    within ``ttl_hours`` of its arrival, else ``kept``.
 
     Keyed state is grouped by symbol and a hash bucket of the title, so one
     state call covers many titles and a busy symbol is spread over
@@ -61,16 +67,41 @@ def dedup_news_stream(news: DataFrame, ttl_hours: int = 24, buckets: int = 16, m
     def step(key, frames, state: GroupState):
         kept = json.loads(state.get[0]) if state.exists else {}
         pdf = pd.concat(list(frames), ignore_index=True)
-        out = keep_first_within(pdf, kept, window_us)
-        oldest = max(a for times in kept.values() for a in times) - memory_days * DAY_MS * 1000
+        first = first_within(pdf[~pdf["stale"]], kept, window_us).reindex(pdf.index, fill_value=False)
+        newest = max((a for times in kept.values() for a in times), default=0)
+        oldest = newest - memory_days * DAY_MS * 1000
         remembered = {title: [a for a in times if a >= oldest] for title, times in kept.items()}
         state.update((json.dumps({title: times for title, times in remembered.items() if times}),))
-        if len(out):
-            yield out[NEWS_FIELDS]
+        outcome = np.select([pdf["stale"], first], ["stale", "kept"], "repeated")
+        yield pdf[NEWS_FIELDS].assign(outcome=outcome)
 
     bucket = F.pmod(F.xxhash64(F.col("title")), F.lit(buckets))
     return (news.withColumn("_bucket", bucket).groupBy("symbol", "_bucket")
-            .applyInPandasWithState(step, NEWS_SCHEMA, "titles string", "append", GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(step, T.StructType([*NEWS_SCHEMA.fields, T.StructField("outcome", T.StringType())]),
+                                    "titles string", "append", GroupStateTimeout.NoTimeout))
+
+
+def dedup_news_stream(news: DataFrame, ttl_hours: int = 24, buckets: int = 16, memory_days: int = 60) -> DataFrame:
+    """First article per (symbol, exact title) within ``ttl_hours`` of arrival."""
+    judged = judge_news_stream(news.withColumn("stale", F.lit(False)), ttl_hours, buckets, memory_days)
+    return judged.filter(F.col("outcome") == "kept").drop("outcome")
+
+
+def ingest_news_stream(news: DataFrame, score: Callable[[DataFrame], DataFrame], root: str) -> dict[str, str]:
+    """Write the sentiment facts of a stream of articles under ``root/facts`` and,
+    for every batch and symbol, how many were kept, stale and repeated under
+    ``root/outcomes``.  ``score`` turns kept articles into facts.  Writes are keyed
+    by batch, so a restart from ``root/checkpoint`` neither loses nor repeats any."""
+    paths = {k: f"{root}/{k}" for k in ("facts", "outcomes", "checkpoint")}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        judged = batch.persist()  # both writes below read it
+        write_batch(score(judged.filter(F.col("outcome") == "kept").drop("outcome")), paths["facts"], batch_id)
+        write_batch(judged.groupBy("symbol", "outcome").agg(F.count(F.lit(1)).alias("n")), paths["outcomes"], batch_id)
+        judged.unpersist()
+
+    run_available(judge_news_stream(news), handle, paths["checkpoint"])
+    return paths
 
 
 def dedup_news_batch(news: DataFrame, ttl_hours: int = 24) -> DataFrame:
@@ -79,7 +110,7 @@ def dedup_news_batch(news: DataFrame, ttl_hours: int = 24) -> DataFrame:
     window_us = ttl_hours * 3_600_000_000
 
     def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        return keep_first_within(pdf, {}, window_us)[NEWS_FIELDS]
+        return pdf[first_within(pdf, {}, window_us)]
 
     return news.select(*NEWS_FIELDS).groupBy("symbol", "title").applyInPandas(step, NEWS_SCHEMA)
 
