@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.operators import backtest, cleaning, forecast, indicators, market, portfolio, prep, sentiment
+from quantlake.operators import allocation, backtest, cleaning, forecast, indicators, market, portfolio, prep, sentiment
 from quantlake.operators import series as S
 from quantlake.operators.models import (errors_by_round, fit_gbt, fit_sequence_model, forecast_arima, forecast_recursive,
                                         forecast_sequence, predict, score_sentiment)
@@ -470,6 +470,42 @@ def portfolio_risk_job(spark, data_dir):
     return portfolio.portfolio_risk(returns, weights)
 
 
+def _moments(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Aligned prices and member returns, both stored, mean returns and covariances."""
+    aligned = _persist(spark, aligned_prices(spark, data_dir)[0], "aligned_prices")
+    returns = _persist(spark, portfolio.member_returns(aligned), "member_returns")
+    return aligned, returns, portfolio.expected_returns(aligned), portfolio.return_covariance(returns)
+
+
+def efficient_frontier_job(spark, data_dir, points: int = 7):
+    _, _, mu, cov = _moments(spark, data_dir)
+    return allocation.efficient_frontier(mu, cov, points)
+
+
+def rebalance_portfolios_job(spark, data_dir, path: str | None = None):
+    """Trades towards the best weights; return and risk of the current and the
+    suggested weights are stored at ``path`` (default: a new folder)."""
+    _, returns, mu, cov = _moments(spark, data_dir)
+    trades = _persist(spark, allocation.rebalance_portfolios(
+        _t(spark, data_dir, "positions"), load_daily_bars_job(spark, data_dir), portfolio.optimize_portfolios(mu, cov)), "trades")
+    weights = trades.select("portfolio_id", "ticker", F.col("current_weight").alias("current"),
+                            F.col("suggested_weight").alias("suggested")).unpivot(
+        ["portfolio_id", "ticker"], ["current", "suggested"], "kind", "weight")
+    write_table(allocation.weighted_figures(returns, mu, weights), path or work_path(spark, "allocation_figures"))
+    return trades
+
+
+def backtest_portfolios_job(spark, data_dir, path: str | None = None):
+    """Value of every portfolio when its weights are chosen anew each month from past
+    prices.  The weights and the summary are stored under ``path`` (default: a new folder)."""
+    path = path or work_path(spark, "portfolio_backtest")
+    aligned, returns, _, _ = _moments(spark, data_dir)
+    write_table(allocation.monthly_weights(aligned, returns), f"{path}/weights")
+    curves = _persist(spark, allocation.backtest_portfolios(aligned, returns, spark.read.parquet(f"{path}/weights")), "curves")
+    write_table(allocation.backtest_figures(curves), f"{path}/summary")
+    return curves.drop("drawdown")
+
+
 def running_daily_sentiment_job(spark, data_dir):
     return running_daily_sentiment_batch(spark, data_dir)
 
