@@ -2,7 +2,7 @@
 sequence-model forecasts, each spread over articles or series.
 
 No pretrained language or sequence network ships with this library.  Scoring
-takes any model object with ``predict(texts) -> DataFrame[label, confidence]``;
+takes a function that loads a model with ``predict(texts) -> DataFrame[label, confidence]``;
 the default ``LexiconSentimentModel`` is a small deterministic finance-word
 classifier.  Forecast jobs train their models on the data with Spark MLlib.
 """
@@ -10,8 +10,10 @@ classifier.  Forecast jobs train their models on the data with Spark MLlib.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -61,22 +63,34 @@ class LexiconSentimentModel:
         return pd.DataFrame({"label": labels, "confidence": confs})
 
 
-def lexicon_model() -> LexiconSentimentModel:
-    return LexiconSentimentModel()
+PREDICTION = "label string, confidence double, seconds double"
 
 
-PREDICTION = T.StructType([T.StructField("label", T.StringType()), T.StructField("confidence", T.DoubleType())])
+@cache
+def loaded_model(load: Callable[[], object]) -> object:
+    """The model that ``load`` returns, loaded once in each Python worker."""
+    return load()
 
 
-def score_sentiment(df: DataFrame, text_col: str, model=None) -> DataFrame:
-    """Add ``sentiment_label`` (upper case) and ``sentiment_score`` (+confidence
-    for positive, -confidence for negative, 0 otherwise, to 4 places) scored
-    by ``model`` in Arrow batches; blank text scores 0 and NEUTRAL."""
-    model = model or lexicon_model()
+def score_sentiment(df: DataFrame, text_col: str, load_model: Callable[[], object] = LexiconSentimentModel,
+                    batch_size: int = 256) -> DataFrame:
+    """Add ``sentiment_label`` (upper case), ``sentiment_score`` (+confidence
+    for positive, -confidence for negative, 0 otherwise, to 4 places) and
+    ``scoring_seconds``, the time the model took for the text.  Blank text scores 0
+    and NEUTRAL.
 
+    ``load_model`` is called where the texts are, so a large model need not travel
+    with the job; the model gets ``batch_size`` texts at a time."""
     @pandas_udf(PREDICTION)
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return model.predict(texts)
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = loaded_model(load_model)
+        for texts in batches:
+            scored = []
+            for i in range(0, max(len(texts), 1), batch_size):
+                some, began = texts.iloc[i:i + batch_size], time.perf_counter()
+                found = model.predict(some)
+                scored.append(found.assign(seconds=max(time.perf_counter() - began, 1e-9) / max(len(some), 1)))
+            yield pd.concat(scored, ignore_index=True)
 
     blank = F.coalesce(strip(F.col(text_col)) == "", F.lit(True))
     x = df.withColumn("_p", predict(F.col(text_col)))
@@ -86,7 +100,7 @@ def score_sentiment(df: DataFrame, text_col: str, model=None) -> DataFrame:
     return (x.withColumn("sentiment_score", F.when(blank, F.lit(0.0)).otherwise(F.round(signed, 4)))
             .withColumn("sentiment_label", F.when(blank, F.lit("NEUTRAL")).otherwise(F.upper(F.col("_p.label"))))
             .withColumn("confidence", F.when(blank, F.lit(None).cast("double")).otherwise(F.col("_p.confidence")))
-            .drop("_p"))
+            .withColumn("scoring_seconds", F.col("_p.seconds")).drop("_p"))
 
 
 # ---- boosted trees -------------------------------------------------------------------

@@ -486,8 +486,9 @@ def rebalance_portfolios_job(spark, data_dir, path: str | None = None):
     """Trades towards the best weights; return and risk of the current and the
     suggested weights are stored at ``path`` (default: a new folder)."""
     _, returns, mu, cov = _moments(spark, data_dir)
+    positions = _t(spark, data_dir, "positions").join(_t(spark, data_dir, "portfolios"), "portfolio_id", "left_semi")
     trades = _persist(spark, allocation.rebalance_portfolios(
-        _t(spark, data_dir, "positions"), load_daily_bars_job(spark, data_dir), portfolio.optimize_portfolios(mu, cov)), "trades")
+        positions, load_daily_bars_job(spark, data_dir), portfolio.optimize_portfolios(mu, cov)), "trades")
     weights = trades.select("portfolio_id", "ticker", F.col("current_weight").alias("current"),
                             F.col("suggested_weight").alias("suggested")).unpivot(
         ["portfolio_id", "ticker"], ["current", "suggested"], "kind", "weight")

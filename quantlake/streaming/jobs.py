@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quantlake.operators.models import lexicon_model, score_sentiment
+from quantlake.operators.models import score_sentiment
 from quantlake.operators.topics import trending_topics
 from quantlake.session import use_utc, work_path
 from quantlake.sources import news as news_sources
@@ -66,8 +66,9 @@ def trending_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_facts_of(articles: DataFrame) -> DataFrame:
-    scored = score_sentiment(news_sources.prepare_text(articles), "stream_text", lexicon_model())
-    return scored.select("id", "symbol", "source", "ts", "arrival_ts", "title", "sentiment_score", "sentiment_label")
+    scored = score_sentiment(news_sources.prepare_text(articles), "stream_text")
+    return scored.select("id", "symbol", "source", "ts", "arrival_ts", "title", "sentiment_score", "sentiment_label",
+                         "scoring_seconds")
 
 
 def ingest_news_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -76,7 +77,15 @@ def ingest_news_stream_job(spark: SparkSession, data_dir: str, root: str | None
     news = news_sources.normalize_news_messages(_stream(spark, data_dir, "news_messages"), keep_raw_time=True)
     stale = news.withColumn("stale", news_sources.is_stale()).drop("_raw_ts")
     paths = news_streams.ingest_news_stream(stale, sentiment_facts_of, root or work_path(spark, "news_ingest"))
-    return spark.read.schema(news_streams.FACT_SCHEMA).parquet(paths["facts"])
+    return spark.read.schema(news_streams.FACT_SCHEMA).parquet(paths["facts"]).drop("scoring_seconds")
+
+
+def scoring_dashboard_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Watches the facts that the news ingest stores under ``root``."""
+    root = root or work_path(spark, "scoring")
+    ingest_news_stream_job(spark, data_dir, f"{root}/news")
+    facts = spark.readStream.schema(news_streams.FACT_SCHEMA).parquet(f"{root}/news/facts")
+    return news_streams.scoring_dashboard_stream(spark, facts, f"{root}/dashboard")
 
 
 def running_daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:

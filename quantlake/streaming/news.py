@@ -26,7 +26,7 @@ NEWS_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("arrival_ts", T.TimestampType())])
 
 FACT_SCHEMA = ("id string, symbol string, source string, ts timestamp, arrival_ts timestamp, title string, "
-               "sentiment_score double, sentiment_label string")
+               "sentiment_score double, sentiment_label string, scoring_seconds double")
 
 
 def _micros(s: pd.Series) -> pd.Series:
@@ -171,3 +171,22 @@ def article_rates_stream(spark: SparkSession, articles: DataFrame, root: str) ->
 
     run_available(articles, handle, f"{root}/checkpoint")
     return merge_rates(spark.read.parquet(f"{root}/partials"))
+
+
+def scoring_dashboard_stream(spark: SparkSession, facts: DataFrame, root: str, length: str = "5 minutes",
+                             slide: str = "1 minute") -> DataFrame:
+    """Articles, latest score and mean scoring time by symbol and source over
+    sliding windows of arrival.  Each micro-batch appends its part of every window and
+    the result merges the parts, so no row is dropped for lateness."""
+    keys = ["window_start", "symbol", "source"]
+    newest = F.struct("arrival_ts", "id", "title", "sentiment_score")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.groupBy(F.window("arrival_ts", length, slide).alias("w"), "symbol", "source").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("scoring_seconds").alias("seconds"), F.max(newest).alias("newest"))
+        write_batch(windows.withColumn("window_start", F.col("w.start")).drop("w"), f"{root}/partials", batch_id)
+
+    run_available(facts, handle, f"{root}/checkpoint")
+    merged = spark.read.parquet(f"{root}/partials").groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.max("newest")["sentiment_score"].alias("latest_score"), F.sum("seconds").alias("seconds"))
+    return merged.withColumn("mean_latency", F.col("seconds") / F.col("n")).drop("seconds")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta
 
+import pandas as pd
+
 from quantlake.operators import market
 from quantlake.operators.models import score_sentiment
 from quantlake.plans import jobs
@@ -42,6 +44,15 @@ def test_ingest_scores_kept_articles_and_counts_the_others(spark, tmp_path):
         assert dict(map(tuple, outcomes)) == {"kept": 3, "repeated": 1, "stale": 1}
 
 
+def test_dashboard_shows_the_latest_score_in_each_window(spark, tmp_path):
+    rows = [message("Profit surge", 0), message("Crash", 1 / 60), message("A meeting", 1)]
+    rows_of(spark, NEWS_MESSAGES, rows).write.parquet(f"{tmp_path}/in/news_messages.parquet")
+    got = streams.scoring_dashboard_job(spark, f"{tmp_path}/in", f"{tmp_path}/store").collect()
+    assert all(r["mean_latency"] > 0 and (r["symbol"], r["source"]) == ("ACME", "wire") for r in got)
+    windows = {(r["window_start"] - NOON).total_seconds() / 60: (r["n"], (r["latest_score"] > 0) - (r["latest_score"] < 0)) for r in got}
+    assert windows == {-4: (1, 1)} | {m: (2, -1) for m in range(-3, 1)} | {1: (1, -1)} | {m: (1, 0) for m in range(56, 61)}
+
+
 def test_batch_holds_both_sources_with_repeats_and_scores_every_row(spark, tmp_path):
     article = dict(query="q", fetched_at=NOON, title="Strong growth", description="Profit", source=("wire", "Wire"), url="u")
     entries = [dict(feed_url="f", entry_pos=i, fetched_at=NOON, title=f"Fraud probe widens {i}", summary="Heavy loss")
@@ -64,6 +75,20 @@ def test_blank_text_is_neutral(spark):
     assert got[2][1] > 0 > got[3][1] and got[4][1] == 0
 
 
+class CountingModel:
+    """Calls every text positive, as sure as the number of texts it got at once."""
+
+    def predict(self, texts):
+        return pd.DataFrame({"label": "positive", "confidence": float(len(texts))}, index=range(len(texts)))
+
+
+def test_model_gets_texts_in_batches(spark):
+    texts = spark.range(0, 25, numPartitions=1).selectExpr("'text' AS text")
+    scored = score_sentiment(texts, "text", CountingModel, batch_size=10).collect()
+    assert [r["sentiment_score"] for r in scored] == [10.0] * 20 + [5.0] * 5
+    assert all(r["scoring_seconds"] > 0 for r in scored)
+
+
 def test_constraints_count_rows_of_each_broken_rule(spark):
     facts = [dict(sentiment_id=1, symbol_id=1, sentiment_score=0.5, sentiment_label="POSITIVE"),
              dict(sentiment_id=2, symbol_id=9, sentiment_score=1.5, sentiment_label="positive"),
