@@ -5,12 +5,14 @@ channels named ``price:<ticker>``, ``sentiment:<symbol>`` and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.streaming.runner import run_available, write_batch
 
+MESSAGES = "channel string, payload string, event_ts timestamp"
 DEFAULT_PATTERNS = ("price:*", "sentiment:*", "forecast:*")
 
 
@@ -46,16 +48,21 @@ def select_channels(messages: DataFrame, patterns: Sequence[str] = DEFAULT_PATTE
     return messages.filter(cond)
 
 
-def update_feed(spark: SparkSession, ticks: DataFrame, facts: DataFrame, forecasts: DataFrame, root: str,
+def update_feed(spark: SparkSession, prices: Sequence[DataFrame], facts: DataFrame, forecasts: DataFrame, root: str,
                 patterns: Sequence[str] = DEFAULT_PATTERNS) -> DataFrame:
-    """One stream of price and sentiment messages written batch by batch, with
-    the forecast messages of a finished forecast job appended; the feed read
-    back and filtered by ``patterns``."""
-    stream = select_channels(price_messages(ticks).unionByName(sentiment_messages(facts)), patterns)
+    """One stream of price, sentiment and forecast messages whose channels match
+    ``patterns``, stored batch by batch under ``root`` and read back.
+
+    ``prices`` are streams of ticks or bars and ``facts`` one of sentiment facts.
+    The messages of ``forecasts``, a finished table, join the stream as one more run
+    of the forecast job."""
+    published = f"{root}/forecasts"
+    forecast_messages(forecasts).write.mode("append").parquet(published)
+    parts = [*map(price_messages, prices), sentiment_messages(facts), spark.readStream.schema(MESSAGES).parquet(published)]
+    stream = select_channels(reduce(DataFrame.unionByName, parts), patterns)
 
     def handle(batch, batch_id):
         write_batch(batch, f"{root}/messages", batch_id)
 
     run_available(stream, handle, f"{root}/checkpoint")
-    streamed = spark.read.parquet(f"{root}/messages").drop("batch")
-    return streamed.unionByName(select_channels(forecast_messages(forecasts), patterns))
+    return spark.read.schema(MESSAGES).parquet(f"{root}/messages").drop("batch")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quantlake.operators import cleaning
 from quantlake.operators.models import score_sentiment
 from quantlake.operators.topics import trending_topics
 from quantlake.session import use_utc, work_path
@@ -77,7 +78,7 @@ def ingest_news_stream_job(spark: SparkSession, data_dir: str, root: str | None
     news = news_sources.normalize_news_messages(_stream(spark, data_dir, "news_messages"), keep_raw_time=True)
     stale = news.withColumn("stale", news_sources.is_stale()).drop("_raw_ts")
     paths = news_streams.ingest_news_stream(stale, sentiment_facts_of, root or work_path(spark, "news_ingest"))
-    return spark.read.schema(news_streams.FACT_SCHEMA).parquet(paths["facts"]).drop("scoring_seconds")
+    return spark.read.schema(news_streams.FACT_SCHEMA).parquet(paths["facts"]).drop("scoring_seconds", "batch")
 
 
 def scoring_dashboard_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -111,5 +112,6 @@ def update_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = bar_streams.tick_stream(_stream(spark, data_dir, "tick_messages"))
     facts = _stream(spark, data_dir, "sentiment_scores").join(
         read_table(spark, data_dir, "symbols").select("symbol_id", "ticker"), "symbol_id")
+    bars = cleaning.good_bars(cleaning.clean_bar_messages(_stream(spark, data_dir, "bar_feed")))
     forecasts = naive_forecasts(daily_series_of(spark, data_dir))
-    return update_feed(spark, ticks, facts, forecasts, work_path(spark, "update_feed"))
+    return update_feed(spark, [ticks, bars], facts, forecasts, work_path(spark, "update_feed"))

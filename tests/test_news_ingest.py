@@ -36,7 +36,9 @@ def test_ingest_scores_kept_articles_and_counts_the_others(spark, tmp_path):
     rows_of(spark, NEWS_MESSAGES, rows).write.parquet(f"{tmp_path}/in/news_messages.parquet")
     root = f"{tmp_path}/store"
     for _ in range(2):  # the second run finds nothing new
-        facts = streams.ingest_news_stream_job(spark, f"{tmp_path}/in", root).collect()
+        stored = streams.ingest_news_stream_job(spark, f"{tmp_path}/in", root)
+        assert stored.columns == ["id", "symbol", "source", "ts", "arrival_ts", "title", "sentiment_score", "sentiment_label"]
+        facts = stored.collect()
         assert sorted((r["title"], r["sentiment_label"]) for r in facts) == [
             ("Crash", "NEGATIVE"), ("Profit surge", "POSITIVE"), ("Profit surge", "POSITIVE")]
         assert all((r["sentiment_score"] > 0) == (r["sentiment_label"] == "POSITIVE") for r in facts)
@@ -110,6 +112,13 @@ def test_symbol_table_grows_once(spark, tiny_dir, tmp_path):
     assert again.filter("is_new").count() == 0 and spark.read.parquet(path).count() == first.count()
 
 
+def test_feed_streams_every_kind_of_update(spark, tiny_dir):
+    messages = streams.update_feed_job(spark, tiny_dir)
+    assert messages.columns == ["channel", "payload", "event_ts"]
+    kinds = {r["channel"].split(":")[0] for r in messages.select("channel").distinct().collect()}
+    assert kinds == {"price", "sentiment", "forecast"}
+
+
 def test_feed_messages_go_to_channels_named_by_symbol(spark):
     ticks = spark.createDataFrame([("ACME", 1.0, 2.0, 3.0, 0.5, 7.0, NOON, "X")],
                                   "ticker string, close double, open double, high double, low double, volume double, "
