@@ -1,7 +1,9 @@
 """Personal data replaced by surrogates of the same kind and form.
 
 Found are e-mail addresses, IPv4 addresses, payment card numbers, telephone
-numbers, national identity numbers in 3-2-4 form, IBANs, and names after a title.
+numbers, national identity numbers in 3-2-4 form, IBANs, and names after a title:
+all their words and initials there, and each of the words wherever else the same
+text has it with a capital.  Names that a text never gives a title are not found.
 Every one is replaced by another value of its kind: same length and punctuation,
 same case, a valid check digit where there was one, and for names the same
 gender and script.
@@ -45,7 +47,14 @@ TITLES = {
     "male": "Mr Herr Monsieur Señor Sr Sir Господин".split(),
     "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Lady Госпожа".split(),
 }
-_NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
+# Small words inside names, which stay, and words that end a name in a headline.
+PARTICLES = "van von der den de del della di da dos du la le bin ibn zu ter ten".split()
+NO_NAMES = "The And Or But Of In On At To For By With From Is Was Are Has Had Says Said Who When Where Why How".split()
+_SMALL = "".join(c for c in map(chr, range(0x530)) if c.islower())
+_CAPITAL = rf"[^\W\d_{_SMALL}]"
+_WORD = rf"(?!(?:{'|'.join(NO_NAMES)})(?!\w))(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)*"
+_BEFORE = rf"(?:{_CAPITAL}(?:\.[\x20-]?|\x20)|(?:{'|'.join(PARTICLES)})\x20)*"
+_NAME = rf"{_BEFORE}{_WORD}(?:\x20{_BEFORE}{_WORD})*|{_CAPITAL}(?!\w)"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 PATTERNS = (
     ("email", r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
@@ -55,9 +64,12 @@ PATTERNS = (
     ("identity", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     ("phone", r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,4}){1,4}"
               r"|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![\w-])"),
-    ("name", rf"(?<!\w)(?:{_TITLE})\.?\x20(?P<name>{_NAME}(?:\x20{_NAME})?)"),
+    ("name", rf"(?<!\w)(?:{_TITLE})\.?\x20(?P<name>{_NAME})"),
 )
 FOUND = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS))
+# A word, with the initials before it; German and English forms in -s count as the name.
+MENTION = re.compile(rf"(?<!\w)(?P<initials>(?:{_CAPITAL}\.[\x20-]?)*)(?P<word>{_CAPITAL}[^\W\d_]+)(?!\w)")
+LETTERS = re.compile(r"[^\W\d_]+")
 # Every text with a match also matches this one.
 LIKELY = rf"@|[0-9][0-9 ().-]{{5}}|[A-Z]{{2}}[0-9]{{2}}|(?:{_TITLE})\.? "
 
@@ -162,16 +174,24 @@ def _cycle(names: tuple[str, ...], key: bytes) -> dict[str, str]:
 
 
 def _name(text: str, key: bytes, gender: str) -> str:
-    """A listed given name becomes another of its gender; other names keep their
-    length and get other letters of their script, but don't become listed ones."""
+    """A listed given name becomes another of its gender; other names and initials
+    keep their length and get other letters of their script, but don't become
+    listed ones.  Particles and the O in O'Neill stay."""
     script = "cyrillic" if re.search("[а-яА-Я]", text) else "latin"
-    given, out = _cycle(tuple(GIVEN[script, gender]), key), []
-    for word in text.split(" "):
-        new = given.get(word) or _letters(word, script, key)
-        while word not in given and new in given:
+    given = _cycle(tuple(GIVEN[script, gender]), key)
+
+    def replace(m: re.Match) -> str:
+        word = m[0]
+        if word[0].islower() or len(word) == 1 and text[m.end():m.end() + 1] in ("'", "’"):
+            return word
+        if new := given.get(word.capitalize()):
+            return new.upper() if word.isupper() else new
+        new = _letters(word, script, key)
+        while new.capitalize() in given:
             new = _letters(new, script, key)
-        out.append(new)
-    return " ".join(out)
+        return new
+
+    return LETTERS.sub(replace, text)
 
 
 def _letters(word: str, script: str, key: bytes) -> str:
@@ -208,7 +228,33 @@ def find_entities(text: str, key: bytes) -> list[Entity]:
             kind = "male" if title in TITLES["male"] else "female"
         a, b = m.span("name") if m["name"] else m.span()
         found.append((kind, a, b))
-    return [Entity(kind, a, b, REPLACE[kind](text[a:b], key)) for kind, a, b in found]
+    found += _mentions(text, found)
+    return [Entity(kind, a, b, REPLACE[kind](text[a:b], key)) for kind, a, b in sorted(found, key=lambda x: x[1])]
+
+
+def _mentions(text: str, found: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Where else the text has words of the names found in it.  A word counts for
+    the gender that it was first found with."""
+    names: dict[str, str] = {}
+    for kind, a, b in found:
+        if kind in TITLES:
+            for word in LETTERS.findall(text[a:b]):
+                if len(word) > 1 and not word[0].islower():
+                    names.setdefault(word.lower(), kind)
+    if not names:
+        return
+    taken = iter([*found, ("", len(text), len(text))])
+    _, start, end = next(taken)
+    for m in MENTION.finditer(text):
+        word = m["word"].lower()
+        stem = word if word in names else word.removesuffix("s")
+        if stem not in names:
+            continue
+        a, b = m.start(), m.start("word") + len(stem)
+        while end <= a and end < len(text):
+            _, start, end = next(taken)
+        if b <= start or a >= end:
+            yield names[stem], a, b
 
 
 def replace_entities(text: str, entities: list[Entity]) -> str:

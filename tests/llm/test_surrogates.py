@@ -59,3 +59,26 @@ def test_documents_without_personal_data_do_not_change(spark):
     assert len(rows) == len(texts)
     assert all(rows[i].text == t and not rows[i].entities for i, t in enumerate(texts[:-1]))
     assert "3069" not in rows[len(texts) - 1].text
+
+
+def test_whole_names_and_their_other_mentions():
+    text = ("Smith came. Mr John Paul Smith met Mrs J. R. O'Neill-Quick and Herr van der Zorn. SMITH said that Paul, J. Smith "
+            "and O'Neill saw Zorns Haus, Smith's smith and smith@mail.example.")
+    found = surrogates.find_entities(text, KEY)
+    assert [text[e.start:e.end] for e in found] == [
+        "Smith", "John Paul Smith", "J. R. O'Neill-Quick", "van der Zorn", "SMITH", "Paul", "J. Smith", "Neill", "Zorn", "Smith",
+        "smith@mail.example"]
+    new = [e.surrogate for e in found]
+    john, paul, smith = new[1].split()
+    assert {john, paul, smith}.isdisjoint({"John", "Paul", "Smith"})
+    assert (new[0], new[4], new[5], new[9]) == (smith, smith.upper(), paul, smith)
+    assert new[6] == f"{new[2][0]}. {smith}" and new[2][0] != "J"
+    assert new[2][6:8] == "O'" and new[2][8:13] == new[7] and new[3] == f"van der {new[8]}"
+    after = surrogates.replace_entities(text, found)
+    assert not re.search("Smith|SMITH|Paul|John|Neill|Quick|Zorn", after) and "'s smith and" in after
+
+
+def test_names_end_where_the_sentence_goes_on():
+    for text, name in {"Mr. K. left": "K", "Ask Mr Zorn. The end": "Zorn", "Why Mr Zorn Was The Best": "Zorn",
+                       "Mr J.F. Zorn I am": "J.F. Zorn", "Monsieur Jean-Luc Zorn’s": "Jean-Luc Zorn"}.items():
+        assert [text[e.start:e.end] for e in surrogates.find_entities(text, KEY)] == [name]
