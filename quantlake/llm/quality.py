@@ -83,6 +83,19 @@ class Texts:
     def n_symbols(self) -> np.ndarray:
         return self.count(_SYMBOL[self.data])
 
+    @cached_property
+    def letters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Capitals and all letters of each text, in any script."""
+        kinds = _LETTER[np.minimum(self.data, 128)]
+        lead = np.flatnonzero(self.data >= 0xC0)
+        if len(lead):
+            first = self.data[lead].astype(np.int32)
+            second, third, fourth = (self.data[np.minimum(lead + k, len(self.data) - 1)].astype(np.int32) & 63 for k in (1, 2, 3))
+            code = np.where(first < 0xE0, (first & 31) << 6 | second, (first & 15) << 12 | second << 6 | third)
+            code = np.where(first < 0xF0, code, (first & 7) << 18 | second << 12 | third << 6 | fourth)
+            kinds[lead] = _LETTER[np.minimum(code, len(_LETTER) - 1)]
+        return self.count(kinds == 2), self.count(kinds > 0)
+
     @cached_property
     def n_dup_lines(self) -> np.ndarray:
         """Lines with a word that equal an earlier line of the same text."""
@@ -125,7 +138,10 @@ def _table(chars: bytes) -> np.ndarray:
 
 _SYMBOL = _table(SYMBOLS)
 _WORD_CHAR = ~_table(b" \t\n\v\f\r" + bytes(range(0x80, 0xC0)))
-_CAPITAL, _SMALL, _SHOUT = _table(bytes(range(65, 91))), _table(bytes(range(97, 123))), _table(b"!")
+_SHOUT = _table(b"!")
+# By code point: 2 for capitals, 1 for other letters.  The last entry, an
+# ideograph, stands for all code points after it.
+_LETTER = np.array([c.isalpha() + (c.isalpha() and c.isupper()) for c in map(chr, range(0x20001))], np.uint8)
 
 
 class Rule(NamedTuple):
@@ -150,7 +166,9 @@ def shouts(t: Texts) -> np.ndarray:
 
 
 def all_capitals(t: Texts) -> np.ndarray:
-    return t.count(_CAPITAL[t.data]) > t.count(_SMALL[t.data])
+    """Capitals are most of the letters.  Scripts without capitals have none."""
+    capitals, letters = t.letters
+    return 2 * capitals > letters
 
 
 def doubles_words(t: Texts) -> np.ndarray:

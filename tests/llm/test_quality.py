@@ -47,3 +47,10 @@ def test_keep_good_returns_rows_unchanged(spark):
     assert kept.schema == docs.schema
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3]
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_capitals_are_measured_against_letters_of_every_script():
+    texts = ["Учёные прочли DNA древних людей и нашли в ней следы", "οι επιστήμονες διάβασαν το DNA", "قرأ العلماء DNA القديم",
+             "과학자들은 고대 DNA 를 읽었다", "𠀀𠀁𠀂𠀃 DNA", "— … “DNA” 12", "ПРОДАЮ ГАРАЖ НЕДОРОГО dna", "BUY NOW ok", "Buy now", "12", None]
+    got = quality.all_capitals(quality.Texts.of(pa.array(texts, pa.string()))).tolist()
+    assert got == [False] * 5 + [True] * 3 + [False] * 3
