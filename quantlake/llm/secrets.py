@@ -4,9 +4,10 @@ Patterns alone report assignments to secret-looking names, access key ids and
 long hexadecimal strings.  Base64 and hexadecimal candidates are also decoded
 and parsed, and reported only when the decoded bytes are what they claim to be:
 
-* ``key``: a private key block whose body decodes, or a bare candidate holding
-  a DER sequence whose nested lengths add up exactly and which begins with a
-  small version number, or the fields of an OpenSSH private key;
+* ``key``: a DER sequence whose nested lengths add up exactly and which begins
+  with a small version number, or the fields of an OpenSSH private key, in a
+  private key block or bare, on one line or several.  Of a block whose header
+  lines say that it is encrypted, only the length can be checked;
 * ``jwt``: three dot-separated base64url parts whose first two are JSON
   objects, the first with a signing algorithm.
 
@@ -41,9 +42,16 @@ BASE_PATTERNS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
-PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+?)-----END \1-----")
+PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----([^-]*(?:-(?!----)[^-]*)*)-----END \1-----")
+# Header lines of a block; where line breaks were lost, a value ends at white space.
+HEADERS = (re.compile(r"\s*(?:[A-Za-z][\w-]*:[^\n]*\n\s*)+"), re.compile(r"\s*(?:[A-Za-z][\w-]*:\s*\S+\s+)+"))
 TOKEN = re.compile(r"(?<![\w.-])(eyJ[\w-]+)\.([\w-]+)\.([\w-]+)", re.ASCII)
 ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
+# Line breaks may be written as escapes.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+WRAPPED = re.compile(rf"[A-Za-z0-9+/]+(?:{_BREAK}[A-Za-z0-9+/]+)*")
+# How keys begin in base64 and hexadecimal.
+BEGINS = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?=M|b3BlbnNzaC1rZXktdjE|30|6[Ff]70656[Ee]737368)[A-Za-z0-9+/]{40}")
 # Every text with a match of any pattern above also matches this one.
 LIKELY = (r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]|[0-9a-f]{32}"
           r"|[A-Za-z0-9+/]{40}|PRIVATE KEY-----|eyJ")
@@ -93,11 +101,76 @@ def is_private_key(data: bytes) -> bool:
     return versioned and inner[1][0] in (0x02, 0x04, 0x30) or encrypted and _der_parts(inner[0][1]) is not None
 
 
+def _key_size(data: bytes) -> int:
+    """How many bytes the key has that ``data`` begins with, by its own account;
+    0 if it does not begin like one."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for _ in range(3):
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        # Public keys, then all private ones in one field.
+        fields = int.from_bytes(data[at:at + 4], "big") + 1
+        at += 4
+        while fields and at < len(data):
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+            fields -= 1
+        return 0 if fields else at
+    if len(data) < 8 or data[0] != 0x30:
+        return 0
+    more = data[1] & 0x7F if data[1] & 0x80 else 0
+    if more > 4 or data[2 + more] not in (0x02, 0x30):
+        return 0
+    return 2 + more + (int.from_bytes(data[2:2 + more], "big") if more else data[1])
+
+
+def _bare_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Keys outside blocks, on one line or several.  A key's own length tells where
+    it ends, as the line after it may look like more of it."""
+    end = 0
+    for m in BEGINS.finditer(text):
+        if m.start() < end or not (m[0].startswith("b3Bl") or _key_size(_decoded(m[0]))):
+            continue
+        parts = re.split(f"({_BREAK})", WRAPPED.match(text, m.start())[0])
+        body = "".join(parts[::2])
+        in_hex = re.fullmatch("[0-9A-Fa-f]+", m[0])
+        if in_hex:
+            body = re.match("(?:[0-9A-Fa-f]{2})+", body)[0]
+        size = _key_size(_decoded(body[:len(body) // 4 * 4]))
+        left = 2 * size if in_hex else -(-4 * size // 3)
+        if not 0 < left <= len(body) or not is_private_key(_decoded(body[:left])):
+            continue
+        at = m.start()
+        for i, part in enumerate(parts):
+            if i % 2 == 0:
+                if left <= len(part):
+                    break
+                left -= len(part)
+            at += len(part)
+        if left == len(part):
+            end = at + left
+            end += len(re.match("={0,2}", text[end:end + 2])[0])
+            yield m.start(), end
+
+
+def is_key_block(body: str) -> bool:
+    """Whether the text between the lines that begin and end a private key block
+    is one: after any header lines, a key, or whole blocks of a cipher if the
+    headers say so."""
+    body = re.sub(r"\\+r|\r", "", body)
+    body = re.sub(r"\\+n", "\n", body)
+    for headers in HEADERS:
+        found = headers.match(body)
+        data = _decoded(body[found.end():] if found else body)
+        if is_private_key(data) or found and re.search("ENCRYPTED|DEK-Info", found[0]) and len(data) >= 16 and len(data) % 8 == 0:
+            return True
+    return False
+
+
 def _decoded(text: str) -> bytes:
     """Bytes of a hexadecimal or base64 string; empty if it is neither."""
     body = re.sub(r"\\n|\s", "", text)
     try:
-        if re.fullmatch(r"(?:[0-9a-f]{2})+", body):
+        if re.fullmatch(r"(?:[0-9a-fA-F]{2})+", body):
             return bytes.fromhex(body)
         body = body.rstrip("=").translate({45: "+", 95: "/"})
         return base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
@@ -118,7 +191,8 @@ def find_secrets(text: str) -> list[Span]:
     """All secrets of a text by start, then kind."""
     spans = [Span(kind, *m.span()) for kind, pattern, group, least in BASE_PATTERNS
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    blocks = [m.span() for m in PEM.finditer(text) if len(_decoded(m[2])) >= 16]
+    blocks = [m.span() for m in PEM.finditer(text) if is_key_block(m[2])]
+    blocks += [x for x in _bare_keys(text) if not any(a <= x[0] < b for a, b in blocks)]
     spans += [Span("key", *x) for x in blocks]
     spans += [Span("key", *m.span()) for m in ENCODED.finditer(text)
               if not any(a <= m.start() < b for a, b in blocks) and is_private_key(_decoded(m[0]))]
