@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quantlake.llm.words import pieces
 
@@ -38,6 +40,8 @@ END_ID = 1
 WAITING = 512
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# Splitting a longer run of white space would overflow the stack of the fast tokenizer.
+LONG_SPACE = re.compile(r"(?<!\s)\s{20000}")
 PIECES = ("doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -49,9 +53,20 @@ def tokenizer(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def encode(tokens: tiktoken.Encoding, text: str) -> np.ndarray:
+@lru_cache(maxsize=2)
+def slow_tokenizer(folder: str, name: str = "byte_bpe_50k") -> Tokenizer:
+    """The same vocabulary as ``tokenizer``: slower, for texts of any form."""
+    return Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+
+
+def encode(folder: str, text: str) -> np.ndarray:
     """Ids of a text; the end-of-text marker, where written out, is one id."""
-    ids = (tokens.encode(text, allowed_special="all") if END_OF_TEXT in text else tokens.encode_ordinary(text))
+    if LONG_SPACE.search(text):
+        ids = slow_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    elif END_OF_TEXT in text:
+        ids = tokenizer(folder).encode(text, allowed_special="all")
+    else:
+        ids = tokenizer(folder).encode_ordinary(text)
     ids.append(END_ID)
     return np.array(ids, "<u4")
 
@@ -171,7 +186,6 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, key: str = "
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches) -> Iterator[pa.RecordBatch]:
-        tokens = tokenizer(tokenizer_dir)
         packer = Packer(TaskContext.get().partitionId() << 40, window)
         kind = None
 
@@ -184,7 +198,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, key: str = "
         for batch in pieces(batches, "text"):
             kind = batch.column("doc_id").type
             for doc_id, body in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                packer.add(doc_id, encode(tokens, body or ""))
+                packer.add(doc_id, encode(tokenizer_dir, body or ""))
             yield batch_of(packer.rows())
         packer.finish()
         if kind is not None:

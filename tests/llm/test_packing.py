@@ -29,7 +29,7 @@ def folder():
 
 def test_every_id_is_packed_once(spark, folder):
     from tokenizers import Tokenizer
-    texts = [*ODD_TEXTS, "a <|endoftext|> b", *[prose(50 + 37 * i, i) for i in range(60)]]
+    texts = [*ODD_TEXTS, "a <|endoftext|> b", "x" + " " * 1_000_000 + "y\n", *[prose(50 + 37 * i, i) for i in range(60)]]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rows = packing.pack(documents(spark, texts).repartition(3), folder).collect()
     docs, sequences = {}, {}
