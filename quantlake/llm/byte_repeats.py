@@ -12,8 +12,9 @@ anchors at equal distances.  A run of suffixes with one anchor travels as one ro
 a key of the bytes that all of them contain and a key of the bytes that any contains:
 
 * If no other row has the first key, none of its suffixes repeats.
-* If all rows with the first key have the same second one, all of its suffixes repeat.
-* Otherwise the next pass splits the run, down to single suffixes at the last pass,
+* If another row has both keys, all of its suffixes repeat.  Where others share only the
+  first key, one of the equal rows goes on, so that these still find it.
+* Otherwise the run goes on and is split, down to single suffixes at the last pass,
   where both keys are of the whole window.
 
 Only the last digit tells suffixes of a run apart, and few runs get there.  Every pass is
@@ -34,11 +35,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm.words import mix, pieces, span_keys, text_bytes
+from quantlake.llm.words import mix, pieces, rolling_keys, span_keys, text_bytes
 
 WINDOW = 200
-# Suffixes in a row at each pass; the first is how many places a window has for its anchor.
-RUNS = (100, 5, 1)
+# Suffixes in a row at each pass, and whether the pass tells rows with equal first keys
+# apart by their second.  The first number is how many places a window has for its anchor.
+PASSES = ((100, False), (100, True), (5, False), (1, True))
 _STEP = 1 << 18
 _PLACE = np.uint64((1 << 20) - 1)
 _OWNER = np.uint64(0xA24BAED4963EE407)
@@ -68,11 +70,11 @@ def anchored(data: np.ndarray, offsets: np.ndarray, window: int, places: int) ->
     found, digit = [], window - places + 1
     for begin in range(0, len(data) - window + 1, _STEP):
         part = data[begin:begin + _STEP + window - 1]
-        at = np.arange(len(part) - digit + 1)
-        keys = span_keys(part, at, at + digit) & ~_PLACE | at.astype(np.uint64)
-        anchor = (least_of(keys, places) & _PLACE).astype(np.int64) + begin
+        keys = rolling_keys(part, digit) & ~_PLACE
+        anchor = (least_of(keys | np.arange(len(keys), dtype=np.uint64), places) & _PLACE).astype(np.int64) + begin
         start = np.arange(begin, begin + len(anchor))
-        inside = start + window <= offsets[np.searchsorted(offsets, start, side="right")]
+        bounds = np.clip(offsets, begin, begin + len(anchor))
+        inside = start + window <= np.repeat(offsets[1:], np.diff(bounds))
         anchor, start = anchor[inside], start[inside]
         new = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
         found.append((anchor[new], start[new], np.append(start[new[1:] - 1], start[-1:])))
@@ -110,15 +112,16 @@ def _descend(batch: pa.RecordBatch, window: int, passes: int):
     """Repeat the passes made so far on a batch of texts.  Returns the texts, the runs
     known to repeat, and the undecided ones with the keys of the next pass."""
     data, offsets = text_bytes(batch.column("text"))
-    runs, repeated = anchored(data, offsets, window, RUNS[0]), []
-    for turn, size in enumerate(RUNS):
+    runs, repeated = anchored(data, offsets, window, PASSES[0][0]), []
+    for turn, (size, by_whole) in enumerate(PASSES):
         runs = split(runs, size)
         keys = run_keys(data, runs, size, window)
         if turn == passes:
             return data, offsets, repeated, runs, keys
         owner = np.searchsorted(offsets, runs.first, side="right") - 1
-        repeated.append(runs.take(_among(keys[0], owner, batch.column(f"repeated{turn}"))))
-        runs = runs.take(_among(keys[0], owner, batch.column(f"open{turn}")))
+        listed = keys[1] if by_whole else keys[0]
+        repeated.append(runs.take(_among(listed, owner, batch.column(f"repeated{turn}"))))
+        runs = runs.take(_among(listed, owner, batch.column(f"open{turn}")))
     return data, offsets, repeated, runs, None
 
 
@@ -139,20 +142,21 @@ def _rows(docs: DataFrame, window: int, passes: int) -> DataFrame:
 
 
 def _decide(rows: DataFrame, turn: int) -> DataFrame:
-    """For each document the keys of its runs that repeat, and of those still open."""
-    if turn == len(RUNS) - 1:
-        groups, same = rows.groupBy("common", "whole").agg(F.count("*").alias("n")), F.lit(True)
+    """For each document the keys of its runs that repeat, and of those that go on."""
+    if PASSES[turn][1]:
+        groups = rows.groupBy("common", "whole").agg(F.count("*").alias("n"), F.min("doc").alias("first"))
+        on, repeated, open_ = ["key", "whole"], F.col("n") > 1, (F.col("n") == 1) | (F.col("doc") == F.col("first"))
     else:
-        groups = rows.groupBy("common").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-        same = F.col("least") == F.col("most")
+        groups = rows.groupBy("common").agg(F.count("*").alias("n"), F.min("whole").alias("first"), F.max("whole").alias("last"))
+        groups, on = groups.where("n > 1"), ["key"]
+        repeated, open_ = F.col("first") == F.col("last"), F.col("first") != F.col("last")
     # Joined by another form of the key, both sides are shuffled for the join itself,
     # and Spark can split a key that very many documents have.
     key = F.bitwise_not("common").alias("key")
-    on = ["key", "whole"] if turn == len(RUNS) - 1 else ["key"]
-    groups = groups.where("n > 1").select(key, *on[1:], same.alias("same"))
-    found = rows.select("doc", "common", key, *on[1:]).join(groups, on)
-    return found.groupBy("doc").agg(F.collect_set(F.when(F.col("same"), F.col("common"))).alias(f"repeated{turn}"),
-                                    F.collect_set(F.when(~F.col("same"), F.col("common"))).alias("open"))
+    found = rows.select("doc", key, *on[1:]).join(groups.select(key, *groups.columns[1:]), on)
+    listed = F.col("whole") if PASSES[turn][1] else F.bitwise_not("key")
+    return found.groupBy("doc").agg(F.collect_set(F.when(repeated, listed)).alias(f"repeated{turn}"),
+                                    F.collect_set(F.when(open_, listed)).alias("open"))
 
 
 def drop_repeated_strings(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,7 +169,7 @@ def drop_repeated_strings(docs: DataFrame, window: int = WINDOW, key: str = "doc
     source = docs.select(docs[key].alias("doc_id"), docs[text].cast("string").alias("text"))
     source = source.withColumn("doc", F.xxhash64("doc_id", "text"))
     known = source
-    for turn in range(len(RUNS)):
+    for turn in range(len(PASSES)):
         decided = _decide(_rows(known, window, turn), turn)
         open_ = F.when(F.size("open") > 0, F.col("open")).alias(f"open{turn}")
         known = known.join(decided.select("doc", f"repeated{turn}", open_), "doc", "left")
@@ -175,10 +179,10 @@ def drop_repeated_strings(docs: DataFrame, window: int = WINDOW, key: str = "doc
 def _remove(docs: DataFrame, window: int) -> DataFrame:
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            data, offsets, repeated, _, _ = _descend(batch, window, len(RUNS))
+            data, offsets, repeated, _, _ = _descend(batch, window, len(PASSES))
             first, last = (np.concatenate([getattr(x, name) for x in repeated]) for name in ("first", "last"))
             order = np.argsort(first)
-            first, end = first[order], last[order] + window
+            first, end = first[order], np.maximum.accumulate(last[order] + window)
             owner = np.searchsorted(offsets, first, side="right") - 1
             new = np.flatnonzero(np.append(True, (first[1:] > end[:-1]) | (owner[1:] != owner[:-1]))[:len(first)])
             first, end, owner = first[new], np.append(end[new[1:] - 1], end[-1:]), owner[new]

@@ -123,6 +123,15 @@ def span_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int
     return mix(keys ^ (ends - starts).astype(np.uint64))
 
 
+def rolling_keys(data: np.ndarray, n: int, seed: int = 1) -> np.ndarray:
+    """A key of every ``n`` consecutive bytes, by where they start; the low bits are
+    weak.  For pieces of data of up to ``2 * _STEP`` bytes."""
+    letters = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(2 * seed + 1))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(letters[data] * _UP[:len(data)], out=sums[1:])
+    return (sums[n:] - sums[:-n]) * _DOWN[:len(data) - n + 1]
+
+
 def run_keys(keys: np.ndarray, n: int, seed: int = 1) -> np.ndarray:
     """A key of every ``n`` consecutive keys, by where they start."""
     if len(keys) < n:

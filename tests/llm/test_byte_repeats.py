@@ -64,7 +64,7 @@ def test_runs_hold_every_suffix_once(letters, monkeypatch):
     pick = np.random.default_rng(letters)
     data, offsets = pick.integers(0, letters, 1500).astype(np.uint8), np.array([0, 0, 150, 700, 1500])
     runs = byte_repeats.anchored(data, offsets, 200, 100)
-    for size in byte_repeats.RUNS:
+    for size, _ in byte_repeats.PASSES:
         runs = byte_repeats.split(runs, size)
         assert (runs.last - runs.first < size).all()
         starts = [x for a, b in zip(runs.first, runs.last, strict=True) for x in range(a, b + 1)]
