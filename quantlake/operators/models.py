@@ -156,6 +156,10 @@ def naive_forecasts(series: DataFrame, horizon: int = 7, keys=("ticker",)) -> Da
 
 # ---- ARIMA ---------------------------------------------------------------------------
 
+# A pure cycle has roots on the unit circle; rounding may put them just outside.
+UNIT_ROOT_TOLERANCE = 1e-6
+
+
 def _lagmat(x: np.ndarray, lags: int) -> np.ndarray:
     n = len(x)
     return np.column_stack([x[lags - i - 1:n - i - 1] for i in range(lags)]) if lags else np.empty((n - lags, 0))
@@ -181,7 +185,7 @@ def fit_arma_hr(d: np.ndarray, p: int, q: int):
     resid[rows] = d[rows] - Z @ coef
     if not np.all(np.isfinite(coef)):
         raise ValueError("fit did not converge")
-    if p and np.abs(np.roots([1.0, *-coef[1:1 + p]])).max(initial=0.0) >= 1.0:
+    if p and np.abs(np.roots([1.0, *-coef[1:1 + p]])).max(initial=0.0) > 1.0 + UNIT_ROOT_TOLERANCE:
         raise ValueError("fit is not stationary")
     return coef, resid
 

@@ -16,9 +16,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.operators import allocation, backtest, cleaning, forecast, indicators, market, portfolio, prep, sentiment
+from quantlake.operators import (allocation, backtest, cleaning, forecast, indicators, market, portfolio, prep, sentiment,
+                                 text_model)
 from quantlake.operators import series as S
-from quantlake.operators.models import (errors_by_round, fit_gbt, fit_sequence_model, forecast_arima, forecast_recursive,
+from quantlake.operators.models import (LexiconSentimentModel, errors_by_round, fit_gbt, fit_sequence_model, forecast_arima, forecast_recursive,
                                         forecast_sequence, predict, score_sentiment)
 from quantlake.plans import features
 from quantlake.session import use_utc, work_path
@@ -513,16 +514,39 @@ def running_daily_sentiment_job(spark, data_dir):
 
 # ---- models --------------------------------------------------------------------------
 
-def score_sentiment_job(spark, data_dir):
+def train_sentiment_model_job(spark, data_dir, path: str | None = None):
+    """Learn sentiment from stored labelled articles and predict the latest 15% of them.
+
+    Writes under ``path`` the model (for ``model_path`` of the scoring jobs), its accuracy
+    beside that of always predicting the commonest label, and precision and recall."""
+    root = path or work_path(spark, "sentiment_model")
+    facts = text_model.labelled_snippets(_t(spark, data_dir, "sentiment_scores")).withColumn("series", F.lit("all"))
+    split = prep.time_split(facts, keys=["series"], order=["ts", "sentiment_id"])
+    split = _persist(spark, split.select("sentiment_id", "ts", "actual", "text_snippet", "split"), "snippets")
+    train, val, test = (split.where(F.col("split") == x) for x in ("train", "val", "test"))
+    write_table(text_model.fit_text_model(train, val, "text_snippet", "actual"), f"{root}/model")
+    write_table(text_model.predict_labels(test, text_model.load_text_model(spark, f"{root}/model")), f"{root}/test")
+    predicted = spark.read.parquet(f"{root}/test")
+    write_table(text_model.accuracy(predicted, train), f"{root}/accuracy")
+    write_table(text_model.precision_recall(predicted), f"{root}/labels")
+    return predicted
+
+
+def _sentiment_model(spark, model_path: str | None):
+    """The trained model saved at ``model_path``, or the word lists."""
+    return text_model.load_text_model(spark, model_path) if model_path else LexiconSentimentModel
+
+
+def score_sentiment_job(spark, data_dir, model_path: str | None = None):
     texts = news_sources.prepare_text(normalize_news_messages_job(spark, data_dir))
-    return score_sentiment(texts, "batch_text").select("id", "symbol", "batch_text", "sentiment_score",
+    return score_sentiment(texts, "batch_text", _sentiment_model(spark, model_path)).select("id", "symbol", "batch_text", "sentiment_score",
                                                         "sentiment_label", "confidence")
 
 
-def batch_sentiment_scoring_job(spark, data_dir):
+def batch_sentiment_scoring_job(spark, data_dir, model_path: str | None = None):
     batch = news_sources.news_batch(_t(spark, data_dir, "api_articles"), _t(spark, data_dir, "feed_entries"))
     texts = news_sources.prepare_text(batch).withColumnRenamed("batch_text", "text")
-    scored = score_sentiment(texts, "text").select("id", "origin", "title", "text", "source", "ts",
+    scored = score_sentiment(texts, "text", _sentiment_model(spark, model_path)).select("id", "origin", "title", "text", "source", "ts",
                                                    "sentiment_score", "sentiment_label")
     root = work_path(spark, "batch_scoring")
     write_table(scored, f"{root}/scored", "parquet")

@@ -60,6 +60,16 @@ def test_arima_follows_a_trend():
     assert abs(pred[0] - (100 + 0.5 * 200 + np.sin(200 / 3.0))) < 2.0
 
 
+def test_arima_keeps_cycles_bounded_and_refuses_growth():
+    t = np.arange(300, dtype=float)
+    for period in (2.5, 3.0, 7.0, 11.0):
+        y = 50 + np.cumsum(np.sin(t / period))
+        pred = models.arima_forecast(y, (2, 1, 2), 200)
+        assert np.abs(pred - y.mean()).max() < 3 * np.ptp(y)
+    with pytest.raises(ValueError, match="stationary"):
+        models.arima_forecast(np.cumsum(1.05 ** t), (1, 1, 0), 5)
+
+
 def test_sentiment_scores_and_labels(spark):
     df = spark.createDataFrame([("1", "Shares rally on record profit"), ("2", "Hack and lawsuit trigger selloff"),
                                 ("3", "   "), ("4", "Company publishes report")], "id string, text string")
