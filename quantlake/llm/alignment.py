@@ -13,8 +13,8 @@ these distinct pairs a place in a dense vector of counts.  The first pass over t
 corpus fills one vector in each task, and the vectors are summed in a tree.  The
 second pass aligns the documents again and looks the counts up.
 
-Neither tokenizer joins what stands before white space with the white space, so
-texts are cut there and each distinct piece is aligned only once in a task.
+Texts are aligned many at a time, as arrays.  Neither tokenizer joins a character with a
+space behind it, so very long texts are read in parts that begin at a space.
 
 Texts that are NULL or empty, or whose tokens do not give back their bytes, have
 no tokens.  Repeated rows are aligned and counted one by one.
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -37,12 +37,9 @@ from pyspark.sql import functions as F
 from quantlake.llm import packing
 from quantlake.llm.words import mix, pieces
 
-# White space as A sees it; a piece starts at the ASCII characters among it.
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_WIDE = r"[^\S\x1c-\x1f\t-\r ]"
-PIECE = re.compile(rf"{_SPACE}*{_OTHER}+(?:{_WIDE}{_SPACE}*{_OTHER}+)*(?:{_SPACE}+\Z)?|{_SPACE}+")
-KNOWN_PIECES = 200_000
-KNOWN_LENGTH = 64
+# Longer texts are read in parts of about this many characters.
+PART = 1 << 20
+_BREAK = re.compile(r"(?<=[^\s]) (?=[^\s])")
 # Vectors meet in ever fewer tasks, each of which holds one sum.
 SUM_TASKS = (64, 8, 1)
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -95,10 +92,12 @@ class Tokenizers:
         self.folder, self.a = folder, packing.tokenizer(folder)
         self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.space = self.b.piece_to_id("▁")
         self.a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode()
                         for i, x in enumerate(names)]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes))
+        self.written = [f"{i}{end}" for side, ends in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))
+                        for end in ends for i in range(len(side))]
 
     def encode_a(self, text: str) -> list[int]:
         if packing.LONG_SPACE.search(text):
@@ -110,11 +109,6 @@ class Tokenizers:
                 slow.encode_special_tokens = False
         return self.a.encode_ordinary(text)
 
-    def encode_b(self, text: str) -> list[int]:
-        """Ids of a piece of a text.  The tokenizer itself puts a space before
-        what it reads: it stands for the piece's own, or is taken off again."""
-        return self.b.encode(text[1:]) if text[0] == " " else self.b.encode(text)[1:]
-
     def possible_pairs(self) -> np.ndarray:
         """Every pair of ids whose tokens can end together, as one number each."""
         width, by_a, by_b = len(self.b_bytes), defaultdict(list), defaultdict(list)
@@ -126,47 +120,62 @@ class Tokenizers:
         return np.array(sorted(pairs), np.int64)
 
 
+def parts(text: str) -> list[str]:
+    """The text behind a space, in parts that all begin with one."""
+    text, out, begin = " " + text, [], 0
+    while (cut := _BREAK.search(text, begin + PART)) is not None:
+        out.append(text[begin:cut.start()])
+        begin = cut.start()
+    return [*out, text[begin:]]
+
+
 class Aligned(NamedTuple):
-    """A piece of a text: numbers of tokens and groups, its groups written out,
-    and the pairs linked in it."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: np.ndarray
-
-
-def align_piece(tokens: Tokenizers, text: str) -> Aligned | None:
-    """None if the tokens do not give back the bytes of the text."""
-    a, b, whole = tokens.encode_a(text), tokens.encode_b(text), text.encode()
-    a_bytes, b_bytes = [tokens.a_bytes[i] for i in a], [tokens.b_bytes[i] for i in b]
-    if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-        return None
-    _, last_a, last_b = np.intersect1d(np.cumsum([len(x) for x in a_bytes]), np.cumsum([len(x) for x in b_bytes]),
-                                       assume_unique=True, return_indices=True)
-    pairs = np.array(a)[last_a] * len(tokens.b_bytes) + np.array(b)[last_b]
-    groups, i, j = [], 0, 0
-    for end_a, end_b in zip((last_a + 1).tolist(), (last_b + 1).tolist(), strict=True):
-        groups.append(f"{','.join(map(str, a[i:end_a]))}|{','.join(map(str, b[j:end_b]))}")
-        i, j = end_a, end_b
-    return Aligned(len(a), len(b), len(groups), ";".join(groups), pairs)
-
-
-class Known(dict):
-    """Results of ``learn`` by piece.  Starts anew when full; long pieces are not kept."""
-
-    def __init__(self, learn):
-        super().__init__()
-        self.learn = learn
-
-    def __missing__(self, piece: str):
-        found = self.learn(piece)
-        if len(piece) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_PIECES:
-                self.clear()
-            self[piece] = found
-        return found
+    """Tokens of many texts: ids of A and B, how many of each a text has, and the places
+    in ``a`` and ``b`` of the tokens that end together, which close the groups."""
+
+    a: np.ndarray
+    b: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    last_a: np.ndarray
+    last_b: np.ndarray
+
+
+def align_texts(tokens: Tokenizers, texts: list[str | None]) -> Aligned:
+    """A text whose tokens do not give back its bytes has none."""
+    cut = [parts(t) if t else [] for t in texts]
+    flat = [x for one in cut for x in one]
+    a, b = [tokens.encode_a(x) for x in flat], tokens.b.encode([x[1:] for x in flat], num_threads=1)
+    of_a, of_b = tokens.a_bytes.__getitem__, tokens.b_bytes.__getitem__
+    true = [b"".join(map(of_a, x)) == y.encode() == b"".join(map(of_b, z)) for x, y, z in zip(a, flat, b, strict=True)]
+    ends = np.cumsum([0, *map(len, cut)]).tolist()
+    kept = [range(i, j) if all(true[i:j]) else range(0) for i, j in zip(ends, ends[1:], strict=False)]
+    a, b = ([np.array(side[i], np.int64) for one in kept for i in one] for side in (a, b))
+    of = np.repeat(np.arange(len(texts)), [len(x) for x in kept])
+    n_a, n_b = (np.bincount(of, [len(x) for x in side], len(texts)).astype(np.int64) for side in (a, b))
+    a, b = (np.concatenate([*side, np.zeros(0, np.int64)]) for side in (a, b))
+    end_a, end_b = np.cumsum(tokens.a_sizes[a]), np.cumsum(tokens.b_sizes[b])
+    near = np.searchsorted(end_b, end_a)
+    together = end_b[near] == end_a if len(b) else np.zeros(0, bool)
+    return Aligned(a, b, n_a, n_b, np.flatnonzero(together), near[together])
+
+
+def written_groups(found: Aligned, tokens: Tokenizers) -> list[str]:
+    """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
+    closes_a, closes_b = np.zeros(len(found.a), bool), np.zeros(len(found.b), bool)
+    closes_a[found.last_a] = closes_b[found.last_b] = True
+    group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+    order = np.zeros(len(found.a) + len(found.b), np.int64)
+    width_a, width_b = len(tokens.a_bytes), len(tokens.b_bytes)
+    # A group's A tokens stand before its B tokens.
+    order[np.arange(len(found.a)) + np.append(0, found.last_b + 1)[group_a]] = found.a + width_a * closes_a
+    order[np.arange(len(found.b)) + (found.last_a + 1)[group_b]] = found.b + width_b * closes_b + 2 * width_a
+    ends = np.append(0, np.cumsum(found.n_a + found.n_b)).tolist()
+    return ["".join(map(tokens.written.__getitem__, order[i:j].tolist()))[:-1] for i, j in zip(ends, ends[1:], strict=False)]
+
+
+def _pairs(found: Aligned, tokens: Tokenizers) -> np.ndarray:
+    return found.a[found.last_a] * len(tokens.b_bytes) + found.b[found.last_b]
 
 
 def count_links(docs: DataFrame, folder: str, slots: PerfectHash) -> np.ndarray:
@@ -175,19 +184,10 @@ def count_links(docs: DataFrame, folder: str, slots: PerfectHash) -> np.ndarray:
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         tokens, counts = Tokenizers(folder), np.zeros(len(places.value.keys), np.int64)
-        known = Known(lambda piece: align_piece(tokens, piece))
         for batch in pieces(batches, "text"):
-            seen, found = Counter(), {}
-            for text in batch.column("text").to_pylist():
-                cut = PIECE.findall(" " + text) if text else []
-                aligned = [known[x] for x in cut]
-                if None not in aligned:
-                    seen.update(cut)
-                    found.update(zip(cut, aligned, strict=True))
-            if found:
-                pairs = np.concatenate([found[x].pairs for x in seen])
-                times = np.repeat(np.fromiter(seen.values(), np.int64), [len(found[x].pairs) for x in seen])
-                np.add.at(counts, places.value(pairs), times)
+            found = align_texts(tokens, batch.column("text").to_pylist())
+            pairs, times = np.unique(_pairs(found, tokens), return_counts=True)
+            counts[places.value(pairs)] += times
         yield _vector(counts)
 
     vectors = docs.mapInArrow(run, "counts binary")
@@ -232,28 +232,16 @@ def align(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text")
         tokens = Tokenizers(folder)
         slots, counts, most = tables.value
 
-        def learn(piece: str):
-            aligned = align_piece(tokens, piece)
-            if aligned is None:
-                return None
-            n = counts[slots(aligned.pairs)]
-            best = int((n == most[aligned.pairs % width]).sum())
-            return aligned.n_a, aligned.n_b, aligned.n_groups, len(n), best, int(n.sum()), aligned.groups
-
-        known = Known(learn)
         for batch in pieces(batches, "text"):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                found = [known[x] for x in PIECE.findall(" " + text)] if text else []
-                if not found or None in found:
-                    rows.append((0, 0, 0, 0, 0, 0, ""))
-                else:
-                    *numbers, groups = zip(*found, strict=True)
-                    rows.append((*map(sum, numbers), ";".join(groups)))
-            *numbers, groups = zip(*rows, strict=True)
+            found = align_texts(tokens, batch.column("text").to_pylist())
+            count = counts[slots(_pairs(found, tokens))]
+            best = count == most[found.b[found.last_b]]
+            links = np.searchsorted(found.last_a, np.append(0, np.cumsum(found.n_a)))
+            n_links = np.diff(links)
+            sums = [np.diff(np.append(0, np.cumsum(x))[links]) for x in (best, count)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *[pa.array(x, pa.int64()) for x in numbers], pa.array(groups, pa.string())],
-                ["doc_id", *COLUMNS, "groups"])
+                [batch.column("doc_id"), *[pa.array(x, pa.int64()) for x in (found.n_a, found.n_b, n_links, n_links, *sums)],
+                 pa.array(written_groups(found, tokens), pa.string())], ["doc_id", *COLUMNS, "groups"])
 
     id_type = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(run, f"doc_id {id_type}, {', '.join(f'{x} long' for x in COLUMNS)}, groups string")
