@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quantlake.operators import cleaning
+from quantlake.operators.mentions import link_news
 from quantlake.operators.models import score_sentiment
 from quantlake.operators.topics import trending_topics
 from quantlake.session import use_utc, work_path
@@ -66,6 +67,11 @@ def trending_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_topics(dedup_news_job(spark, data_dir))
 
 
+def link_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol, active or not, that each article mentions."""
+    return link_news(dedup_news_job(spark, data_dir), read_table(spark, data_dir, "symbols"))
+
+
 def sentiment_facts_of(articles: DataFrame) -> DataFrame:
     scored = score_sentiment(news_sources.prepare_text(articles), "stream_text")
     return scored.select("id", "symbol", "source", "ts", "arrival_ts", "title", "sentiment_score", "sentiment_label",
