@@ -30,7 +30,8 @@ from quantlake.session import cut_lineage
 
 LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL")
 MAX_TERMS = 1 << 16
-PENALTIES = (0.003, 0.03, 0.3)
+# The last one leaves little but the commonest label, which is right where texts say nothing.
+PENALTIES = (0.003, 0.03, 0.3, 3.0)
 _WORD = re.compile(r"[^\W_]+")
 
 
