@@ -14,7 +14,7 @@ corpus fills one vector in each task, and the vectors are summed in a tree.  The
 second pass aligns the documents again and looks the counts up.
 
 Texts are aligned many at a time, as arrays.  Neither tokenizer joins a character with a
-space behind it, so very long texts are read in parts that begin at a space.
+space behind it, so texts are cut at spaces and each distinct word is read once.
 
 Texts that are NULL or empty, or whose tokens do not give back their bytes, have
 no tokens.  Repeated rows are aligned and counted one by one.
@@ -26,6 +26,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,9 +38,9 @@ from pyspark.sql import functions as F
 from quantlake.llm import packing
 from quantlake.llm.words import mix, pieces
 
-# Longer texts are read in parts of about this many characters.
-PART = 1 << 20
-_BREAK = re.compile(r"(?<=[^\s]) (?=[^\s])")
+# A space between two other characters; where white space meets, nothing is cut.
+_BREAK = re.compile(r"(?<=\S) (?=\S)")
+_RUN = re.compile(r"\A\s|\s\s|\s\Z")
 # Vectors meet in ever fewer tasks, each of which holds one sum.
 SUM_TASKS = (64, 8, 1)
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -100,7 +101,7 @@ class Tokenizers:
                         for end in ends for i in range(len(side))]
 
     def encode_a(self, text: str) -> list[int]:
-        if packing.LONG_SPACE.search(text):
+        if len(text) > 20_000 and packing.LONG_SPACE.search(text):
             slow = packing.slow_tokenizer(self.folder)
             slow.encode_special_tokens = True
             try:
@@ -120,13 +121,9 @@ class Tokenizers:
         return np.array(sorted(pairs), np.int64)
 
 
-def parts(text: str) -> list[str]:
-    """The text behind a space, in parts that all begin with one."""
-    text, out, begin = " " + text, [], 0
-    while (cut := _BREAK.search(text, begin + PART)) is not None:
-        out.append(text[begin:cut.start()])
-        begin = cut.start()
-    return [*out, text[begin:]]
+def words_of(text: str) -> list[str]:
+    """The text, cut at single spaces."""
+    return _BREAK.split(text) if _RUN.search(text) else text.split(" ")
 
 
 class Aligned(NamedTuple):
@@ -141,19 +138,29 @@ class Aligned(NamedTuple):
     last_b: np.ndarray
 
 
+def _spread(ids: list[list[int]], word: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the given words one after the other, and how many each text has."""
+    sizes = np.array([len(x) for x in ids], np.int64)
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum()))
+    begins, n = (np.cumsum(sizes) - sizes)[word], sizes[word]
+    at = np.arange(n.sum()) + np.repeat(begins - np.cumsum(n) + n, n)
+    return flat[at], np.bincount(text, n, n_texts).astype(np.int64)
+
+
 def align_texts(tokens: Tokenizers, texts: list[str | None]) -> Aligned:
     """A text whose tokens do not give back its bytes has none."""
-    cut = [parts(t) if t else [] for t in texts]
+    cut = [words_of(t) if t else [] for t in texts]
     flat = [x for one in cut for x in one]
-    a, b = [tokens.encode_a(x) for x in flat], tokens.b.encode([x[1:] for x in flat], num_threads=1)
+    words = list(dict.fromkeys(flat))
+    number = {word: i for i, word in enumerate(words)}
+    a, b = [tokens.encode_a(" " + x) for x in words], tokens.b.encode(words, num_threads=1)
     of_a, of_b = tokens.a_bytes.__getitem__, tokens.b_bytes.__getitem__
-    true = [b"".join(map(of_a, x)) == y.encode() == b"".join(map(of_b, z)) for x, y, z in zip(a, flat, b, strict=True)]
-    ends = np.cumsum([0, *map(len, cut)]).tolist()
-    kept = [range(i, j) if all(true[i:j]) else range(0) for i, j in zip(ends, ends[1:], strict=False)]
-    a, b = ([np.array(side[i], np.int64) for one in kept for i in one] for side in (a, b))
-    of = np.repeat(np.arange(len(texts)), [len(x) for x in kept])
-    n_a, n_b = (np.bincount(of, [len(x) for x in side], len(texts)).astype(np.int64) for side in (a, b))
-    a, b = (np.concatenate([*side, np.zeros(0, np.int64)]) for side in (a, b))
+    false = np.array([not b"".join(map(of_a, x)) == b" " + y.encode() == b"".join(map(of_b, z))
+                      for x, y, z in zip(a, words, b, strict=True)], bool)
+    word = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
+    of = np.repeat(np.arange(len(texts)), [len(x) for x in cut])
+    kept = ~np.isin(of, of[false[word]])
+    (a, n_a), (b, n_b) = (_spread(side, word[kept], of[kept], len(texts)) for side in (a, b))
     end_a, end_b = np.cumsum(tokens.a_sizes[a]), np.cumsum(tokens.b_sizes[b])
     near = np.searchsorted(end_b, end_a)
     together = end_b[near] == end_a if len(b) else np.zeros(0, bool)

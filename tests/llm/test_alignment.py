@@ -58,15 +58,6 @@ TEXTS = [*ODD_TEXTS, "a <|endoftext|> b </s> <0x41>", "x▁y", "ﬁ ①\t\x01\x0
          "café café Đồng", "x" + " " * 30000 + "y", *[prose(200, i) for i in range(5)]]
 
 
-def test_long_texts_are_read_in_parts(folder, monkeypatch):
-    tokens, text = alignment.Tokenizers(folder), " ".join(t for t in TEXTS if t and "▁" not in t and len(t) < 9000)
-    whole = alignment.align_texts(tokens, [text])
-    monkeypatch.setattr(alignment, "PART", 50)
-    assert len(alignment.parts(text)) > 50 and "".join(alignment.parts(text)) == " " + text
-    for a, b in zip(whole, alignment.align_texts(tokens, [text]), strict=True):
-        assert a.tolist() == b.tolist() and len(a)
-
-
 def test_matches_whole_texts(spark, folder, whole_text):
     groups = [whole_text(t) for t in TEXTS]
     links = [[(a[-1], b[-1]) for a, b in g] for g in groups]
