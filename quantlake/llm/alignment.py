@@ -110,6 +110,16 @@ class Tokenizers:
                 slow.encode_special_tokens = False
         return self.a.encode_ordinary(text)
 
+    def encode_words_a(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word behind a space.  Words without white space at their ends are
+        read as one text and told apart by their lengths."""
+        plain = [x for x in words if not (x[0].isspace() or x[-1].isspace())]
+        ids = self.encode_a(" " + " ".join(plain)) if plain else []
+        ends = np.cumsum([len(x.encode()) + 1 for x in plain])
+        cuts = np.searchsorted(np.cumsum(self.a_sizes[ids]), ends, side="right").tolist() if plain else []
+        found = {x: ids[i:j] for x, i, j in zip(plain, [0, *cuts], cuts, strict=False)}
+        return [found[x] if x in found else self.encode_a(" " + x) for x in words]
+
     def possible_pairs(self) -> np.ndarray:
         """Every pair of ids whose tokens can end together, as one number each."""
         width, by_a, by_b = len(self.b_bytes), defaultdict(list), defaultdict(list)
@@ -153,7 +163,7 @@ def align_texts(tokens: Tokenizers, texts: list[str | None]) -> Aligned:
     flat = [x for one in cut for x in one]
     words = list(dict.fromkeys(flat))
     number = {word: i for i, word in enumerate(words)}
-    a, b = [tokens.encode_a(" " + x) for x in words], tokens.b.encode(words, num_threads=1)
+    a, b = tokens.encode_words_a(words), tokens.b.encode(words, num_threads=1)
     of_a, of_b = tokens.a_bytes.__getitem__, tokens.b_bytes.__getitem__
     false = np.array([not b"".join(map(of_a, x)) == b" " + y.encode() == b"".join(map(of_b, z))
                       for x, y, z in zip(a, words, b, strict=True)], bool)
