@@ -21,7 +21,9 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,103 +54,131 @@ _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
 WRAPPED = re.compile(rf"[A-Za-z0-9+/]+(?:{_BREAK}[A-Za-z0-9+/]+)*")
 # How keys begin in base64 and hexadecimal.
 BEGINS = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?=M|b3BlbnNzaC1rZXktdjE|30|6[Ff]70656[Ee]737368)[A-Za-z0-9+/]{40}")
+HEX = re.compile("[0-9A-Fa-f]*")
+# The most values that a private key's outer sequence has: RSA with more than two primes.
+KEY_FIELDS = 10
 # Every text with a match of any pattern above also matches this one.
 LIKELY = (r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]|[0-9a-f]{32}"
           r"|[A-Za-z0-9+/]{40}|PRIVATE KEY-----|eyJ")
 
 
+# Gives up to so many bytes (second argument) from an offset (first).
+Read = Callable[[int, int], bytes]
+
+
 class Span(NamedTuple):
     kind: str
     start: int
     end: int
 
 
-def _der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
-    """Tag and content of each value in ``data``; None unless lengths fit exactly."""
-    parts, i = [], 0
-    while i < len(data):
-        if i + 2 > len(data):
-            return None
-        tag, size = data[i], data[i + 1]
-        i += 2
-        if size & 0x80:
-            n = size & 0x7F
-            if not 1 <= n <= 4 or i + n > len(data):
-                return None
-            size = int.from_bytes(data[i:i + n], "big")
-            i += n
-        if i + size > len(data):
-            return None
-        parts.append((tag, data[i:i + size]))
-        i += size
-    return parts
-
-
-def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are a private key in DER or OpenSSH form."""
-    if data.startswith(b"openssh-key-v1\0"):
-        rest = data[15:]
-        size = int.from_bytes(rest[:4], "big")
-        return 0 < size < 64 and rest[4:4 + size].isascii()
-    outer = _der_parts(data)
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
-        return False
-    inner = _der_parts(outer[0][1])
-    if not inner or len(inner) < 2:
-        return False
-    versioned = inner[0][0] == 0x02 and inner[0][1] in (b"\0", b"\1")
-    encrypted = inner[0][0] == 0x30 and inner[1][0] == 0x04 and len(inner) == 2
-    return versioned and inner[1][0] in (0x02, 0x04, 0x30) or encrypted and _der_parts(inner[0][1]) is not None
-
-
-def _key_size(data: bytes) -> int:
-    """How many bytes the key has that ``data`` begins with, by its own account;
-    0 if it does not begin like one."""
-    if data.startswith(b"openssh-key-v1\0"):
+def _der_fields(read: Read, at: int, end: int) -> list[tuple[int, int, int]]:
+    """Tag, start and size of the values from ``at`` to ``end``, by their headers
+    alone; empty unless they fit exactly or if they are more than a key has."""
+    fields = []
+    while at < end and len(fields) < KEY_FIELDS:
+        head = read(at, 6)
+        more = head[1] & 0x7F if len(head) > 1 and head[1] & 0x80 else 0
+        if more > 4 or len(head) < 2 + more or head[1] == 0x80:
+            return []
+        start, size = at + 2 + more, int.from_bytes(head[2:2 + more], "big") if more else head[1]
+        fields.append((head[0], start, size))
+        at = start + size
+    return fields if at == end else []
+
+
+def _key_size(read: Read) -> int:
+    """How many bytes the key has that begins at 0, by its own account; 0 if none
+    does.  Only headers are read, so the work does not depend on the lengths claimed."""
+    if read(0, 15) == b"openssh-key-v1\0":
         at = 15
         for _ in range(3):
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
-        # Public keys, then all private ones in one field.
-        fields = int.from_bytes(data[at:at + 4], "big") + 1
+            at += 4 + int.from_bytes(read(at, 4), "big")
+        if read(at, 4) != b"\0\0\0\1":
+            return 0
         at += 4
-        while fields and at < len(data):
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
-            fields -= 1
-        return 0 if fields else at
-    if len(data) < 8 or data[0] != 0x30:
+        for _ in range(2):  # the public key, then the private one
+            size = read(at, 4)
+            if len(size) < 4:
+                return 0
+            at += 4 + int.from_bytes(size, "big")
+        return at
+    head = read(0, 6)
+    if len(head) < 6 or head[0] != 0x30 or head[1] == 0x80 or head[1] > 0x84:
         return 0
-    more = data[1] & 0x7F if data[1] & 0x80 else 0
-    if more > 4 or data[2 + more] not in (0x02, 0x30):
+    more = head[1] & 0x7F if head[1] & 0x80 else 0
+    start = 2 + more
+    end = start + (int.from_bytes(head[2:start], "big") if more else head[1])
+    fields = _der_fields(read, start, end)
+    if len(fields) < 2:
         return 0
-    return 2 + more + (int.from_bytes(data[2:2 + more], "big") if more else data[1])
+    (tag, at, size), (second, _, _) = fields[:2]
+    versioned = tag == 0x02 and size == 1 and read(at, 1) in (b"\0", b"\1") and second in (0x02, 0x04, 0x30)
+    encrypted = tag == 0x30 and second == 0x04 and len(fields) == 2 and _der_fields(read, at, at + size)
+    return end if versioned or encrypted else 0
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether the bytes are a private key in DER or OpenSSH form, and nothing more."""
+    return 0 < _key_size(lambda at, n: data[at:at + n]) == len(data)
+
+
+class _Lines:
+    """A run of wrapped lines: their characters without the breaks (``body``), where
+    each line starts in the text, and how many characters come before it."""
+
+    def __init__(self, text: str, at: int):
+        parts = re.split(f"({_BREAK})", WRAPPED.match(text, at)[0])
+        self.body = "".join(parts[::2])
+        self.starts = list(accumulate(map(len, parts), initial=at))[:-1:2]
+        self.before = list(accumulate(map(len, parts[::2]), initial=0))
+        self.hex_end = 0
+
+    def line_at(self, at: int) -> int | None:
+        i = bisect_left(self.starts, at)
+        return i if i < len(self.starts) and self.starts[i] == at else None
+
+    def end_of(self, size: int) -> int | None:
+        """Where in the text the first ``size`` characters end, if that is a line's end."""
+        i = bisect_left(self.before, size)
+        return self.starts[i - 1] + size - self.before[i - 1] if i < len(self.before) and self.before[i] == size else None
+
+    def reader(self, first: int, in_hex: bool) -> Read:
+        """Reads bytes of what is encoded from character ``first`` on."""
+        if in_hex:
+            if first >= self.hex_end:
+                self.hex_end = HEX.match(self.body, first).end()
+            last = self.hex_end - (self.hex_end - first) % 2
+            return lambda at, n: bytes.fromhex(self.body[first + 2 * at:min(first + 2 * (at + n), last)])
+
+        def read(at: int, n: int) -> bytes:
+            skip = at % 3
+            code = self.body[first + at // 3 * 4:first + (at + n + 2) // 3 * 4]
+            known = len(code) * 3 // 4
+            return base64.b64decode(code + "A" * (-len(code) % 4))[skip:min(skip + n, known)]
+
+        return read
 
 
 def _bare_keys(text: str) -> Iterator[tuple[int, int]]:
     """Keys outside blocks, on one line or several.  A key's own length tells where
-    it ends, as the line after it may look like more of it."""
-    end = 0
+    it ends, as the line after it may look like more of it.  Every run of lines is
+    split once, however many of them begin like a key."""
+    end, lines = 0, None
     for m in BEGINS.finditer(text):
-        if m.start() < end or not (m[0].startswith("b3Bl") or _key_size(_decoded(m[0]))):
+        if m.start() < end:
             continue
-        parts = re.split(f"({_BREAK})", WRAPPED.match(text, m.start())[0])
-        body = "".join(parts[::2])
-        in_hex = re.fullmatch("[0-9A-Fa-f]+", m[0])
-        if in_hex:
-            body = re.match("(?:[0-9A-Fa-f]{2})+", body)[0]
-        size = _key_size(_decoded(body[:len(body) // 4 * 4]))
-        left = 2 * size if in_hex else -(-4 * size // 3)
-        if not 0 < left <= len(body) or not is_private_key(_decoded(body[:left])):
+        if lines is None or lines.line_at(m.start()) is None:
+            lines = _Lines(text, m.start())
+        first = lines.before[lines.line_at(m.start())]
+        in_hex = HEX.fullmatch(m[0]) is not None
+        read = lines.reader(first, in_hex)
+        size = _key_size(read)
+        if not size or not read(size - 1, 1):
             continue
-        at = m.start()
-        for i, part in enumerate(parts):
-            if i % 2 == 0:
-                if left <= len(part):
-                    break
-                left -= len(part)
-            at += len(part)
-        if left == len(part):
-            end = at + left
-            end += len(re.match("={0,2}", text[end:end + 2])[0])
+        stop = lines.end_of(first + (2 * size if in_hex else -(-4 * size // 3)))
+        if stop is not None:
+            end = stop + len(re.match("={0,2}", text[stop:stop + 2])[0])
             yield m.start(), end
 
 
@@ -187,15 +217,21 @@ def is_signed_token(header: str, claims: str) -> bool:
     return isinstance(head, dict) and isinstance(body, dict) and isinstance(head.get("alg"), str)
 
 
+def _inside(at: int, blocks: list[tuple[int, int]]) -> bool:
+    """Whether one of the sorted, separate ``blocks`` covers the position."""
+    i = bisect_right(blocks, (at, float("inf")))
+    return i > 0 and at < blocks[i - 1][1]
+
+
 def find_secrets(text: str) -> list[Span]:
     """All secrets of a text by start, then kind."""
     spans = [Span(kind, *m.span()) for kind, pattern, group, least in BASE_PATTERNS
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     blocks = [m.span() for m in PEM.finditer(text) if is_key_block(m[2])]
-    blocks += [x for x in _bare_keys(text) if not any(a <= x[0] < b for a, b in blocks)]
+    blocks = sorted([*blocks, *(x for x in _bare_keys(text) if not _inside(x[0], blocks))])
     spans += [Span("key", *x) for x in blocks]
     spans += [Span("key", *m.span()) for m in ENCODED.finditer(text)
-              if not any(a <= m.start() < b for a, b in blocks) and is_private_key(_decoded(m[0]))]
+              if not _inside(m.start(), blocks) and is_private_key(_decoded(m[0]))]
     spans += [Span("jwt", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
