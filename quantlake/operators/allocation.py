@@ -92,6 +92,14 @@ def efficient_frontier(mu: DataFrame, cov: DataFrame, points: int = 7) -> DataFr
     return with_covariances(mu, cov, ["portfolio_id"]).groupBy("portfolio_id").applyInPandas(trace, FRONTIER)
 
 
+def holding_values(positions: DataFrame, closes: DataFrame) -> DataFrame:
+    """Quantity, cost and, at its newest close, value of each portfolio's tickers."""
+    held = (positions.groupBy("portfolio_id", F.upper(strip("ticker")).alias("ticker"))
+            .agg(F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("average_price")).alias("cost")))
+    latest = closes.filter(F.col("close").isNotNull()).groupBy("ticker").agg(F.max_by("close", "ts").alias("price"))
+    return held.join(latest, "ticker", "left").withColumn("market_value", F.col("quantity") * F.col("price"))
+
+
 def rebalance_portfolios(positions: DataFrame, closes: DataFrame, weights: DataFrame) -> DataFrame:
     """Every holding's value, its current and suggested weight, and the units to buy
     (or, if negative, to sell) to get from one to the other.
@@ -99,10 +107,7 @@ def rebalance_portfolios(positions: DataFrame, closes: DataFrame, weights: DataF
     ``closes`` is (ticker, ts, close), of which the newest counts.  ``weights`` is
     (portfolio_id, ticker, weight); a holding that it lacks has weight 0 if the
     portfolio has weights at all.  What can't be computed is NULL."""
-    held = (positions.groupBy("portfolio_id", F.upper(strip("ticker")).alias("ticker"))
-            .agg(F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("average_price")).alias("cost")))
-    latest = closes.filter(F.col("close").isNotNull()).groupBy("ticker").agg(F.max_by("close", "ts").alias("price"))
-    valued = held.join(latest, "ticker", "left").withColumn("market_value", F.col("quantity") * F.col("price"))
+    valued = holding_values(positions, closes)
     totals = valued.groupBy("portfolio_id").agg(F.sum("market_value").alias("total"))
     solved = weights.filter(F.col("weight").isNotNull())
     x = (valued.join(totals, "portfolio_id")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.operators import (allocation, backtest, cleaning, forecast, indicators, market, portfolio, prep, sentiment,
-                                 text_model)
+                                 simulation, text_model, walk_forward)
 from quantlake.operators import series as S
 from quantlake.operators.models import (LexiconSentimentModel, errors_by_round, fit_gbt, fit_sequence_model, forecast_arima, forecast_recursive,
                                         forecast_sequence, predict, score_sentiment)
@@ -508,6 +508,13 @@ def backtest_portfolios_job(spark, data_dir, path: str | None = None):
     return curves.drop("drawdown")
 
 
+def simulate_portfolios_job(spark, data_dir, horizon: int = 30, paths: int = 10_000, seed: int = 42):
+    """Range of every portfolio's value after ``horizon`` days."""
+    aligned = _persist(spark, aligned_prices(spark, data_dir)[0], "aligned_prices")
+    values = allocation.holding_values(_t(spark, data_dir, "positions"), load_daily_bars_job(spark, data_dir))
+    return simulation.simulate_portfolios(aligned, values, horizon, paths, seed)
+
+
 def running_daily_sentiment_job(spark, data_dir):
     return running_daily_sentiment_batch(spark, data_dir)
 
@@ -619,6 +626,19 @@ def forecast_sequence_job(spark, data_dir, seq_len: int = 21, horizon: int = 7):
     return forecast_sequence(forecast.latest_windows(vectors, seq_len), model, horizon)
 
 
+def walk_forward_validation_job(spark, data_dir, path: str | None = None):
+    """Next closes predicted month by month from the past alone.  Error figures by
+    month and ticker (``accuracy``) and the months whose model points the right way
+    too seldom (``retrain``) are stored under ``path`` (default: a new folder)."""
+    root = path or work_path(spark, "walk_forward")
+    feats = _persist(spark, features.sentiment_features(_daily(spark, data_dir), _facts(spark, data_dir)), "features")
+    write_table(walk_forward.walk_forward(feats), f"{root}/predictions")
+    predictions = spark.read.parquet(f"{root}/predictions")
+    write_table(walk_forward.monthly_accuracy(predictions), f"{root}/accuracy")
+    write_table(walk_forward.months_to_retrain(spark.read.parquet(f"{root}/accuracy")), f"{root}/retrain")
+    return predictions
+
+
 def read_news_files_job(spark, data_dir):
     """Writes the normalised news messages in every kind of news file and reads them back."""
     news = normalize_news_messages_job(spark, data_dir)

@@ -6,6 +6,7 @@ read back as a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantlake.operators import cleaning
@@ -15,6 +16,7 @@ from quantlake.operators.topics import trending_topics
 from quantlake.session import use_utc, work_path
 from quantlake.sources import news as news_sources
 from quantlake.sources.tables import read_table, stream_table
+from quantlake.streaming import alerts as alert_streams
 from quantlake.streaming import bars as bar_streams
 from quantlake.streaming import news as news_streams
 from quantlake.streaming.runner import run_available, write_batch
@@ -95,14 +97,34 @@ def scoring_dashboard_job(spark: SparkSession, data_dir: str, root: str | None =
     return news_streams.scoring_dashboard_stream(spark, facts, f"{root}/dashboard")
 
 
-def running_daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _running_sentiment(spark: SparkSession, data_dir: str, root: str) -> str:
+    """The folder under ``root`` with an update for every sentiment fact so far."""
     # Repeated rows are equal in their id.  Without a watermark no late fact is dropped.
     scores = _stream(spark, data_dir, "sentiment_scores").dropDuplicates(["sentiment_id"])
     facts = scores.join(read_table(spark, data_dir, "symbols").select("symbol_id", "ticker"), "symbol_id")
-    out = _run_to_folder(news_streams.running_daily_sentiment_stream(facts), work_path(spark, "running_sentiment"))
+    return _run_to_folder(news_streams.running_daily_sentiment_stream(facts), root)
+
+
+def running_daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _running_sentiment(spark, data_dir, work_path(spark, "running_sentiment"))
     return spark.read.schema(news_streams.UPDATE_SCHEMA).parquet(out).drop("batch")
 
 
+def trigger_alerts_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Alerts stored under ``root`` (default: a new folder) once all ticks and
+    sentiment facts are in.  A later run with the same ``root`` takes only new ones."""
+    root = root or work_path(spark, "alerts")
+    with_batch = T.StructType([*news_streams.UPDATE_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    sentiment = spark.readStream.schema(with_batch).parquet(_running_sentiment(spark, data_dir, f"{root}/sentiment"))
+    ticks = bar_streams.tick_stream(_stream(spark, data_dir, "tick_messages"))
+    updates = ticks.select(F.lit("price").alias("kind"), "ticker", F.col("arrival_ts").alias("event_ts"),
+                           F.col("tick_id").alias("event_id"), F.col("close").alias("value")).unionByName(
+        sentiment.select(F.lit("sentiment").alias("kind"), F.col("symbol").alias("ticker"), F.col("ts").alias("event_ts"),
+                         F.col("sentiment_id").alias("event_id"), F.col("daily_mean").alias("value")))
+    rules = alert_streams.holding_rules(read_table(spark, data_dir, "portfolios"), read_table(spark, data_dir, "positions"))
+    return alert_streams.trigger_alerts(spark, updates, rules, root).drop("batch")
+
+
 def article_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "article_rates")
     kept = _run_to_folder(news_streams.dedup_news_stream(_fresh_news(spark, data_dir)), f"{root}/dedup")
