@@ -7,9 +7,10 @@ source cannot take is shared among the others.
 The total is then dealt in blocks of equal length.  Each block goes to the
 source with the highest quotient weight / (2 * blocks so far + 1), and each
 source's blocks go to its shards the same way, so every shard has a whole number
-of blocks to fill.  A shard is up to ``SHARD_ROWS`` documents in seeded order;
-it takes whole passes first and fills the rest with blocks drawn by the seed.
-The same input and seed give the same mix.
+of blocks to fill.  A shard is about ``SHARD_ROWS`` documents, which the seed puts
+in order.  It takes whole passes first and then the blocks that come first in this
+order, so documents stay whole but for the one in which a shard's last block
+ends; of that, the mix takes the beginning.  The same input and seed give the same mix.
 
 NULL text has no words and takes none.  A NULL source is a source of its own.
 Repeated rows are documents of their own, each with its own share.
@@ -74,36 +75,14 @@ def sainte_lague(weights: Sequence[float], seats: int) -> list[int]:
     return won
 
 
-def draw_blocks(total: int, wanted: int, block: int, rng: np.random.Generator) -> tuple[int, np.ndarray]:
-    """Whole passes over a shard of ``total`` words, and how many words to take
-    from the start of each of its blocks besides, so that the sum is ``wanted``."""
-    passes, rest = divmod(wanted, total)
-    sizes = np.full(-(-total // block), block, np.int64)
-    sizes[-1] = total - block * (len(sizes) - 1)
-    order = rng.permutation(len(sizes))
-    before = np.cumsum(sizes[order]) - sizes[order]
-    taken = np.zeros(len(sizes), np.int64)
-    taken[order] = np.clip(rest - before, 0, sizes[order])
-    return passes, taken
-
-
-def draw_documents(sizes: np.ndarray, wanted: int, block: int, rng: np.random.Generator) -> tuple[int, list[list[int]]]:
-    """Whole passes over the documents, and the stretches of words, as from, to,
-    from, to, ..., to take from each besides."""
-    ends = np.cumsum(sizes)
-    if not len(sizes) or not ends[-1]:
-        return 0, [[] for _ in sizes]
-    passes, taken = draw_blocks(int(ends[-1]), wanted, block, rng)
-    begins = np.flatnonzero(taken) * block
-    stops = begins + taken[taken > 0]
-    joined = np.flatnonzero(np.append(True, begins[1:] != stops[:-1])) if len(begins) else begins
-    begins, stops = begins[joined], stops[np.append(joined[1:], len(stops)) - 1] if len(begins) else stops
-    first, last = np.searchsorted(stops, ends - sizes, side="right"), np.searchsorted(begins, ends, side="left")
-    parts = []
-    for a, size, i, j in zip(ends - sizes, sizes, first, last, strict=True):
-        pairs = np.stack([np.maximum(begins[i:j] - a, 0), np.minimum(stops[i:j] - a, size)], axis=1)
-        parts.append(pairs[pairs[:, 1] > pairs[:, 0]].ravel().tolist())
-    return passes, parts
+def draw_documents(sizes: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often to take each of a shard's documents whole, and how many words from
+    the start of one more copy, so that the sum is ``wanted``.  Only one is cut."""
+    total = int(sizes.sum())
+    passes, rest = divmod(wanted, total) if total else (0, 0)
+    extra = np.clip(rest - (np.cumsum(sizes) - sizes), 0, sizes)
+    whole = (extra == sizes) & (sizes > 0)
+    return np.where(sizes > 0, passes, 0) + whole, np.where(whole, 0, extra)
 
 
 def mix(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[float] = WEIGHTS,
@@ -114,8 +93,7 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[float] =
     ``weights`` maps sources to weights, or is a cycle of weights for the sources
     in code point order, NULL last.  Returns ``doc_id``, ``size`` (its words),
     ``source_size``, ``target`` (both of its source), ``passes`` (whole copies),
-    ``parts`` (stretches of words taken besides, as from, to, from, to, ...) and
-    ``taken`` (words in all).  The per-source totals pass through the driver;
+    ``extra`` (words from the start of one more copy) and ``taken`` (words in all).  The per-source totals pass through the driver;
     there is one row for each source.
     """
     sized = cut_lineage(docs.select(
@@ -144,55 +122,53 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[float] =
     quotas = (placed.groupBy("name", "shard", "blocks").agg(F.sum("size").alias("words"))
               .groupBy("name").applyInPandas(share, "name string, shard long, quota long"))
 
-    def draw(group: tuple, rows: pd.DataFrame, quota: pd.DataFrame) -> pd.DataFrame:
+    def draw(rows: pd.DataFrame, quota: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["order", "doc_id", "size"])
         n = rows["size"].to_numpy()
-        rng = np.random.default_rng([seed, group[1], *(group[0] or "").encode()])
-        words = min(int(quota["quota"].iloc[0]) * block, most_passes * int(n.sum()))
-        passes, parts = draw_documents(n, words, block, rng)
-        taken = passes * n + [sum(p[1::2]) - sum(p[::2]) for p in parts]
-        return rows.assign(passes=passes, parts=parts, taken=taken)[
-            ["doc_id", "size", "source_size", "target", "passes", "parts", "taken"]]
+        passes, extra = draw_documents(n, min(int(quota["quota"].iloc[0]) * block, most_passes * int(n.sum())))
+        return rows.assign(passes=passes, extra=extra, taken=passes * n + extra)[
+            ["doc_id", "size", "source_size", "target", "passes", "extra", "taken"]]
 
     rows = placed.select("doc_id", "size", "source_size", "target", "order", "name", "shard")
     id_type = sized.schema["doc_id"].dataType.simpleString()
     return rows.groupBy("name", "shard").cogroup(quotas.groupBy("name", "shard")).applyInPandas(
-        draw, f"doc_id {id_type}, size long, source_size long, target double, passes long, parts array<long>, taken long")
+        draw, f"doc_id {id_type}, size long, source_size long, target double, passes long, extra long, taken long")
 
 
 def apply_mix(docs: DataFrame, mixed: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents as the mix takes them, with the columns of ``docs``: a row
-    for each whole copy, and one row for the stretches taken besides, joined by
-    line breaks.  Rows that share a key share one decision."""
-    plan = mixed.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("passes").alias("_passes"),
-                                           F.col("parts").alias("_parts")).dropDuplicates(["_id"])
-    joined = docs.join(plan, docs[key].eqNullSafe(F.col("_id"))).drop("_id")
+    """The documents as the mix takes them, with the columns of ``docs``: a row for
+    each whole copy, and one for the beginning of a document that is cut.  Rows
+    that share a key share one decision."""
+    # Longer than every column of ``docs``, so these names are free.
+    free = 1 + max(map(len, docs.columns))
+    doc_id, copies, passes, extra = (name.ljust(free, "_") for name in ("id", "copies", "passes", "extra"))
+    plan = mixed.where("taken > 0").groupBy(F.col("doc_id").alias(doc_id)).agg(F.max(F.struct("passes", "extra")).alias(copies))
+    joined = docs.join(plan, docs[key].eqNullSafe(plan[doc_id])).select(
+        *[docs[c] for c in docs.columns], plan[copies]["passes"].alias(passes), plan[copies]["extra"].alias(extra))
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
-            passes, parts = batch.column("_passes").to_numpy(), batch.column("_parts").to_pylist()
-            batch = batch.select(batch.schema.names[:-2])
+            passes, extra = (batch.column(i).to_numpy() for i in (-2, -1))
+            batch = batch.select(list(range(batch.num_columns - 2)))
             yield batch.take(pa.array(np.repeat(np.arange(len(passes)), passes)))
-            some = [i for i, p in enumerate(parts) if p]
-            if some:
+            some = np.flatnonzero(extra)
+            if len(some):
                 column = batch.column(text).take(pa.array(some))
-                cut = pa.array(_stretches(column, [parts[i] for i in some]), column.type)
+                cut = pa.array(_beginnings(column, extra[some]), column.type)
                 yield batch.take(pa.array(some)).set_column(batch.schema.get_field_index(text), text, cut)
 
     return joined.mapInArrow(run, docs.schema)
 
 
-def _stretches(column: pa.Array, parts: list[list[int]]) -> list[str]:
+def _beginnings(column: pa.Array, words: np.ndarray) -> list[str]:
+    """Each text up to the end of so many words."""
     w = split_words(column)
-    body, out = w.data.tobytes(), []
-    for first, part in zip(w.first, parts, strict=False):
-        pairs = zip(part[::2], part[1::2], strict=True)
-        out.append(b"\n".join(body[w.starts[first + a]:w.ends[first + b - 1]] for a, b in pairs).decode())
-    return out
+    body = w.data.tobytes()
+    return [body[w.starts[first]:w.ends[first + n - 1]].decode() for first, n in zip(w.first, words, strict=False)]
 
 
 def mixing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from every
     document, with sources weighing 5, 2, 1 in turn."""
     mixed = mix(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "passes", "parts")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "passes", "extra")

@@ -26,22 +26,22 @@ def test_targets_stop_at_two_passes():
     assert mixing.targets([10, 10], [1, 1], 40) == [20, 20]
 
 
-def test_drawn_words_add_up():
+def test_drawn_words_add_up_and_only_one_document_is_cut():
     for seed in range(40):
         rng = np.random.default_rng(seed)
-        sizes = rng.integers(0, 50, rng.integers(1, 20))
+        sizes = rng.integers(0, 50, rng.integers(0, 20))
         wanted = int(rng.integers(0, 2 * sizes.sum() + 1))
-        passes, parts = mixing.draw_documents(sizes, wanted, 8, rng)
-        extra = [sum(p[1::2]) - sum(p[::2]) for p in parts]
-        assert sum(passes * sizes + extra) == wanted
-        assert all(0 <= e <= n and p == sorted(p) for e, n, p in zip(extra, sizes, parts, strict=True))
+        passes, extra = mixing.draw_documents(sizes, wanted)
+        assert (passes * sizes + extra).sum() == wanted
+        assert ((0 < extra) & (extra < sizes)).sum() == (extra > 0).sum() <= 1
+        assert (passes[sizes == 0] == 0).all() and passes.max(initial=0) <= 2
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
     texts = [*ODD_TEXTS, *[prose(20 + i % 90, i) for i in range(400)]]
     sources = [None if i % 9 == 0 else "hot" if i % 2 else f"s{i % 5}" for i in range(len(texts))]
-    return documents(spark, texts, sources).selectExpr("*", "1 as taken", "2 as shard")
+    return documents(spark, texts, sources).selectExpr("*", "1 as taken", "2 as shard", "3 as _id", "4 as passes", "5 as extra")
 
 
 def test_mix_meets_its_targets_and_repeats(docs):
@@ -65,6 +65,10 @@ def test_applied_mix_has_the_words_taken(docs):
     taken, got = {r.doc_id: r.taken for r in mixed.collect()}, {}
     out = mixing.apply_mix(docs, mixed)
     assert out.schema == docs.schema
+    whole, cut = {r.doc_id: r.text for r in docs.collect()}, []
     for r in out.collect():
+        assert whole[r.doc_id].lstrip().startswith(r.text.lstrip())
+        cut += [r.doc_id] * (r.text != whole[r.doc_id])
         got[r.doc_id] = got.get(r.doc_id, 0) + len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
     assert got == {k: v for k, v in taken.items() if v}
+    assert 0 < len(cut) <= len({r.source for r in docs.collect()})  # one shard a source here
