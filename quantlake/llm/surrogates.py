@@ -1,11 +1,11 @@
 """Personal data replaced by surrogates of the same kind and form.
 
-Found are e-mail addresses, IPv4 addresses, payment card numbers, telephone
-numbers, national identity numbers in 3-2-4 form, IBANs, and names after a title:
+Found are e-mail addresses, IPv4 addresses, payment card numbers with a valid
+check digit, telephone numbers, national identity numbers in 3-2-4 form, IBANs, and names after a title:
 all their words and initials there, and each of the words wherever else the same
 text has it with a capital.  Names that a text never gives a title are not found.
 Every one is replaced by another value of its kind: same length and punctuation,
-same case, a valid check digit where there was one, and for names the same
+same case, a valid check digit for cards and IBANs, and for names the same
 gender and script.
 
 A surrogate comes from a keyed permutation of all values of that form which
@@ -58,7 +58,7 @@ _NAME = rf"{_BEFORE}{_WORD}(?:\x20{_BEFORE}{_WORD})*|{_CAPITAL}(?!\w)"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 PATTERNS = (
     ("email", r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
-    ("ip", r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"),
+    ("ip", r"(?<![\w.])(?<![Vv]ersion\x20)(?<![Rr]elease\x20)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"),
     ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     ("card", r"(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"),
     ("identity", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
@@ -141,11 +141,18 @@ def _check_digit(body: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def is_card(text: str) -> bool:
+    """Whether the last digit is the check digit of the others.  Of numbers with 13
+    digits, which times in milliseconds have too, only those from 4 on are cards."""
+    digits = "".join(c for c in text if c.isdecimal())
+    return _check_digit(digits[:-1]) == int(digits[-1]) and (len(digits) > 13 or digits[0] == "4")
+
+
 def _card(text: str, key: bytes) -> str:
-    """Keeps the first digit, and how far the last one is from the check digit."""
+    """Keeps the first digit and makes the last one the check digit."""
     digits = "".join(c for c in text if c.isdecimal())
     body = digits[0] + _permute_chars(digits[1:-1], key, f"card{digits[0]}")
-    new = iter(body + str((_check_digit(body) + int(digits[-1]) - _check_digit(digits[:-1])) % 10))
+    new = iter(f"{body}{_check_digit(body)}")
     return "".join(next(new) if c.isdecimal() else c for c in text)
 
 
@@ -173,12 +180,13 @@ def _cycle(names: tuple[str, ...], key: bytes) -> dict[str, str]:
     return dict(zip(order, order[1:] + order[:1], strict=True))
 
 
-def _name(text: str, key: bytes, gender: str) -> str:
+def _name(text: str, key: bytes) -> str:
     """A listed given name becomes another of its gender; other names and initials
     keep their length and get other letters of their script, but don't become
-    listed ones.  Particles and the O in O'Neill stay."""
+    listed ones of either gender.  The title plays no part, so a name has one
+    surrogate and shares it with no other.  Particles and the O in O'Neill stay."""
     script = "cyrillic" if re.search("[а-яА-Я]", text) else "latin"
-    given = _cycle(tuple(GIVEN[script, gender]), key)
+    given = _cycle(tuple(GIVEN[script, "male"]), key) | _cycle(tuple(GIVEN[script, "female"]), key)
 
     def replace(m: re.Match) -> str:
         word = m[0]
@@ -214,7 +222,7 @@ def _letters(word: str, script: str, key: bytes) -> str:
 REPLACE: dict[str, Callable[[str, bytes], str]] = {
     "email": _email, "ip": _ip, "card": _card, "phone": _phone, "iban": _iban,
     "identity": lambda text, key: _permute_chars(text, key, "identity"),
-    "male": lambda text, key: _name(text, key, "male"), "female": lambda text, key: _name(text, key, "female"),
+    "male": _name, "female": _name,
 }
 
 
@@ -223,6 +231,8 @@ def find_entities(text: str, key: bytes) -> list[Entity]:
     found = []
     for m in FOUND.finditer(text):
         kind = m.lastgroup.rstrip("_")
+        if kind == "card" and not is_card(m[0]):
+            continue
         if kind == "name":
             title = re.match(r"\w+", m[0])[0]
             kind = "male" if title in TITLES["male"] else "female"

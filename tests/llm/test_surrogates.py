@@ -45,7 +45,8 @@ def test_surrogates_keep_kind_and_form(kind):
 
 def test_distinct_stay_distinct_and_equal_stay_equal():
     names = [*surrogates.GIVEN["latin", "male"], *[a + b + c for a in "BCDF" for b in "aeiou" for c in ("rl", "ul", "lix")]]
-    assert len({surrogates._name(n, KEY, "male") for n in names}) == len(set(names))
+    names += [*surrogates.GIVEN["latin", "female"], *[a + b + c + d for a in "BCDFGKLMNPRST" for b in "aeiou" for c in ("mm", "r", "tt") for d in "aeo"]]
+    assert len({surrogates._name(n, KEY) for n in set(names)}) == len(set(names))
     text = "+1 741-555-3069 or +1 (741) 555-3069, A@b.com, a@b.com"
     phone1, phone2, mail1, mail2 = surrogates.find_entities(text, KEY)
     assert re.sub(r"\D", "", phone1.surrogate) == re.sub(r"\D", "", phone2.surrogate)
@@ -82,3 +83,9 @@ def test_names_end_where_the_sentence_goes_on():
     for text, name in {"Mr. K. left": "K", "Ask Mr Zorn. The end": "Zorn", "Why Mr Zorn Was The Best": "Zorn",
                        "Mr J.F. Zorn I am": "J.F. Zorn", "Monsieur Jean-Luc Zorn’s": "Jean-Luc Zorn"}.items():
         assert [text[e.start:e.end] for e in surrogates.find_entities(text, KEY)] == [name]
+
+
+def test_numbers_that_only_look_like_personal_data_stay():
+    for text in ("at 1700000000000 ms", "at 1700000000003 ms", "order 4539 1488 0343 6468", "no 9807915762804490", "version 1.2.3.4 is out"):
+        assert surrogates.find_entities(text, KEY) == []
+    assert [e.kind for e in surrogates.find_entities("4539148803436467 from 1.2.3.4", KEY)] == ["card", "ip"]
