@@ -183,11 +183,16 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     size = rows.agg(F.count("*").alias("rows"), F.count_if("is_anchor").alias("anchors")).first()
     across = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-size["rows"] // CELL_ROWS))
     down = max(1, -(-size["anchors"] // CELL_ANCHORS))
-    dealt = (rows.drop("is_anchor").withColumn("across", F.pmod(F.xxhash64("vec_id"), F.lit(across)))
+
+    def dealt_to(key: str, cells: int) -> Column:
+        # An int like the exploded numbers: Spark sends equal keys of two types to different tasks.
+        return F.pmod(F.xxhash64(key), F.lit(cells)).cast("int")
+
+    dealt = (rows.drop("is_anchor").withColumn("across", dealt_to("vec_id", across))
              .withColumn("down", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))))
 
     def search(asked: DataFrame, same_label: bool, k: int) -> DataFrame:
-        asked = (asked.withColumn("down", F.pmod(F.xxhash64("anchor_id"), F.lit(down)))
+        asked = (asked.withColumn("down", dealt_to("anchor_id", down))
                  .withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))
         found = asked.groupBy("across", "down").cogroup(dealt.groupBy("across", "down")).applyInArrow(
             _search(same_label, k, lowest_percent),

@@ -40,6 +40,18 @@ def test_matches_comparison_of_all_rows(spark, width, monkeypatch):
     assert set(got) == by_hand(rows, width)
 
 
+def test_same_result_when_cells_are_in_many_tasks(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, i % 3, (1 + rng.normal(size=8)).tolist(), 1, 2, 3) for i in range(120)]
+    df = frame(spark, rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {tuple(r) for r in hn.hard_negatives(df, df.vec_id % 10 == 0).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == by_hand(rows, 8) and got
+
+
 def test_empty_and_single_tables(spark):
     df = frame(spark, [(0, 1, [0.5, 0.1], 1, 2, 3)])
     assert hn.hard_negatives(df, df.vec_id % 10 == 0).count() == 0
