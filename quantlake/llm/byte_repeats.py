@@ -66,7 +66,10 @@ def least_of(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray, window: int, places: int) -> Suffixes:
-    """All suffixes of at least ``window`` bytes, in runs that have one anchor."""
+    """All suffixes of at least ``window`` bytes, in runs that have one anchor.
+
+    The runs of a text do not depend on what stands around it: every pass meets the
+    texts in other batches, and finds its runs again by the bytes they cover."""
     found, digit = [], window - places + 1
     for begin in range(0, len(data) - window + 1, _STEP):
         part = data[begin:begin + _STEP + window - 1]
@@ -78,7 +81,12 @@ def anchored(data: np.ndarray, offsets: np.ndarray, window: int, places: int) ->
         anchor, start = anchor[inside], start[inside]
         new = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
         found.append((anchor[new], start[new], np.append(start[new[1:] - 1], start[-1:])))
-    return Suffixes(*map(np.concatenate, zip(*found, strict=True))) if found else Suffixes(*np.zeros((3, 0), np.int64))
+    if not found:
+        return Suffixes(*np.zeros((3, 0), np.int64))
+    anchor, first, last = map(np.concatenate, zip(*found, strict=True))
+    # A run that began in one part of the data may go on in the next.
+    new = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
+    return Suffixes(anchor[new], first[new], np.append(last[new[1:] - 1], last[-1:]))
 
 
 def split(runs: Suffixes, size: int) -> Suffixes:

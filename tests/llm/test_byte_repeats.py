@@ -69,3 +69,11 @@ def test_runs_hold_every_suffix_once(letters, monkeypatch):
         assert (runs.last - runs.first < size).all()
         starts = [x for a, b in zip(runs.first, runs.last, strict=True) for x in range(a, b + 1)]
         assert starts == [*range(150, 501), *range(700, 1301)]
+
+
+def test_runs_do_not_depend_on_the_texts_before(monkeypatch):
+    monkeypatch.setattr(byte_repeats, "_STEP", 300)
+    data = np.random.default_rng(6).integers(0, 200, 1500).astype(np.uint8)
+    alone = byte_repeats.anchored(data[130:], np.array([0, 1370]), 200, 100)
+    behind = byte_repeats.anchored(data, np.array([0, 130, 1500]), 200, 100)
+    assert all((x + 130 == y).all() for x, y in zip(alone, behind, strict=True))
