@@ -126,29 +126,29 @@ UPDATE_SCHEMA = T.StructType([
 def running_daily_sentiment_stream(facts: DataFrame) -> DataFrame:
     """One update per fact with the running mean (exact decimal sum, rounded
     half up to 4 places) and count of its symbol and UTC day.  State is a sum and
-    a count for each symbol and day; it is kept, so that a fact of any age counts."""
-    x = facts.select(F.col("ticker").alias("symbol"), F.to_date("ts").alias("day"), "ts", "sentiment_id",
-                     "sentiment_score", "sentiment_label", "text_snippet")
+    a count for each symbol and day; it is kept, so that a fact of any age counts.
+
+    Most symbols have few facts a day, and a state call costs far more than a fact.
+    So one call covers a symbol's year, and its state holds up to 366 days."""
+    x = facts.select(F.col("ticker").alias("symbol"), F.to_date("ts").alias("day"), "ts", "sentiment_id", "sentiment_score",
+                     "sentiment_label", F.coalesce(F.substring("text_snippet", 1, 200), F.lit("")).alias("title"),
+                     F.year("ts").alias("_year"))
 
     def step(key, frames, state: GroupState):
+        days = json.loads(state.get[0]) if state.exists else {}
+        days = {day: (Decimal(total), count) for day, (total, count) in days.items()}
         pdf = pd.concat(list(frames), ignore_index=True).sort_values(["ts", "sentiment_id"])
-        total, count = (Decimal(state.get[0]), int(state.get[1])) if state.exists else (Decimal(0), 0)
         means, counts = [], []
-        for s in pdf["sentiment_score"].tolist():
-            total += Decimal(repr(float(s)))
-            count += 1
+        for day, s in zip(pdf["day"].astype(str), pdf["sentiment_score"].tolist(), strict=True):
+            total, count = days.get(day, (Decimal(0), 0))
+            total, count = days[day] = total + Decimal(repr(float(s))), count + 1
             means.append(float((total / count).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)))
             counts.append(count)
-        state.update((str(total), count))
-        yield pd.DataFrame({
-            "sentiment_id": pdf["sentiment_id"].to_numpy(), "symbol": pdf["symbol"].to_numpy(),
-            "day": pdf["day"].to_numpy(), "ts": pdf["ts"].to_numpy(), "daily_mean": means, "daily_count": counts,
-            "latest_score": pdf["sentiment_score"].to_numpy(), "sentiment_label": pdf["sentiment_label"].to_numpy(),
-            "title": pdf["text_snippet"].fillna("").str.slice(0, 200).to_numpy()})
-
-    return (x.groupBy("symbol", "day")
-            .applyInPandasWithState(step, UPDATE_SCHEMA, "total string, count long", "append",
-                                    GroupStateTimeout.NoTimeout))
+        state.update((json.dumps({day: (str(total), count) for day, (total, count) in days.items()}),))
+        yield pdf.assign(daily_mean=means, daily_count=counts, latest_score=pdf["sentiment_score"])[UPDATE_SCHEMA.names]
+
+    return (x.groupBy("symbol", "_year")
+            .applyInPandasWithState(step, UPDATE_SCHEMA, "days string", "append", GroupStateTimeout.NoTimeout))
 
 
 def rate_partials(articles: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:

@@ -71,3 +71,14 @@ def test_missing_column_is_named(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, "ohlcv_daily").drop("volume").write.parquet(str(tmp_path / "ohlcv_daily.parquet"))
     with pytest.raises(ValueError, match="volume"):
         jobs.load_daily_bars_job(spark, str(tmp_path))
+
+
+def test_one_state_holds_all_days_of_a_year(spark, tmp_path):
+    rows = [(i, "ABC", datetime(2024, 1, 1) + timedelta(days=i % 90), 0.5, "POSITIVE", None) for i in range(180)]
+    facts = spark.createDataFrame(
+        rows, "sentiment_id long, ticker string, ts timestamp, sentiment_score double, sentiment_label string, text_snippet string")
+    query = (news.running_daily_sentiment_stream(_stream_files(spark, str(tmp_path), [facts])).writeStream.format("noop")
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(states) == 1
