@@ -50,8 +50,44 @@ def _in_order(column, start: float, merge) -> F.Column:
     return F.aggregate(F.sort_array(F.collect_list(column)), F.lit(start), merge)
 
 
+def quantiles(values: np.ndarray, levels: tuple[float, ...] = LEVELS) -> list[float]:
+    """Interpolated as by Spark's exact ``percentile``."""
+    ordered, out = np.sort(values), []
+    for level in levels:
+        rank = level * (len(ordered) - 1)
+        low, high = int(np.floor(rank)), int(np.ceil(rank))
+        out.append(float(ordered[low] if ordered[low] == ordered[high]
+                         else (high - rank) * ordered[low] + (rank - low) * ordered[high]))
+    return out
+
+
+def _simulate_whole(horizon: int, paths: int, seed: int):
+    """All paths of a portfolio whose history fits into one task, of which only the
+    quantiles leave it."""
+
+    def run(history: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        closes = history.pivot(index="ts", columns="ticker", values="close").sort_index()
+        held = held[held["ticker"].isin(closes.columns)]
+        if len(closes) < 2 or held.empty:
+            return pd.DataFrame(columns=["portfolio_id", "value_now", "q"], dtype=object)
+        pid = int(held["portfolio_id"].iloc[0])
+        at = drawn_times(seed, pid, paths, horizon, len(closes))
+        values, ends = held["value"].to_numpy(float), np.empty((len(held), paths))
+        for i, name in enumerate(held["ticker"]):
+            close = closes[name].to_numpy(float)
+            ratio = np.full(len(close), np.nan)
+            np.divide(close[1:], close[:-1], out=ratio[1:], where=close[:-1] != 0)
+            factor = ratio[at].prod(axis=1)
+            ends[i] = values[i] * np.where(np.isnan(factor), 1.0, factor)
+        # Added in order of size, so that the sums do not depend on the order of rows.
+        ends.sort(axis=0)
+        return pd.DataFrame({"portfolio_id": [pid], "value_now": [sum(sorted(values.tolist()))], "q": [quantiles(ends.sum(axis=0))]})
+
+    return run
+
+
 def simulate_portfolios(aligned: DataFrame, values: DataFrame, horizon: int = 30, paths: int = 10_000,
-                        seed: int = 42) -> DataFrame:
+                        seed: int = 42, block_rows: int = S.BLOCK_ROWS) -> DataFrame:
     """Today's value of every portfolio and the 5th, 50th and 95th percentile of its
     value after ``horizon`` steps, from ``paths`` simulated ones.
 
@@ -59,13 +95,22 @@ def simulate_portfolios(aligned: DataFrame, values: DataFrame, horizon: int = 30
     move together as they did.  ``aligned`` is (portfolio_id, ts, ticker, close)
     and ``values`` (portfolio_id, ticker, market_value).  Portfolios with under
     two aligned times are left out.  The same seed and input give the same rows;
-    holdings without a value count 0."""
+    holdings without a value count 0.
+
+    A portfolio of up to ``block_rows`` times is simulated in one task.  Only for
+    longer histories, cut into blocks, are the paths themselves shuffled."""
     keys = ["portfolio_id", "ticker"]
-    worth = values.select(*keys, F.coalesce("market_value", F.lit(0.0)).alias("value"))
-    ends = (path_growth(aligned, horizon, paths, seed).join(worth, keys).groupBy("portfolio_id", "path")
+    worth = values.select(F.col("portfolio_id").cast("long").alias("portfolio_id"), "ticker",
+                          F.coalesce("market_value", F.lit(0.0)).alias("value"))
+    aligned = aligned.select(F.col("portfolio_id").cast("long").alias("portfolio_id"), "ts", "ticker", "close")
+    long = aligned.groupBy(*keys).count().filter(F.col("count") > block_rows).select("portfolio_id").distinct()
+    whole = (aligned.join(long, "portfolio_id", "left_anti").groupBy("portfolio_id").cogroup(worth.groupBy("portfolio_id"))
+             .applyInPandas(_simulate_whole(horizon, paths, seed), "portfolio_id long, value_now double, q array<double>"))
+    growth = path_growth(aligned.join(long, "portfolio_id", "left_semi"), horizon, paths, seed, block_rows)
+    ends = (growth.join(worth, keys).groupBy("portfolio_id", "path")
             .agg(_in_order("value", 0.0, lambda a, b: a + b).alias("value_now"),
                  _in_order(F.col("value") * F.col("factor"), 0.0, lambda a, b: a + b).alias("end")))
     # ``paths`` values a portfolio.
-    found = ends.groupBy("portfolio_id").agg(F.max("value_now").alias("value_now"),
-                                             F.percentile("end", F.array(*map(F.lit, LEVELS))).alias("q"))
+    found = whole.unionByName(ends.groupBy("portfolio_id").agg(
+        F.max("value_now").alias("value_now"), F.percentile("end", F.array(*map(F.lit, LEVELS))).alias("q")))
     return found.select("portfolio_id", "value_now", *[F.col("q")[i].alias(f"p{round(100 * q):02}") for i, q in enumerate(LEVELS)])

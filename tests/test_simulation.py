@@ -46,3 +46,9 @@ def test_blocks_of_a_long_history_give_the_same_paths(spark):
     whole, cut = ({(r.ticker, r.path): r.factor for r in simulation.path_growth(aligned, 5, 200, 3, block_rows=n).collect()}
                   for n in (100, 1))
     assert len(whole) == 400 and cut == pytest.approx(whole)
+
+
+def test_short_histories_are_simulated_whole_with_the_same_result(spark):
+    aligned, values = tables(spark)
+    whole, cut = (simulation.simulate_portfolios(aligned, values, 5, 500, 3, block_rows=n).collect() for n in (4, 3))
+    assert len(whole) == 1 and [tuple(r) for r in cut] == [pytest.approx(tuple(r)) for r in whole]
