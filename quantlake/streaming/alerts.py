@@ -42,6 +42,28 @@ def with_previous(updates: DataFrame, latest: DataFrame | None, block_rows: int
     return S.owned(x.withColumn("previous", F.lag("value").over(S.ordered(keys)))).filter("new").drop("new")
 
 
+def crossings(moves: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """``moves`` joined with the ``thresholds`` (kind, ticker, threshold; each once)
+    from the lower to the higher of ``value`` and ``previous``, both included.
+
+    Comparing each move with every threshold of its ticker would take time with the
+    product of both.  Instead, prices are cut into bins as wide as the move, rounded up
+    to a power of two.  A move then touches few bins and meets only thresholds near it.
+    A threshold has one bin for every width that its ticker's moves have.  Moves
+    without a finite size are compared with all thresholds."""
+    keys = ["kind", "ticker"]
+    low, high = F.least("value", "previous"), F.greatest("value", "previous")
+    size = high - low
+    finite = F.coalesce((size > 0) & (size < float("inf")), F.lit(False))
+    width = F.pow(F.lit(2.0), F.ceil(F.log2(size)).cast("double"))
+    near = moves.filter(finite).withColumn("_width", width)
+    near = near.withColumn("_bin", F.explode(F.sequence(F.floor(low / F.col("_width")), F.floor(high / F.col("_width")))))
+    widths = moves.filter(finite).select(*keys, width.alias("_width")).distinct()
+    binned = thresholds.join(widths, keys).withColumn("_bin", F.floor(F.col("threshold") / F.col("_width")))
+    met = near.join(binned, [*keys, "_width", "_bin"]).filter(F.col("threshold").between(low, high)).drop("_width", "_bin")
+    return met.unionByName(moves.filter(~finite).join(thresholds, keys))
+
+
 def fired(updates: DataFrame, rules: DataFrame) -> DataFrame:
     """The updates of ``with_previous`` at which a rule's condition holds and did
     not hold just before, one row for each rule."""
@@ -51,7 +73,9 @@ def fired(updates: DataFrame, rules: DataFrame) -> DataFrame:
     moved = updates.filter(previous.isNull() | F.when(price, value > previous).otherwise(value < previous))
     crossed = F.when(price, (value > threshold) & F.coalesce(previous <= threshold, F.lit(True))).otherwise(
         (value < threshold) & F.coalesce(previous >= threshold, F.lit(True)))
-    return moved.join(rules, ["kind", "ticker"]).filter(crossed).select(
+    # Rules with the same threshold fire together, so each threshold is compared once.
+    found = crossings(moved, rules.select("kind", "ticker", "threshold").distinct()).filter(crossed)
+    return found.join(rules, ["kind", "ticker", "threshold"]).select(
         "kind", "position_id", "event_id", "user_id", "ticker", "event_ts", "threshold", "value")
 
 

@@ -59,3 +59,25 @@ def test_small_blocks_and_late_updates(spark):
     newest = updates.filter("event_id = 20").withColumn("batch", F.lit(0))
     late = {r.event_id: r.previous for r in alerts.with_previous(updates, newest).collect()}
     assert late == {i: float((i - 1) % 4) for i in range(21, 50)}
+
+
+def test_moves_meet_only_thresholds_near_them(spark):
+    """Compared with every threshold, these updates would meet ten times as many as they cross."""
+    rng = random.Random(5)
+    special = [float("inf"), float("-inf"), float("nan"), None, 0.0, -0.0, 1e300, -1e300, 5e-324, 50.0]
+    values = [50 + rng.uniform(-1, 1) for _ in range(300)] + special + [rng.choice(special) for _ in range(60)]
+    start = datetime(2024, 1, 1)
+    rows = [(kind, "A", start + timedelta(minutes=i), i, v, values[i - 1] if i else None)
+            for kind in ("price", "sentiment") for i, v in enumerate(values)]
+    updates = spark.createDataFrame(rows, f"{SCHEMA}, previous double")
+    thresholds = [*(i / 2 for i in range(200)), *special, 50.0]
+    rules = spark.createDataFrame([(k, "A", i, "ann", t) for k in ("price", "sentiment") for i, t in enumerate(thresholds)],
+                                  "kind string, ticker string, position_id long, user_id string, threshold double")
+    every = updates.join(rules, ["kind", "ticker"]).filter(
+        "if(kind = 'price', value > threshold and coalesce(previous <= threshold, true),"
+        " value < threshold and coalesce(previous >= threshold, true))")
+    want = sorted((r.kind, r.position_id, r.event_id) for r in every.collect())
+    assert sorted((r.kind, r.position_id, r.event_id) for r in alerts.fired(updates, rules).collect()) == want
+    steady = updates.filter("event_id between 1 and 299")
+    met = alerts.crossings(steady, rules.select("kind", "ticker", "threshold").distinct())
+    assert met.count() < steady.count() * len(thresholds) / 50
