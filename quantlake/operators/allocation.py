@@ -170,7 +170,7 @@ def monthly_weights(aligned: DataFrame, returns: DataFrame, rf: float = 0.02) ->
                        *[F.sum(c).over(pair).alias(c) for c in ("n", "sum_a", "sum_b", "sum_ab")])
     by = ["portfolio_id", "month"]
     solved = optimize_portfolios(seen.filter("n_returns >= 1").select(*by, "ticker", "n_returns", mu.alias("mu")),
-                                 sums_to_covariance(sums, by), rf, by)
+                                 sums_to_covariance(sums, by), rf, by, ["portfolio_id", F.year("month")])
     size = Window.partitionBy("portfolio_id", "month")
     return (months.select(*by, "ticker").join(solved.select(*by, "ticker", "weight"), [*by, "ticker"], "left")
             .withColumn("solved", F.col("weight").isNotNull())

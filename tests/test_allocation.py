@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +83,21 @@ def test_backtest_uses_only_earlier_months(spark):
         assert r["hold_value"] == pytest.approx(10_000 / 3 * sum(prices[t][i] / prices[t][0] for t in "ABC"))
     assert all(r["strategy_value"] == pytest.approx(r["hold_value"]) for r in curves if r["portfolio_id"] == 2)
     assert {r["ts"].day for r in several if r["rebalanced"]} <= {1} and not several[0]["rebalanced"]
+
+
+def test_sums_of_months_need_one_call_a_year():
+    """Sums over each month's times, from a year's returns of which some are missing."""
+    rng = np.random.default_rng(4)
+    days = [datetime(2024, 1, 1) + timedelta(i) for i in range(90)]
+    rows = [(7, d, t, r, d.replace(day=1)) for d in days for t, r in zip("ABC", rng.normal(size=3), strict=True)
+            if rng.random() < 0.8 and (t != "C" or d.month != 2)]
+    got = portfolio.pair_sums(pd.DataFrame(rows, columns=["portfolio_id", "ts", "ticker", "r", "chunk"]))
+    want = {}
+    for _, day, a, x, month in rows:
+        for _, other, b, y, _ in rows:
+            if day == other:
+                want[month, a, b] = want.get((month, a, b), np.zeros(4)) + [1, x, y, x * y]
+    assert set(got["portfolio_id"]) == {7}
+    found = {(r.chunk.to_pydatetime(), r.ticker_a, r.ticker_b): [r.n, r.sum_a, r.sum_b, r.sum_ab] for r in got.itertuples()}
+    assert found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
