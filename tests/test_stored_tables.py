@@ -87,3 +87,12 @@ def test_news_job_returns_every_article_in_each_kind(spark, tiny_dir):
 def test_rejected_bars_are_the_messages_with_a_reason(spark, tiny_dir):
     cleaned = jobs.clean_bar_messages_job(spark, tiny_dir)
     assert cleaned.filter("reject_reason IS NOT NULL").count() > 0
+
+
+def test_json_arrays_hold_one_row_a_line(spark, tmp_path):
+    """No line, and so no string in memory, grows with the number of rows."""
+    news = spark.range(50).selectExpr("cast(id as string) id", "repeat('x', 100) title").coalesce(1)
+    paths = news_sources.write_news_files(news, str(tmp_path))
+    for kind in ("json_array", "json_envelope"):
+        assert spark.read.text(paths[kind]).selectExpr("max(length(value))").first()[0] < 200
+        assert rows_of(news_sources.read_news_files(spark, paths[kind]), "id", "title") == rows_of(news, "id", "title")
