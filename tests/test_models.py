@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantlake.operators import models, portfolio
+from quantlake.plans import jobs
 from quantlake.sources import news as news_sources
 
 
@@ -112,3 +113,12 @@ def test_rss_entries_are_cleaned(spark):
     assert r["title"] == "Bitcoin & more" and r["content"] == "Bitcoin & more. Rally now &amp; then"
     assert r["url"] == "https://x.test/a" and r["symbol"] == "BTC"
     assert r["ts"] == datetime(2024, 1, 2, 15, 0, 0)
+
+
+def test_model_and_baselines_share_one_training_set(spark, tiny_dir, monkeypatch):
+    built = []
+    build = jobs.build_training_set_job
+    monkeypatch.setattr(jobs, "build_training_set_job", lambda *args: built.append(build(*args)) or built[-1])
+    monkeypatch.setattr(jobs, "GBT_PARAMS", {"max_depth": 2, "rounds": 2, "rate": 0.1})
+    got = jobs.compare_to_baselines_job(spark, tiny_dir)
+    assert {r["baseline"] for r in got.collect()} == {"naive", "ma_7"} and len(built) == 1
