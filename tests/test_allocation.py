@@ -101,3 +101,12 @@ def test_sums_of_months_need_one_call_a_year():
     found = {(r.chunk.to_pydatetime(), r.ticker_a, r.ticker_b): [r.n, r.sum_a, r.sum_b, r.sum_ab] for r in got.itertuples()}
     assert found.keys() == want.keys()
     assert all(found[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_several_tasks_share_small_problems(spark):
+    """Their rows would fit into one task, which would then solve them all."""
+    mu = spark.range(40).selectExpr("id portfolio_id", "'A' ticker", "5L n_returns", "0.1D mu")
+    cov = spark.range(40).selectExpr("id portfolio_id", "'A' ticker_a", "'A' ticker_b", "0.04D cov")
+    solved = portfolio.optimize_portfolios(mu, cov).withColumn("task", F.spark_partition_id())
+    rows = solved.collect()
+    assert len(rows) == 40 and {r["weight"] for r in rows} == {1.0} and len({r["task"] for r in rows}) > 1
