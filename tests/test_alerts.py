@@ -62,7 +62,7 @@ def test_small_blocks_and_late_updates(spark):
 
 
 def test_moves_meet_only_thresholds_near_them(spark):
-    """Compared with every threshold, these updates would meet ten times as many as they cross."""
+    """The same alerts as from comparing all pairs, with a fiftieth of the comparisons."""
     rng = random.Random(5)
     special = [float("inf"), float("-inf"), float("nan"), None, 0.0, -0.0, 1e300, -1e300, 5e-324, 50.0]
     values = [50 + rng.uniform(-1, 1) for _ in range(300)] + special + [rng.choice(special) for _ in range(60)]
