@@ -105,8 +105,9 @@ def test_sums_of_months_need_one_call_a_year():
 
 def test_several_tasks_share_small_problems(spark):
     """Their rows would fit into one task, which would then solve them all."""
-    mu = spark.range(40).selectExpr("id portfolio_id", "'A' ticker", "5L n_returns", "0.1D mu")
-    cov = spark.range(40).selectExpr("id portfolio_id", "'A' ticker_a", "'A' ticker_b", "0.04D cov")
+    mu = spark.createDataFrame([(i, "A", 5, 0.1) for i in range(40)], "portfolio_id long, ticker string, n_returns long, mu double")
+    cov = spark.createDataFrame([(i, "A", "A", 0.04) for i in range(40)],
+                                "portfolio_id long, ticker_a string, ticker_b string, cov double")
     solved = portfolio.optimize_portfolios(mu, cov).withColumn("task", F.spark_partition_id())
     rows = solved.collect()
     assert len(rows) == 40 and {r["weight"] for r in rows} == {1.0} and len({r["task"] for r in rows}) > 1
