@@ -110,3 +110,27 @@ def test_pages_inside_a_form():
         f"<article></article><form>join us {fields}</form>": "",
     }.items():
         assert html_text.main_texts([page]) == [text]
+
+
+def test_notices_of_a_site_go_from_its_articles(spark, monkeypatch):
+    """All pages are made up for the test."""
+    notice, shared, headline = prose(12, 100), prose(12, 101), prose(12, 102)
+    html, want = [], []
+    for i in range(40):
+        # The notice is in every footer and in every fifth article; a line is in articles alone.
+        own = [prose(20, i), *[shared] * (i % 2), *[headline] * (i == 3), "short"]
+        text = [own[0], *[notice] * (i % 5 == 0), *own[1:]]
+        html.append(f"<nav>{headline}</nav><article>{''.join(f'<p>{x}</p>' for x in text)}</article><footer>{notice} <i>{i}</i></footer>")
+        want.append("\n".join(own))
+    # A notice within a longer block stays, and so does all text of a site with few pages.
+    html.append(f"<article><p>{notice} {prose(20, 50)}</p></article>")
+    want.append(f"{notice} {prose(20, 50)}")
+    assert html_text.main_texts(html) == want
+    few = [html[0], html[5]]
+    rows = [(i, f"http://a.example/{i}", h) for i, h in enumerate(html)] + [(None, f"http://b.example/{i}", h) for i, h in enumerate(few)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for size in (7, 500):
+        monkeypatch.setattr(html_text, "GROUP_PAGES", size)
+        got = {r.url: r.text for r in html_text.extract_text(pages).collect()}
+        assert [got[f"http://a.example/{i}"] for i in range(41)] == want
+        assert [got[f"http://b.example/{i}"].count(notice) for i in range(2)] == [1, 1]
