@@ -76,15 +76,19 @@ def fit_text_model(train: DataFrame, val: DataFrame, text: str, label: str, max_
     weights, the one with the best accuracy on ``val`` is kept.
 
     One row per term: ``term``, ``labels`` and ``weights`` in the order of ``labels``.  The
-    row without a term holds the intercepts.
+    row without a term holds the intercepts.  Rows without a label teach nothing.
     """
     rows = train.select(F.lit(True).alias("train"), text, label).union(val.select(F.lit(False), text, label))
+    # Every step of a fit waits for its largest task, so the texts are spread evenly.
+    rows = rows.repartition(2 * train.sparkSession.sparkContext.defaultParallelism)
     rows = cut_lineage(rows.select("train", terms_of(text).alias("terms"), F.col(label).alias("label")))
     learn, check = rows.where("train"), rows.where("not train")
-    names = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep", stringOrderType="frequencyDesc").fit(learn)
+    # A place for unknown labels would be one more class to fit, which no row has and whose
+    # best intercept is infinitely low.  Only rows to check need it: such labels count as missed.
+    names = StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip", stringOrderType="frequencyDesc").fit(learn)
     counted = CountVectorizer(inputCol="terms", outputCol="x", vocabSize=max_terms, minDF=min(2, learn.count())).fit(learn)
     ready = cut_lineage(counted.transform(names.transform(learn)).select("x", "y"))
-    held = cut_lineage(counted.transform(names.transform(check)).select("x", "y"))
+    held = cut_lineage(counted.transform(names.setHandleInvalid("keep").transform(check)).select("x", "y"))
     best, model = -1.0, None
     for penalty in penalties:
         fitted = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial", regParam=penalty, maxIter=60).fit(ready)
@@ -92,8 +96,8 @@ def fit_text_model(train: DataFrame, val: DataFrame, text: str, label: str, max_
         if right > best:
             best, model = right, fitted
     known = list(names.labels)
-    weights = model.coefficientMatrix.toArray().T[:, :len(known)]
-    table = [(None, known, model.interceptVector.toArray()[:len(known)].tolist())]
+    weights = model.coefficientMatrix.toArray().T
+    table = [(None, known, model.interceptVector.toArray().tolist())]
     table += [(t, known, w.tolist()) for t, w in zip(counted.vocabulary, weights, strict=True)]
     return train.sparkSession.createDataFrame(table, "term string, labels array<string>, weights array<double>")
 

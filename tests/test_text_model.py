@@ -62,6 +62,17 @@ def test_saved_model_beats_word_lists_where_articles_are_scored(trained, spark):
     assert right[0] == sum(r.actual == r.predicted for r in predicted) > right[1]
 
 
+def test_only_labels_that_occur_are_fitted(spark):
+    rows = [(f"{w} {i % 7}", label) for i in range(60) for w, label in (("up", "POSITIVE"), ("down", "NEGATIVE"), ("flat", "NEUTRAL"))]
+    train = spark.createDataFrame([*rows, ("up", None)], "text string, label string")
+    val = spark.createDataFrame([("up", "POSITIVE"), ("down", "BULLISH"), ("flat", None)], "text string, label string")
+    model = text_model.fit_text_model(train, val, "text", "label").collect()
+    # Weights are centred over all classes, so that any other class would show in the sums.
+    for r in model:
+        assert sorted(r.labels) == sorted(text_model.LABELS)
+        assert sum(r.weights) == pytest.approx(0, abs=1e-6)
+
+
 def test_terms_keep_order_and_word_forms():
     assert text_model.terms("Not Up, up!") == ["not", "up", "up", "not up", "up up"]
     assert text_model.terms("rallies") == ["rallies", "#rall", "#alli", "#llie", "#lies"]
